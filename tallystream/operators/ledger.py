@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tallystream.operators.scan import DEFAULT_CHUNK_WIDTH, chunk_of, keyed_previous
 
-_LAST = F.struct(F.col("event_seq"), F.col("id"))
+def _last():
+    """Order of lines within an account: sequence, then id."""
+    return F.struct(F.col("event_seq"), F.col("id"))
 
 
 def audit_ledger(lines: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
@@ -121,7 +123,7 @@ def running_vs_ledger(lines: DataFrame, running: DataFrame) -> DataFrame:
     """The writer's stored state against the ledger lines it should summarise."""
     per_account = lines.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.max_by(F.struct("event_seq", "balance_after"), _LAST).alias("_last"),
+        F.max_by(F.struct("event_seq", "balance_after"), _last()).alias("_last"),
     )
     both = per_account.join(running, "account_id", "full")
     status = (
@@ -150,7 +152,7 @@ def balance_as_of(lines: DataFrame, at) -> DataFrame:
     upto = lines.where(F.col("created_at") <= F.lit(at).cast("timestamp"))
     return (
         upto.groupBy("account_id")
-        .agg(F.max_by(F.struct("balance_after", "event_seq", "id"), _LAST).alias("r"))
+        .agg(F.max_by(F.struct("balance_after", "event_seq", "id"), _last()).alias("r"))
         .select(
             "account_id",
             F.col("r.balance_after").alias("balance_cents"),
@@ -179,7 +181,7 @@ def overdraft_report(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("account_id")
         .agg(
-            F.min_by(F.col("created_at"), F.when(negative, _LAST)).alias("first_negative_at"),
+            F.min_by(F.col("created_at"), F.when(negative, _last())).alias("first_negative_at"),
             F.min("balance_after").alias("min_balance"),
             F.count_if(negative).alias("negative_lines"),
         )
@@ -197,6 +199,6 @@ def ledger_daily_rollup(lines: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("long").alias("credits"),
             F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast("long").alias("debits"),
-            F.max_by("balance_after", _LAST).alias("closing_balance"),
+            F.max_by("balance_after", _last()).alias("closing_balance"),
         )
     )

@@ -18,7 +18,8 @@ def oracle_queries() -> dict[str, str]:
     out = {}
     for path in sorted(_HERE.glob("*.sql")):
         text = path.read_text()
-        for name, body in parts.items():
-            text = text.replace("{{" + name + "}}", body)
+        while "{{" in text:
+            for name, body in parts.items():
+                text = text.replace("{{" + name + "}}", body)
         out[path.stem] = text
     return out
