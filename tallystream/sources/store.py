@@ -98,6 +98,21 @@ class VersionedStore:
             cond = cond & (F.col("v") > F.lit(since))
         return df.where(cond).drop("v")
 
+    def table_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version}"
+
+    def write_table(self, version: int, name: str, df: DataFrame) -> None:
+        """Write (or rewrite) one table of an uncommitted version."""
+        df.write.mode("overwrite").parquet(self.table_path(name, version))
+
+    def staged(self, name: str, version: int) -> DataFrame:
+        """Read back a table written for a version that is not yet committed."""
+        return self.spark.read.parquet(self.table_path(name, version))
+
+    def commit(self, version: int, note: dict | None = None) -> None:
+        """Make a version visible; call after all of its tables are written."""
+        write_text(self.spark, self._marker(version), json.dumps(note or {"version": version}))
+
     def write(
         self,
         version: int,
@@ -108,8 +123,6 @@ class VersionedStore:
         """Write all tables of a version, then its commit marker."""
         if self.is_committed(version):
             return
-        for name, df in (snapshots or {}).items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
-        for name, df in (appends or {}).items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
-        write_text(self.spark, self._marker(version), json.dumps(note or {"version": version}))
+        for name, df in {**(snapshots or {}), **(appends or {})}.items():
+            self.write_table(version, name, df)
+        self.commit(version, note)
