@@ -25,6 +25,7 @@ LINE_COLUMNS = [
     "balance_after",
     "created_at",
 ]
+STORED_LINE_COLUMNS = ["id", *LINE_COLUMNS]
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def post_batch(
     running = store.snapshot("running", prev)
     parsed = requests.parse_post_requests(raw_requests)
     valid = requests.valid_requests(parsed)
-    lines = posting.post_lines(valid, running, at=at).select(*LINE_COLUMNS)
+    lines = posting.post_lines(valid, running, at=at).select(*STORED_LINE_COLUMNS)
     store.write(
         version,
         snapshots={"running": posting.update_running(running, valid)},
@@ -109,7 +110,7 @@ def init_posting_store(spark: SparkSession, root: str, running: DataFrame) -> Ve
     if not store.is_committed(0):
         empty_lines = spark.createDataFrame(
             [],
-            "request_id bigint, account_id string, tx_id string, amount_cents bigint, "
+            "id bigint, request_id bigint, account_id string, tx_id string, amount_cents bigint, "
             "event_seq bigint, balance_after bigint, created_at timestamp",
         )
         empty_rejects = spark.createDataFrame(

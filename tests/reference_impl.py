@@ -138,3 +138,20 @@ def project_sequential(deliveries, projection, processed):
             row[1], row[2], row[3] = bal, seq, tx
             labels.append(((t, p, o), "updated"))
     return labels, proj, done
+
+
+def post_then_project(requests, running, projection, processed):
+    """Post requests sequentially, then apply each new line as an insert event in request order."""
+    lines, _ = post_sequential(requests, running)
+    proj = {fold(r[0]): list(r) for r in projection}
+    done = {fold(t) for t in processed}
+    for rid, acc, amt, seq, bal in lines:
+        tx = ("line", rid)
+        k = fold(acc)
+        done.add(tx)
+        row = proj.get(k)
+        if row is None:
+            proj[k] = [acc, bal, seq, tx]
+        elif row[2] < seq:
+            row[1], row[2], row[3] = bal, seq, tx
+    return proj
