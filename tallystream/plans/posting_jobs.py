@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.operators import posting, reconcile, requests
 from tallystream.plans.inputs import table
 from tallystream.sources.store import VersionedStore, new_run_dir
+from tallystream.sources.tables import table_path
 
 LINE_COLUMNS = [
     "request_id",
@@ -94,7 +95,9 @@ def post_batch(
         return
     prev = store.last_committed(before=version)
     running = store.snapshot("running", prev)
-    parsed = requests.parse_post_requests(raw_requests)
+    # Parse once: the parsed batch is written and read back by every output.
+    store.write_table(version, "_parsed", requests.parse_post_requests(raw_requests))
+    parsed = store.staged("_parsed", version)
     valid = requests.valid_requests(parsed)
     lines = posting.post_lines(valid, running, at=at).select(*STORED_LINE_COLUMNS)
     store.write(
@@ -104,10 +107,15 @@ def post_batch(
     )
 
 
-def init_posting_store(spark: SparkSession, root: str, running: DataFrame) -> VersionedStore:
-    """A store whose version 0 holds the given running state and no lines."""
+def init_posting_store(spark: SparkSession, root: str, running: DataFrame | str) -> VersionedStore:
+    """A store whose version 0 holds the given running state (a frame, or a table path to adopt) and no lines."""
     store = VersionedStore(spark, root)
     if not store.is_committed(0):
+        snapshots = {}
+        if isinstance(running, str):
+            store.adopt({"running": running})
+        else:
+            snapshots["running"] = running
         empty_lines = spark.createDataFrame(
             [],
             "id bigint, request_id bigint, account_id string, tx_id string, amount_cents bigint, "
@@ -118,14 +126,14 @@ def init_posting_store(spark: SparkSession, root: str, running: DataFrame) -> Ve
             "request_id bigint, received_at timestamp, account_id string, amount_cents bigint, "
             "reject_reason string",
         )
-        store.write(0, snapshots={"running": running}, appends={"ledger": empty_lines, "rejects": empty_rejects})
+        store.write(0, snapshots=snapshots, appends={"ledger": empty_lines, "rejects": empty_rejects})
     return store
 
 
 def post_transactions(spark: SparkSession, tables_dir: str, store_root: str | None = None, at=None) -> DataFrame:
     """Post all requests onto the stored running state and return the committed lines."""
     store = init_posting_store(
-        spark, store_root or new_run_dir(spark, "post_transactions"), table(spark, tables_dir, "account_running")
+        spark, store_root or new_run_dir(spark, "post_transactions"), table_path(tables_dir, "account_running")
     )
     version = (store.last_committed() or 0) + 1
     post_batch(spark, store, table(spark, tables_dir, "post_requests"), version, at=at)

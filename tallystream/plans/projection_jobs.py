@@ -20,23 +20,34 @@ from tallystream.operators import records as rec
 from tallystream.operators.projection import DELIVERY, ORDER
 from tallystream.plans.inputs import change_deliveries, table
 from tallystream.sources.store import VersionedStore, new_run_dir
-from tallystream.sources.tables import empty
+from tallystream.sources.tables import empty, table_path
 
 PROJECTION_COLUMNS = ["account_id", "balance_cents", "last_event_seq", "last_tx_id", "updated_at"]
 DEFAULT_LOOKUP = "ACC-CLEARING-0001 "
 
 
 def init_projection_store(
-    spark: SparkSession, root: str, projection: DataFrame, processed: DataFrame
+    spark: SparkSession, root: str, projection: DataFrame | str, processed: DataFrame | str
 ) -> VersionedStore:
-    """A store whose version 0 holds the given projection and processed set."""
+    """A store whose version 0 holds the given projection and processed set.
+
+    Each may be a DataFrame (copied) or the path of a Parquet table (adopted
+    in place, without copying).
+    """
     store = VersionedStore(spark, root)
     if not store.is_committed(0):
-        store.write(
-            0,
-            snapshots={"projection": projection.select(*PROJECTION_COLUMNS)},
-            appends={"processed": processed.select("tx_id", "applied_at")},
-        )
+        links, snapshots, appends = {}, {}, {}
+        if isinstance(projection, str):
+            links["projection"] = projection
+        else:
+            snapshots["projection"] = projection.select(*PROJECTION_COLUMNS)
+        if isinstance(processed, str):
+            links["processed"] = processed
+        else:
+            appends["processed"] = processed.select("tx_id", "applied_at")
+        if links:
+            store.adopt(links)
+        store.write(0, snapshots=snapshots, appends=appends)
     return store
 
 
@@ -45,18 +56,20 @@ def apply_batch(store: VersionedStore, deliveries: DataFrame, version: int, at=N
     if store.is_committed(version):
         return
     prev = store.last_committed(before=version)
-    projection = store.snapshot("projection", prev)
     processed = store.appends("processed", prev)
-    new_projection, added = proj.apply_projection(deliveries, projection, processed, at)
-    store.write(version, snapshots={"projection": new_projection}, appends={"processed": added})
+    # The batch's kept deliveries feed both outputs, so they are written once and read back.
+    store.write_table(version, "_fresh", proj.fresh_deliveries(deliveries, processed))
+    fresh = store.staged("_fresh", version)
+    new_projection = proj.upsert_projection(store.snapshot("projection", prev), proj.latest_per_account(fresh), at)
+    store.write(version, snapshots={"projection": new_projection}, appends={"processed": proj.new_processed(fresh, at)})
 
 
 def _start_store(spark: SparkSession, tables_dir: str | None, job: str, store_root: str | None) -> VersionedStore:
     if tables_dir is None:
         projection, processed = empty(spark, "account_projection"), empty(spark, "processed_ids")
     else:
-        projection = table(spark, tables_dir, "account_projection")
-        processed = table(spark, tables_dir, "processed_ids")
+        projection = table_path(tables_dir, "account_projection")
+        processed = table_path(tables_dir, "processed_ids")
     return init_projection_store(spark, store_root or new_run_dir(spark, job), projection, processed)
 
 

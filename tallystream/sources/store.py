@@ -11,6 +11,10 @@ committed version is never rewritten.  Readers see only committed versions,
 and appends are read with a partition filter ``v <= n`` that Spark prunes
 at planning time.
 
+Version 0 may *adopt* existing tables (the stored state a job starts from)
+by recording their paths instead of copying them, so starting from a large
+processed set or projection costs nothing.
+
 Files are listed and markers written through Hadoop's ``FileSystem`` so the
 same code runs on local disk, HDFS or an object store.
 """
@@ -42,6 +46,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
@@ -85,18 +106,43 @@ class VersionedStore:
         versions = [v for v in self.committed() if before is None or v < before]
         return versions[-1] if versions else None
 
+    def _links(self) -> dict[str, str]:
+        path = f"{self.root}/_links.json"
+        if not hasattr(self, "_link_cache"):
+            self._link_cache = json.loads(read_text(self.spark, path)) if path_exists(self.spark, path) else {}
+        return self._link_cache
+
+    def adopt(self, tables: dict[str, str]) -> None:
+        """Use existing Parquet tables as the version-0 rows of ``tables`` (name -> path)."""
+        write_text(self.spark, f"{self.root}/_links.json", json.dumps(tables))
+        self._link_cache = dict(tables)
+
     def snapshot(self, name: str, version: int) -> DataFrame:
+        linked = self._links().get(name)
+        if version == 0 and linked:
+            return self.spark.read.parquet(linked)
         return self.spark.read.parquet(f"{self.root}/{name}/v={version}")
 
     def appends(self, name: str, upto: int, since: int | None = None) -> DataFrame:
         """Rows appended by committed versions ``since < v <= upto``."""
-        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(
-            f"{self.root}/{name}"
-        )
-        cond = F.col("v") <= F.lit(upto)
-        if since is not None:
-            cond = cond & (F.col("v") > F.lit(since))
-        return df.where(cond).drop("v")
+        linked = self._links().get(name)
+        lo = 0 if since is None else since + 1
+        parts = []
+        if linked and lo == 0:
+            parts.append(self.spark.read.parquet(linked))
+            lo = 1
+        if lo <= upto and (not linked or upto >= 1):
+            base = f"{self.root}/{name}"
+            if path_exists(self.spark, base):
+                df = self.spark.read.option("basePath", base).parquet(base)
+                cond = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(upto))
+                parts.append(df.where(cond).drop("v"))
+        if not parts:
+            raise FileNotFoundError(f"no rows stored for {name} up to version {upto}")
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra.select(*out.columns))
+        return out
 
     def table_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v={version}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallystream.plans.projection_jobs import init_projection_store
 from tallystream.sources.landing import read_change_stream
 from tallystream.sources.store import new_run_dir
-from tallystream.sources.tables import read_table
+from tallystream.sources.tables import table_path
 from tallystream.streaming.facts import PATHS, fact_batch_writer, land_change_records
 from tallystream.streaming.projection import projection_batch_writer
 
@@ -40,8 +40,8 @@ def fan_out_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = init_projection_store(
         spark,
         f"{root}/projection",
-        read_table(spark, tables_dir, "account_projection"),
-        read_table(spark, tables_dir, "processed_ids"),
+        table_path(tables_dir, "account_projection"),
+        table_path(tables_dir, "processed_ids"),
     )
     queries["projection"] = (
         read_change_stream(spark, source)

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from tallystream.plans.posting_jobs import LINE_COLUMNS, init_posting_store, post_batch
 from tallystream.sources.landing import land_in_order, read_file_stream
 from tallystream.sources.store import VersionedStore, new_run_dir
-from tallystream.sources.tables import REQUESTS, read_table
+from tallystream.sources.tables import REQUESTS, read_table, table_path
 from tallystream.streaming.runner import run_available, run_with_restart
 
 
-def posted_high_water(store: VersionedStore, upto: int) -> int | None:
-    """The highest request id posted or rejected in committed versions up to ``upto``."""
-    seen = store.appends("ledger", upto).select("request_id").unionByName(
-        store.appends("rejects", upto).select("request_id")
-    )
-    return seen.agg(F.max("request_id")).first()[0]
+def posted_high_water(store: VersionedStore, version: int) -> int | None:
+    """The highest request id handled by committed versions before ``version``.
+
+    Each version records it in a one-row ``high_water`` table, so this reads
+    one tiny file instead of the ledger.
+    """
+    prev = store.last_committed(before=version)
+    if prev is None or prev == 0:
+        return None
+    return store.snapshot("high_water", prev).first()[0]
 
 
 def posting_batch_writer(store: VersionedStore):
@@ -33,8 +37,12 @@ def posting_batch_writer(store: VersionedStore):
         version = batch_id + 1
         if store.is_committed(version):
             return
-        high = posted_high_water(store, store.last_committed(before=version))
+        high = posted_high_water(store, version)
         fresh = batch if high is None else batch.where(F.col("request_id") > F.lit(high))
+        seen = fresh.agg(F.max("request_id").alias("request_id")).select(
+            F.greatest(F.col("request_id"), F.lit(high).cast("long")).alias("request_id")
+        )
+        store.write_table(version, "high_water", seen)
         post_batch(store.spark, store, fresh, version)
 
     return write
@@ -64,7 +72,7 @@ def run_posting_stream(
 def _run(spark: SparkSession, tables_dir: str, job: str, pieces: int = 4, **kw) -> DataFrame:
     root = new_run_dir(spark, job)
     land_in_order(read_table(spark, tables_dir, "post_requests"), f"{root}/requests", "request_id", pieces)
-    store = init_posting_store(spark, f"{root}/state", read_table(spark, tables_dir, "account_running"))
+    store = init_posting_store(spark, f"{root}/state", table_path(tables_dir, "account_running"))
     return run_posting_stream(spark, f"{root}/requests", store, f"{root}/checkpoint", **kw)
 
 

@@ -16,7 +16,7 @@ from tallystream.operators import envelope as env
 from tallystream.plans.projection_jobs import apply_batch, init_projection_store
 from tallystream.sources.landing import read_change_stream
 from tallystream.sources.store import VersionedStore, new_run_dir
-from tallystream.sources.tables import read_table
+from tallystream.sources.tables import table_path
 from tallystream.streaming.facts import land_change_records
 from tallystream.streaming.runner import run_available, run_with_restart
 
@@ -52,8 +52,8 @@ def _run(spark: SparkSession, tables_dir: str, job: str, **kw) -> DataFrame:
     store = init_projection_store(
         spark,
         f"{root}/state",
-        read_table(spark, tables_dir, "account_projection"),
-        read_table(spark, tables_dir, "processed_ids"),
+        table_path(tables_dir, "account_projection"),
+        table_path(tables_dir, "processed_ids"),
     )
     return run_projection_stream(spark, source, store, f"{root}/checkpoint", **kw)
 
