@@ -42,12 +42,16 @@ def parse_object(text: Column, fields: list[str]) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` holds exactly one complete JSON object."""
+    """True when ``text`` holds exactly one complete JSON object.
+
+    The parser flags truncated and non-object text as corrupt; the last
+    non-blank character being ``}`` rules out trailing text after the object.
+    """
     return (
         text.isNotNull()
         & parsed.isNotNull()
         & parsed["_corrupt"].isNull()
-        & text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+        & F.btrim(text, F.lit(" \t\r\n")).endswith("}")
     )
 
 
@@ -67,13 +71,14 @@ def json_text(value: Column) -> Column:
     return F.when(json_type(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-def json_long(value: Column) -> Column:
+def json_long(value: Column, kind: Column | None = None) -> Column:
     """A 64-bit integer from a JSON integer or a string of optional sign and digits.
 
     Floats (``12.9``, ``5.0``), padded strings (``" 5"``), words and values
-    beyond 64 bits give NULL.
+    beyond 64 bits give NULL.  ``kind`` may pass a precomputed
+    :func:`json_type` of ``value``.
     """
-    kind = json_type(value)
+    kind = json_type(value) if kind is None else kind
     text = F.variant_get(value, "$", "string")
     return (
         F.when(kind.isin(*_INTEGRAL), F.try_variant_get(value, "$", "bigint"))
@@ -81,6 +86,11 @@ def json_long(value: Column) -> Column:
     )
 
 
+def json_text_of_kind(value: Column, kind: Column) -> Column:
+    """:func:`json_text` with a precomputed :func:`json_type`."""
+    return F.when(kind == "STRING", F.variant_get(value, "$", "string"))
+
+
 def is_iso_timestamp_text(value: Column) -> Column:
     """True when a VARIANT is ISO-8601 date-time text."""
     text = json_text(value)

@@ -26,6 +26,7 @@ from tallystream.functions import (
     non_empty,
     parse_object,
 )
+from tallystream.functions.json_fields import STRICT_JSON
 
 POSITION = ["topic", "partition", "offset"]
 ROW_FIELDS = ["id", "account_id", "tx_id", "amount_cents", "event_seq", "balance_after", "created_at"]
@@ -43,6 +44,16 @@ def _value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+_IMAGE_DDL = ", ".join(f"`{f}` VARIANT" for f in ROW_FIELDS)
+_SOURCE_DDL = "`db` VARIANT, `table` VARIANT"
+_EVENT_DDL = f"`op` VARIANT, `after` STRUCT<{_IMAGE_DDL}>, `source` STRUCT<{_SOURCE_DDL}>"
+# Fast path: the envelope parsed straight into structs whose leaves are
+# VARIANT, so field types can still be checked.  A record whose payload,
+# after image or source block is not an object does not fit this shape and
+# is parsed again on the general path below (only those records).
+_TYPED_DDL = f"{_EVENT_DDL}, `payload` STRUCT<{_EVENT_DDL}>, `_corrupt` STRING"
+
+
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every record's value.
 
@@ -53,43 +64,69 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``account_id`` (text or NULL), ``amount_cents``, ``event_seq``,
     ``balance_after`` (strict 64-bit integers or NULL), ``created_at``
     (timestamp from ISO-8601 text or NULL) and ``source_db``/``source_table``.
+
+    Each value is parsed once into typed structs; only values that do not
+    fit that shape (malformed text, or a payload, after image or source that
+    is not an object) are parsed a second time into VARIANT fields.  The
+    parses are materialized (filters cannot copy them); field extraction is
+    a plain projection, so unused fields are pruned.
     """
     carried = [*POSITION, "timestamp", *[k for k in keep if k not in (*POSITION, "timestamp")]]
     text = _value_text(F.col("value"))
+    fast = F.from_json(text, _TYPED_DDL, STRICT_JSON)
     parsed = materialize(
         records,
         *[F.col(c) for c in carried],
         F.col("value").isNull().alias("tombstone"),
         text.alias("_text"),
-        parse_object(text, ["op", "after", "source", "payload"]).alias("_j"),
+        fast.alias("_f"),
     )
-    readable = is_json_object(F.col("_text"), F.col("_j"))
-    payload = as_object(F.col("_j.payload"), ["op", "after", "source"])
-    wrapped = payload.isNotNull()
-    event_op = F.when(wrapped, payload["op"]).otherwise(F.col("_j.op"))
-    event_after = F.when(wrapped, payload["after"]).otherwise(F.col("_j.after"))
-    event_source = F.when(wrapped, payload["source"]).otherwise(F.col("_j.source"))
-    after = as_object(event_after, ROW_FIELDS)
-    source = as_object(event_source, ["db", "table"])
-    staged = materialize(
+    fast_ok = F.col("_f").isNotNull() & F.col("_f._corrupt").isNull()
+    general = F.when(
+        F.col("_f").isNotNull() & ~fast_ok, parse_object(F.col("_text"), ["op", "after", "source", "payload"])
+    )
+    reparsed = materialize(
         parsed,
         *[F.col(c) for c in carried],
         F.col("tombstone"),
+        F.col("_text"),
+        F.col("_f"),
+        fast_ok.alias("_fast"),
+        general.alias("_g"),
+    )
+    readable = (F.col("_fast") | is_json_object(F.col("_text"), F.col("_g"))) & F.btrim(
+        F.col("_text"), F.lit(" \t\r\n")
+    ).endswith("}")
+    wrapped_fast = F.col("_f.payload").isNotNull()
+    payload = as_object(F.col("_g.payload"), ["op", "after", "source"])
+
+    def pick(field: str, shape: list[str] | None) -> Column:
+        fast_value = F.when(wrapped_fast, F.col(f"_f.payload.{field}")).otherwise(F.col(f"_f.{field}"))
+        general_value = F.when(payload.isNotNull(), payload[field]).otherwise(F.col(f"_g.{field}"))
+        if shape is not None:
+            general_value = as_object(general_value, shape)
+        return F.when(F.col("_fast"), fast_value).otherwise(general_value)
+
+    events = reparsed.select(
+        *carried,
+        "tombstone",
         readable.alias("readable"),
-        F.when(readable, F.struct(event_op.alias("op"), after.alias("after"), source.alias("source"))).alias("_e"),
+        F.when(readable, pick("op", None)).alias("_op"),
+        F.when(readable, pick("after", ROW_FIELDS)).alias("_a"),
+        F.when(readable, pick("source", ["db", "table"])).alias("_s"),
     )
-    a = F.col("_e.after")
-    return staged.select(
+    a = F.col("_a")
+    return events.select(
         *carried,
         "tombstone",
         "readable",
-        json_text(F.col("_e.op")).alias("op"),
+        json_text(F.col("_op")).alias("op"),
         (F.col("readable") & a.isNotNull()).alias("has_after"),
         *[json_text(a[f]).alias(f) for f in FACT_TEXT],
         *[json_long(a[f]).alias(f) for f in FACT_NUMBERS],
         iso_timestamp(a["created_at"]).alias("created_at"),
-        json_text(F.col("_e.source.db")).alias("source_db"),
-        json_text(F.col("_e.source.table")).alias("source_table"),
+        json_text(F.col("_s.db")).alias("source_db"),
+        json_text(F.col("_s.table")).alias("source_table"),
     )
 
 
