@@ -85,18 +85,17 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     general = F.when(
         F.col("_f").isNotNull() & ~fast_ok, parse_object(F.col("_text"), ["op", "after", "source", "payload"])
     )
+    closed = F.btrim(F.col("_text"), F.lit(" \t\r\n")).endswith("}")
     reparsed = materialize(
         parsed,
         *[F.col(c) for c in carried],
         F.col("tombstone"),
-        F.col("_text"),
         F.col("_f"),
         fast_ok.alias("_fast"),
         general.alias("_g"),
+        closed.alias("_closed"),
     )
-    readable = (F.col("_fast") | is_json_object(F.col("_text"), F.col("_g"))) & F.btrim(
-        F.col("_text"), F.lit(" \t\r\n")
-    ).endswith("}")
+    readable = (F.col("_fast") | (F.col("_g").isNotNull() & F.col("_g._corrupt").isNull())) & F.col("_closed")
     wrapped_fast = F.col("_f.payload").isNotNull()
     payload = as_object(F.col("_g.payload"), ["op", "after", "source"])
 
@@ -107,13 +106,23 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             general_value = as_object(general_value, shape)
         return F.when(F.col("_fast"), fast_value).otherwise(general_value)
 
-    events = reparsed.select(
-        *carried,
-        "tombstone",
+    flagged = materialize(
+        reparsed,
+        *[F.col(c) for c in carried],
+        F.col("tombstone"),
+        F.col("_f"),
+        F.col("_fast"),
+        F.col("_g"),
         readable.alias("readable"),
-        F.when(readable, pick("op", None)).alias("_op"),
-        F.when(readable, pick("after", ROW_FIELDS)).alias("_a"),
-        F.when(readable, pick("source", ["db", "table"])).alias("_s"),
+    )
+    events = materialize(
+        flagged,
+        *[F.col(c) for c in carried],
+        F.col("tombstone"),
+        F.col("readable"),
+        F.when(F.col("readable"), pick("op", None)).alias("_op"),
+        F.when(F.col("readable"), pick("after", ROW_FIELDS)).alias("_a"),
+        F.when(F.col("readable"), pick("source", ["db", "table"])).alias("_s"),
     )
     a = F.col("_a")
     return events.select(

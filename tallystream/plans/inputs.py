@@ -20,3 +20,12 @@ def decoded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert deliveries a projection consumer applies, each landed record once."""
     return landed_once(deliveries(decoded_records(spark, tables_dir)))
+
+
+def raw_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert deliveries with identical landed copies left in.
+
+    For jobs whose result is a state (per tx_id or per account), copies of one
+    record change nothing, so the shuffle that removes them is skipped.
+    """
+    return deliveries(decoded_records(spark, tables_dir))

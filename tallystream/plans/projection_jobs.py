@@ -18,7 +18,7 @@ from tallystream.operators import projection as proj
 from tallystream.operators import reconcile
 from tallystream.operators import records as rec
 from tallystream.operators.projection import DELIVERY, ORDER
-from tallystream.plans.inputs import change_deliveries, table
+from tallystream.plans.inputs import change_deliveries, raw_deliveries, table
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import empty, table_path
 
@@ -77,7 +77,7 @@ def apply_projection(spark: SparkSession, tables_dir: str, store_root: str | Non
     """Apply all change deliveries to the stored projection; return the committed projection."""
     store = _start_store(spark, tables_dir, "apply_projection", store_root)
     version = (store.last_committed() or 0) + 1
-    apply_batch(store, change_deliveries(spark, tables_dir), version, at)
+    apply_batch(store, raw_deliveries(spark, tables_dir), version, at)
     return store.snapshot("projection", version)
 
 
@@ -100,7 +100,7 @@ def replay(
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild projection and processed set from the retained log into empty state."""
     store = _start_store(spark, None, "replay_projection", store_root)
-    deliveries = end_offset_filter(change_deliveries(spark, tables_dir), end_offsets)
+    deliveries = end_offset_filter(raw_deliveries(spark, tables_dir), end_offsets)
     apply_batch(store, deliveries, 1, at)
     return store.snapshot("projection", 1), store.appends("processed", 1)
 
@@ -126,7 +126,7 @@ def projection_in_offset_batches(
     """Apply the log in ``rounds`` successive offset ranges, each on the previous round's state."""
     store = _start_store(spark, tables_dir, "projection_in_offset_batches", store_root)
     staged_root = f"{store.root}/_rounds"
-    offset_rounds(change_deliveries(spark, tables_dir), rounds).write.mode("overwrite").partitionBy(
+    offset_rounds(raw_deliveries(spark, tables_dir), rounds).write.mode("overwrite").partitionBy(
         "round"
     ).parquet(staged_root)
     for i in range(rounds):
@@ -173,26 +173,26 @@ def drop_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_tx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first delivery of each tx_id."""
-    first = proj.dedupe_tx(change_deliveries(spark, tables_dir))
+    first = proj.dedupe_tx(raw_deliveries(spark, tables_dir))
     return first.select("topic", "partition", "offset", "tx_id", "account_id", "event_seq", "balance_after")
 
 
 def latest_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, the first-delivered event with the highest sequence."""
-    latest = proj.latest_per_account(proj.dedupe_tx(change_deliveries(spark, tables_dir)))
+    latest = proj.latest_per_account(proj.dedupe_tx(raw_deliveries(spark, tables_dir)))
     return latest.select("topic", "partition", "offset", "account_id", "tx_id", "event_seq", "balance_after")
 
 
 def upsert_projection(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     """Each account's latest event merged into the stored projection (no processed-set check)."""
-    latest = proj.latest_per_account(proj.dedupe_tx(change_deliveries(spark, tables_dir)))
+    latest = proj.latest_per_account(proj.dedupe_tx(raw_deliveries(spark, tables_dir)))
     return proj.upsert_projection(table(spark, tables_dir, "account_projection"), latest, at)
 
 
 def mark_processed(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     """The processed set plus every kept (applied or stale) tx_id of the batch."""
     processed = table(spark, tables_dir, "processed_ids")
-    fresh = proj.fresh_deliveries(change_deliveries(spark, tables_dir), processed)
+    fresh = proj.fresh_deliveries(raw_deliveries(spark, tables_dir), processed)
     return proj.mark_processed(processed, fresh, at)
 
 

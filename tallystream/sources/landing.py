@@ -2,9 +2,10 @@
 
 A stream source must deliver each key's records in order (a Kafka topic
 does so per partition).  To replay a stored table as a stream, it is written
-as ``pieces`` successive single-file appends, piece ``i`` holding the i-th
-range of the order column within each group; the file source then reads one
-file per micro-batch (``maxFilesPerTrigger=1``), oldest first.
+as successive single-file appends, piece ``i`` holding the i-th range of the
+order column within each group; the file source then reads one file per
+micro-batch (``maxFilesPerTrigger=1``), oldest first.  The number of pieces
+grows with the table so that no piece exceeds ``rows_per_piece`` rows.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import types as T
 
 def piece_index(df: DataFrame, order_col: str, pieces: int, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``_piece``: equal-width ranges of ``order_col`` (per group), 0..pieces-1."""
-    if groups:
-        bounds = df.groupBy(*groups).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-        staged = df.join(bounds, list(groups))
-    else:
-        bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-        staged = df.crossJoin(bounds)
+    keyed = df if groups else df.withColumn("_all", F.lit(0))
+    keys = list(groups) or ["_all"]
+    bounds = keyed.groupBy(*keys).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    staged = keyed.join(bounds, keys)
+    if not groups:
+        staged = staged.drop("_all")
     width = F.col("_hi") - F.col("_lo") + 1
     piece = F.floor((F.col(order_col) - F.col("_lo")) * F.lit(pieces) / width).cast("int")
     return staged.withColumn("_piece", piece).drop("_lo", "_hi")
@@ -35,12 +36,17 @@ def land_in_order(
     order_col: str,
     pieces: int = 4,
     groups: Sequence[str] = (),
+    rows_per_piece: int = 1_000_000,
 ) -> int:
-    """Write ``df`` to ``dest`` as ``pieces`` ordered single-file appends; returns the piece count.
+    """Write ``df`` to ``dest`` as ordered single-file appends; returns the piece count.
 
-    The pieces are staged once (partitioned by piece) and each is then
-    appended as one file, so files appear in order.
+    At least ``pieces`` pieces, more when the table has over
+    ``rows_per_piece`` rows per piece.  The pieces are staged once
+    (partitioned by piece) and each is then appended as one file, so files
+    appear in order.
     """
+    rows = df.count()
+    pieces = max(pieces, -(-rows // rows_per_piece))
     staged_path = f"{dest.rstrip('/')}_staged"
     piece_index(df, order_col, pieces, groups).write.mode("overwrite").partitionBy("_piece").parquet(
         staged_path

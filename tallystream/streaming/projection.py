@@ -23,7 +23,7 @@ from tallystream.streaming.runner import run_available, run_with_restart
 
 def projection_batch_writer(store: VersionedStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        deliveries = env.landed_once(env.deliveries(env.decode_records(batch)))
+        deliveries = env.deliveries(env.decode_records(batch))
         apply_batch(store, deliveries, batch_id + 1)
 
     return write
