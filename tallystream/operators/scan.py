@@ -9,14 +9,15 @@ order range:
 2. a small window over the chunk totals of each key gives every chunk the
    sum (or max) of all earlier chunks, combined with an optional base value
    per key (stored state);
-3. a window over (key, chunk) scans inside each chunk, and the chunk offset
-   is added back with an equi-join on (key, chunk) whose big side is
-   already partitioned by those columns.
-
-The big rows therefore shuffle once, and no task sees more than one chunk
-of a hot key.  ``chunk`` must be a list of columns whose lexicographic
-order follows the row order within a key (for example
-``floor(request_id / width)``).
+3. that carry-in value becomes one extra *carry row* per chunk, unioned
+   with the chunk's rows and ordered before them, and one window over
+   (key, chunk) scans the chunk starting from its carry row.
+
+The big rows therefore shuffle exactly once (into the final window, with no
+join after it, which matters for collated keys whose joins repartition by
+collation key), and no task sees more than one chunk of a hot key.
+``chunk`` must be a list of columns whose lexicographic order follows the
+row order within a key (for example ``floor(request_id / width)``).
 """
 
 from __future__ import annotations
@@ -69,48 +70,53 @@ def keyed_scan(
     staged = df
     for name, c in zip(chunk_cols, chunk):
         staged = staged.withColumn(name, c)
+    for name, (_, col) in measures.items():
+        staged = staged.withColumn(f"_m_{name}", col)
     part = [*keys, *chunk_cols]
 
     # Per-chunk totals, pre-aggregated before the shuffle.
     totals = staged.groupBy(*part).agg(
-        *[_AGG[kind](col).alias(f"_tot_{name}") for name, (kind, col) in measures.items()]
+        *[_AGG[kind](f"_m_{name}").alias(f"_tot_{name}") for name, (kind, _) in measures.items()]
     )
     before = Window.partitionBy(*keys).orderBy(*chunk_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = totals.select(
+    carry = totals.select(
         *part,
         *[
-            _AGG[kind](f"_tot_{name}").over(before).alias(f"_off_{name}")
+            _AGG[kind](f"_tot_{name}").over(before).alias(f"_m_{name}")
             for name, (kind, _) in measures.items()
         ],
     )
     if base is not None and base_values:
-        offsets = offsets.join(
+        carry = carry.join(
             base.select(*keys, *[F.col(v).alias(f"_base_{n}") for n, v in base_values.items()]),
             list(keys),
             "left",
         )
         for name, (kind, _) in measures.items():
             if name in base_values:
-                offsets = offsets.withColumn(
-                    f"_off_{name}", _combine(kind, F.col(f"_base_{name}"), F.col(f"_off_{name}"))
+                carry = carry.withColumn(
+                    f"_m_{name}", _combine(kind, F.col(f"_base_{name}"), F.col(f"_m_{name}"))
                 )
-        offsets = offsets.drop(*[f"_base_{n}" for n in base_values])
+        carry = carry.drop(*[f"_base_{n}" for n in base_values])
 
+    rows = staged.withColumn("_carry", F.lit(False))
+    carried = rows.unionByName(carry.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
     upto = 0 if inclusive else -1
-    inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
-    scanned = staged.repartition(*[F.col(p) for p in part])
-    for name, (kind, col) in measures.items():
-        scanned = scanned.withColumn(f"_in_{name}", _AGG[kind](col).over(inside))
-    out = scanned.join(offsets, part, "left")
+    inside = (
+        Window.partitionBy(*part)
+        .orderBy(F.col("_carry").desc(), *order)
+        .rowsBetween(Window.unboundedPreceding, upto)
+    )
+    out = carried
     for name, (kind, _) in measures.items():
-        combined = _combine(kind, F.col(f"_off_{name}"), F.col(f"_in_{name}"))
+        value = _AGG[kind](f"_m_{name}").over(inside)
         if kind == "sum":
-            combined = combined.cast("long")
-        out = out.withColumn(name, combined)
-    drop = [*chunk_cols, *[f"_in_{n}" for n in measures], *[f"_off_{n}" for n in measures]]
-    return out.drop(*drop)
+            value = F.coalesce(value, F.lit(0)).cast("long")
+        out = out.withColumn(name, value)
+    out = out.where(~F.col("_carry"))
+    return out.drop(*chunk_cols, "_carry", *[f"_m_{n}" for n in measures])
 
 
 def keyed_previous(
@@ -124,7 +130,8 @@ def keyed_previous(
     """Add ``prev_<value>`` columns: the values of the preceding row of the same key.
 
     Rows are ordered by ``order`` (which must be unique per key).  The first
-    row of each chunk takes the last row of the nearest earlier chunk.
+    row of each chunk takes the last row of the nearest earlier chunk, which
+    arrives as a carry row ordered before the chunk's rows.
     """
     chunk_cols = [f"_chunk{i}" for i in range(len(chunk))]
     staged = df
@@ -135,17 +142,15 @@ def keyed_previous(
     sort_key = F.struct(*[F.col(o) for o in order])
     lasts = staged.groupBy(*part).agg(F.max_by(row, sort_key).alias("_last"))
     by_chunk = Window.partitionBy(*keys).orderBy(*chunk_cols)
-    carry = lasts.select(*part, F.lag("_last").over(by_chunk).alias("_carry"))
+    carry = lasts.select(*part, F.lag("_last").over(by_chunk).alias("_v"))
 
-    inside = Window.partitionBy(*part).orderBy(*order)
-    scanned = staged.repartition(*[F.col(p) for p in part]).withColumn(
-        "_prev", F.lag(row).over(inside)
-    )
-    out = scanned.join(carry, part, "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    rows = staged.withColumn("_carry", F.lit(False)).withColumn("_v", row)
+    carried = rows.unionByName(carry.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
+    inside = Window.partitionBy(*part).orderBy(F.col("_carry").desc(), *[F.col(o) for o in order])
+    out = carried.withColumn("_prev", F.lag("_v").over(inside)).where(~F.col("_carry"))
     for v in values:
-        out = out.withColumn(f"{prefix}{v}", prev[v])
-    return out.drop(*chunk_cols, "_prev", "_carry")
+        out = out.withColumn(f"{prefix}{v}", F.col("_prev")[v])
+    return out.drop(*chunk_cols, "_carry", "_v", "_prev")
 
 
 def dense_offsets(
