@@ -11,16 +11,19 @@ from tallystream.functions.json_fields import (
 )
 from tallystream.functions.keys import (
     STORE_COLLATION,
+    checked_long,
     commit_time,
     millis,
     non_empty,
     store_key,
     tx_id_for_request,
+    utc_date,
 )
 
 __all__ = [
     "STORE_COLLATION",
     "as_object",
+    "checked_long",
     "commit_time",
     "is_json_object",
     "iso_timestamp",
@@ -32,4 +35,5 @@ __all__ = [
     "parse_object",
     "store_key",
     "tx_id_for_request",
+    "utc_date",
 ]

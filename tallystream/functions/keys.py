@@ -22,6 +22,24 @@ def millis(ts: Column) -> Column:
     return F.date_trunc("millisecond", ts)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
+
+
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
+
+
+def checked_long(value: Column, what: str) -> Column:
+    """A decimal cast to BIGINT, failing the job if it does not fit in 64 bits.
+
+    Independent of the session's ANSI setting, so a balance never wraps.
+    """
+    outside = (value > F.lit(LONG_MAX)) | (value < F.lit(LONG_MIN))
+    return F.when(outside, F.raise_error(F.lit(f"{what} exceeds 64 bits"))).otherwise(value.cast("long"))
+
+
 def commit_time(at=None) -> Column:
     """The commit timestamp of a write: a caller-given instant, else now, in ms."""
     if at is None:

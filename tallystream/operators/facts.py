@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions import commit_time, non_empty
+from tallystream.functions import commit_time, non_empty, utc_date
 
 FACT_COLUMNS = ["source", "tx_id", "account_id", "amount_cents", "event_seq", "balance_after"]
 VALUES = ["account_id", "amount_cents", "event_seq", "balance_after"]
@@ -41,7 +41,7 @@ def rollup_facts(facts: DataFrame) -> DataFrame:
     """Counts and amount sums by (source, UTC day), per source, and in total."""
     gid = F.grouping_id("source", "day")
     return (
-        facts.withColumn("day", F.to_date("ingested_at"))
+        facts.withColumn("day", utc_date("ingested_at"))
         .rollup("source", "day")
         .agg(
             F.count(F.lit(1)).alias("facts"),

@@ -13,8 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.functions import utc_date
 from tallystream.operators.scan import DEFAULT_CHUNK_WIDTH, chunk_of, keyed_previous
 
+
 def _last():
     """Order of lines within an account: sequence, then id."""
     return F.struct(F.col("event_seq"), F.col("id"))
@@ -193,7 +195,7 @@ def ledger_daily_rollup(lines: DataFrame) -> DataFrame:
     """Per account and UTC day: lines, credits, debits and closing balance."""
     amount = F.col("amount_cents")
     return (
-        lines.withColumn("day", F.to_date("created_at"))
+        lines.withColumn("day", utc_date("created_at"))
         .groupBy("account_id", "day")
         .agg(
             F.count(F.lit(1)).alias("lines"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions import commit_time, store_key, tx_id_for_request
+from tallystream.functions import checked_long, commit_time, store_key, tx_id_for_request
 from tallystream.operators.scan import DEFAULT_CHUNK_WIDTH, chunk_of, keyed_scan
 
 _AK = "_ak"
@@ -54,7 +54,7 @@ def number_lines(
         chunk=[chunk_of("request_id", chunk_width)],
         measures={
             "event_seq": ("sum", F.lit(1).cast("long")),
-            "balance_after": ("sum", F.col("amount_cents")),
+            "balance_after": ("exact_sum", F.col("amount_cents")),
         },
         inclusive=True,
         base=state,
@@ -145,7 +145,7 @@ def update_running(running: DataFrame, valid: DataFrame) -> DataFrame:
         valid.withColumn(_AK, store_key("account_id"))
         .groupBy(_AK)
         .agg(
-            F.sum("amount_cents").alias("_amount"),
+            F.sum(F.col("amount_cents").cast("decimal(38,0)")).alias("_amount"),
             F.count(F.lit(1)).alias("_lines"),
             F.min_by("account_id", "request_id").alias("_spelling"),
         )
@@ -154,9 +154,11 @@ def update_running(running: DataFrame, valid: DataFrame) -> DataFrame:
     merged = state.join(batch, _AK, "full")
     return merged.select(
         F.coalesce(F.col("account_id"), F.col("_spelling")).alias("account_id"),
-        (F.coalesce(F.col("balance_cents"), F.lit(0)) + F.coalesce(F.col("_amount"), F.lit(0)))
-        .cast("long")
-        .alias("balance_cents"),
+        checked_long(
+            F.coalesce(F.col("balance_cents").cast("decimal(38,0)"), F.lit(0))
+            + F.coalesce(F.col("_amount"), F.lit(0)),
+            "balance_cents",
+        ).alias("balance_cents"),
         (F.coalesce(F.col("next_seq"), F.lit(0)) + F.coalesce(F.col("_lines"), F.lit(0)))
         .cast("long")
         .alias("next_seq"),

@@ -27,13 +27,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.functions.keys import checked_long
+
 DEFAULT_CHUNK_WIDTH = 1 << 20
 
-_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+_AGG = {"sum": F.sum, "exact_sum": F.sum, "max": F.max, "min": F.min}
+_EXACT = "decimal(38,0)"
 
 
 def _combine(kind: str, left: Column, right: Column) -> Column:
-    if kind == "sum":
+    if kind in ("sum", "exact_sum"):
         return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
     if kind == "max":
         return F.greatest(left, right)
@@ -59,7 +62,9 @@ def keyed_scan(
     """Add one running aggregate column per entry of ``measures``.
 
     ``measures`` maps an output name to ``(kind, column)`` with kind one of
-    ``sum``, ``max`` or ``min``.  The output for a row is the aggregate over
+    ``sum``, ``exact_sum`` (summed as a 38-digit decimal and checked to fit
+    in 64 bits, failing the job otherwise, whatever the ANSI setting),
+    ``max`` or ``min``.  The output for a row is the aggregate over
     the rows of its key that come before it in ``order`` (and the row itself
     when ``inclusive``), combined with ``base[base_values[name]]`` when a
     base frame keyed by ``keys`` is given.  ``sum`` outputs start from 0;
@@ -70,8 +75,8 @@ def keyed_scan(
     staged = df
     for name, c in zip(chunk_cols, chunk):
         staged = staged.withColumn(name, c)
-    for name, (_, col) in measures.items():
-        staged = staged.withColumn(f"_m_{name}", col)
+    for name, (kind, col) in measures.items():
+        staged = staged.withColumn(f"_m_{name}", col.cast(_EXACT) if kind == "exact_sum" else col)
     part = [*keys, *chunk_cols]
 
     # Per-chunk totals, pre-aggregated before the shuffle.
@@ -90,7 +95,13 @@ def keyed_scan(
     )
     if base is not None and base_values:
         carry = carry.join(
-            base.select(*keys, *[F.col(v).alias(f"_base_{n}") for n, v in base_values.items()]),
+            base.select(
+                *keys,
+                *[
+                    (F.col(v).cast(_EXACT) if measures[n][0] == "exact_sum" else F.col(v)).alias(f"_base_{n}")
+                    for n, v in base_values.items()
+                ],
+            ),
             list(keys),
             "left",
         )
@@ -114,6 +125,8 @@ def keyed_scan(
         value = _AGG[kind](f"_m_{name}").over(inside)
         if kind == "sum":
             value = F.coalesce(value, F.lit(0)).cast("long")
+        elif kind == "exact_sum":
+            value = checked_long(F.coalesce(value, F.lit(0).cast(_EXACT)), name)
         out = out.withColumn(name, value)
     out = out.where(~F.col("_carry"))
     return out.drop(*chunk_cols, "_carry", *[f"_m_{n}" for n in measures])

@@ -10,9 +10,9 @@ from tallystream.plans.inputs import table
 # Defaults for the parameterised reports: the clearing account, the whole
 # activity span, and a cut-off in the middle of it.
 DEFAULT_ACCOUNT = "acc-clearing-0001"
-DEFAULT_FROM = "2026-01-01 00:00:00"
-DEFAULT_TO = "2026-07-01 00:00:00"
-DEFAULT_AS_OF = "2026-02-14 00:00:00"
+DEFAULT_FROM = "2026-01-01T00:00:00Z"
+DEFAULT_TO = "2026-07-01T00:00:00Z"
+DEFAULT_AS_OF = "2026-02-14T00:00:00Z"
 
 
 def audit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,6 +209,13 @@ def reconcile_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_projection(table(spark, tables_dir, "account_projection"), table(spark, tables_dir, "account_running"))
 
 
+def projection_vs_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: how the stored projection compares with the ledger's last line."""
+    return reconcile.projection_vs_ledger(
+        table(spark, tables_dir, "account_projection"), table(spark, tables_dir, "ledger_lines")
+    )
+
+
 def consumer_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: how far the projection consumer has got."""
     return rec.consumer_progress(

@@ -139,3 +139,33 @@ def test_post_transactions_matches_sequential_rule(spark, data_root, folder):
     new_state = {ref.fold(r.account_id): (r.account_id, r.balance_cents, r.next_seq)
                  for r in posting_jobs.update_running(spark, str(d)).collect()}
     assert new_state == state
+
+
+def test_overflow_fails_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        running = spark.createDataFrame([("a", 9223372036854775800, 1)], RUN_SCHEMA)
+        valid = requests.valid_requests(requests.parse_post_requests(_requests(spark, [(1, _body("a", 100))])))
+        with pytest.raises(Exception, match="exceeds 64 bits"):
+            posting.post_lines(valid, running).collect()
+        with pytest.raises(Exception, match="exceeds 64 bits"):
+            posting.update_running(running, valid).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from tallystream.plans import fact_jobs, ledger_jobs
+
+    d = str(data_root / "sf0.01")
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    utc = rows(fact_jobs.rollup_facts(spark, d))
+    utc_days = rows(ledger_jobs.ledger_daily_rollup(spark, d))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert rows(fact_jobs.rollup_facts(spark, d)) == utc
+        assert rows(ledger_jobs.ledger_daily_rollup(spark, d)) == utc_days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
