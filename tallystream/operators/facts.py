@@ -108,36 +108,35 @@ def recent_facts(facts: DataFrame, n: int = 5) -> DataFrame:
     ).limit(n).select(*FACT_COLUMNS)
 
 
-def _dedupe_by_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in columns])
-    return df.groupBy(key).agg(F.min_by(row, F.col(columns[0])).alias("r")).select(
-        key, *[F.col(f"r.{c}").alias(c) for c in columns if c != key]
-    )
-
-
 def reconcile_facts_to_ledger(facts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per transaction: missing (ledger only), unknown (facts only), match or differs."""
-    lines = _dedupe_by_key(
-        ledger.select("id", "tx_id", *[F.col(c).alias(f"l_{c}") for c in VALUES]),
-        "tx_id",
-        ["id", "tx_id", *[f"l_{c}" for c in VALUES]],
-    ).withColumn("_in_ledger", F.lit(True))
-    per_tx = (
-        with_tx(facts)
-        .select("tx_id", *VALUES)
-        .join(lines.select("tx_id", *[f"l_{c}" for c in VALUES]), "tx_id", "left")
-    )
-    equal = F.lit(True)
+    """Per transaction: missing (ledger only), unknown (facts only), match or differs.
+
+    Facts are summarised per tx_id before the join (row count, NULL count,
+    lowest and highest value tuple, combined map-side), so each side
+    shuffles once: every fact row equals the ledger line exactly when none
+    has a NULL and the lowest and highest tuples both equal the line.
+    """
+    values = F.struct(*[F.col(c) for c in VALUES])
+    any_null = F.lit(False)
     for c in VALUES:
-        equal = equal & F.coalesce(F.col(c) == F.col(f"l_{c}"), F.lit(False))
-    summary = per_tx.groupBy("tx_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.bool_and(equal).alias("_all_equal")
+        any_null = any_null | F.col(c).isNull()
+    summary = with_tx(facts).groupBy("tx_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(any_null).alias("_nulls"),
+        F.min(values).alias("_lo"),
+        F.max(values).alias("_hi"),
+    )
+    lines = (
+        ledger.where(non_empty(F.col("tx_id")))
+        .groupBy("tx_id")
+        .agg(F.min_by(F.struct(*[F.col(c) for c in VALUES]), F.col("id")).alias("_line"))
     )
-    both = summary.join(lines.select("tx_id", "_in_ledger"), "tx_id", "full")
+    both = summary.join(lines, "tx_id", "full")
+    same = (F.col("_nulls") == 0) & (F.col("_lo") == F.col("_line")) & (F.col("_hi") == F.col("_line"))
     status = (
         F.when(F.col("copies").isNull(), "missing")
-        .when(F.col("_in_ledger").isNull(), "unknown")
-        .when(F.col("_all_equal"), "match")
+        .when(F.col("_line").isNull(), "unknown")
+        .when(F.coalesce(same, F.lit(False)), "match")
         .otherwise("differs")
     )
     return both.select(

@@ -70,9 +70,31 @@ def drop_processed(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
     return keyed(deliveries).join(processed_keys(processed), _TK, "left_anti").select(*DELIVERY)
 
 
+def _with_processed_markers(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
+    """Deliveries plus one marker row per processed tx_id, ordered before any delivery.
+
+    Grouping or windowing this union by tx_id finds duplicates (a marker or an
+    earlier delivery comes first) in one shuffle, with no join against the
+    processed set.
+    """
+    rows = keyed(deliveries).withColumn("_marker", F.lit(False))
+    markers = processed_keys(processed).select(
+        _TK,
+        F.lit(-1).cast("int").alias("partition"),
+        F.lit(-1).cast("long").alias("offset"),
+        F.lit("").alias("topic"),
+        F.lit(True).alias("_marker"),
+    )
+    return rows.unionByName(markers, allowMissingColumns=True)
+
+
 def fresh_deliveries(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
     """Non-duplicate deliveries: first of their tx_id and not yet processed."""
-    return dedupe_tx(deliveries).join(processed_keys(processed), _TK, "left_anti")
+    row = F.struct(F.col("_marker"), *[F.col(c) for c in DELIVERY])
+    first = _with_processed_markers(deliveries, processed).groupBy(_TK).agg(
+        F.min_by(row, _position()).alias("d")
+    )
+    return first.where(~F.col("d._marker")).select(_TK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY])
 
 
 def latest_per_account(fresh: DataFrame) -> DataFrame:
@@ -150,11 +172,11 @@ def classify_deliveries(
 
     Output: position, tx_id, account_id, event_seq, balance_after, outcome.
     """
-    seen = processed_keys(processed).distinct().withColumn("_done", F.lit(True))
-    marked = keyed(deliveries).join(seen, _TK, "left")
     first = Window.partitionBy(_TK).orderBy(*ORDER)
-    marked = marked.withColumn(
-        "_dup", F.col("_done").isNotNull() | (F.row_number().over(first) > 1)
+    marked = (
+        _with_processed_markers(deliveries, processed)
+        .withColumn("_dup", F.row_number().over(first) > 1)
+        .where(~F.col("_marker"))
     )
     dups = marked.where(F.col("_dup")).select(*DELIVERY, F.lit("duplicate").alias("outcome"))
     stored = keyed_projection(projection).select(_AK, "last_event_seq")
