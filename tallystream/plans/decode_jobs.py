@@ -7,6 +7,7 @@ Identical landed copies (same topic, partition and offset) count once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystream.operators import envelope as env
 from tallystream.operators import records as rec
@@ -79,8 +80,8 @@ def split_dead_letters(spark: SparkSession, tables_dir: str, out_root: str | Non
     root = out_root or new_run_dir(spark, "split_dead_letters")
     flagged = env.dead_letter_flag(env.landed_once(table(spark, tables_dir, "change_records")))
     flagged.write.mode("overwrite").partitionBy("dead_letter").parquet(f"{root}/split")
-    dead = spark.read.parquet(f"{root}/split/dead_letter=true")
-    return dead.select("topic", "partition", "offset", "value")
+    split = spark.read.parquet(f"{root}/split")
+    return split.where(F.col("dead_letter").cast("string") == "true").select("topic", "partition", "offset", "value")
 
 
 def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

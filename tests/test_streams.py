@@ -107,3 +107,20 @@ def test_fan_out_consumers_each_read_the_whole_topic(spark, tables):
     assert set(summary) == {"clickhouse_kafka", "flink", "spark", "projection"}
     assert summary["spark"].output_rows == _inserts_nullable(spark, tables).count()
     assert summary["projection"].output_rows == projection_jobs.apply_projection(spark, tables).count()
+
+
+def test_projection_restart_before_write(spark, tables):
+    batch = _state(projection_jobs.apply_projection(spark, tables))
+    from tallystream.plans.projection_jobs import init_projection_store
+    from tallystream.sources.store import new_run_dir
+    from tallystream.sources.tables import table_path
+
+    root = new_run_dir(spark, "test_restart")
+    source = facts.land_change_records(spark, tables, f"{root}/topic")
+    store = init_projection_store(
+        spark, f"{root}/state", table_path(tables, "account_projection"), table_path(tables, "processed_ids")
+    )
+    final = projection.run_projection_stream(
+        spark, source, store, f"{root}/checkpoint", stop_at_batch=2, before_write=True
+    )
+    assert _state(final) == batch
