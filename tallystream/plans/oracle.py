@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``.sql`` file per query beside the job modules.
+"""Oracle SQL for DuckDB, one ``.sql`` file per query beside the job modules.
 
 Each file states what its query returns over the tables registered as views
 under their own names.  Files may include the shared decoding of the change

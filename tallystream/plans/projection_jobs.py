@@ -110,29 +110,29 @@ def replay_projection(spark: SparkSession, tables_dir: str, end_offsets: dict[in
     return replay(spark, tables_dir, end_offsets)[0]
 
 
-def offset_rounds(deliveries: DataFrame, rounds: int) -> DataFrame:
-    """Add ``round``: k consecutive offset ranges of equal width per partition."""
+def offset_ranges(deliveries: DataFrame, ranges: int) -> DataFrame:
+    """Add ``_range``: k consecutive offset ranges of equal width per partition."""
     bounds = deliveries.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
     )
     width = F.col("_hi") - F.col("_lo") + 1
-    r = F.floor((F.col("offset") - F.col("_lo")) * F.lit(rounds) / width).cast("int")
-    return deliveries.join(bounds, ["topic", "partition"]).withColumn("round", r).drop("_lo", "_hi")
+    r = F.floor((F.col("offset") - F.col("_lo")) * F.lit(ranges) / width).cast("int")
+    return deliveries.join(bounds, ["topic", "partition"]).withColumn("_range", r).drop("_lo", "_hi")
 
 
 def projection_in_offset_batches(
-    spark: SparkSession, tables_dir: str, rounds: int = 4, store_root: str | None = None, at=None
+    spark: SparkSession, tables_dir: str, ranges: int = 4, store_root: str | None = None, at=None
 ) -> DataFrame:
-    """Apply the log in ``rounds`` successive offset ranges, each on the previous round's state."""
+    """Apply the log in ``ranges`` successive offset ranges, each on the state the previous one wrote."""
     store = _start_store(spark, tables_dir, "projection_in_offset_batches", store_root)
-    staged_root = f"{store.root}/_rounds"
-    offset_rounds(raw_deliveries(spark, tables_dir), rounds).write.mode("overwrite").partitionBy(
-        "round"
+    staged_root = f"{store.root}/_ranges"
+    offset_ranges(raw_deliveries(spark, tables_dir), ranges).write.mode("overwrite").partitionBy(
+        "_range"
     ).parquet(staged_root)
-    for i in range(rounds):
-        batch = spark.read.parquet(staged_root).where(F.col("round") == i).select(*DELIVERY)
+    for i in range(ranges):
+        batch = spark.read.parquet(staged_root).where(F.col("_range") == i).select(*DELIVERY)
         apply_batch(store, batch, i + 1, at)
-    return store.snapshot("projection", rounds)
+    return store.snapshot("projection", ranges)
 
 
 def classify_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

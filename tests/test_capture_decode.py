@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-import reference_impl as ref
+import sequential_rules as rules
 from tallystream.operators import capture as cap
 from tallystream.operators import envelope as env
 from tallystream.operators import records as rec
@@ -82,7 +82,7 @@ def test_decode_matches_python_json(spark, data_root, folder):
     seen = set()
     for r in raw:
         k = (r.topic, r.partition, r.offset)
-        readable, op, has_after, fields = ref.decode_value(r.value)
+        readable, op, has_after, fields = rules.decode_value(r.value)
         if not readable:
             assert k not in got
             continue

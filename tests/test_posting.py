@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import ArithmeticException, PySparkException
 from pyspark.sql import functions as F
 
-import reference_impl as ref
+import sequential_rules as rules
 from tallystream.operators import posting, requests
 from tallystream.plans import posting_jobs
 
@@ -102,7 +102,7 @@ def test_hot_account_split_into_chunks_keeps_order(spark):
     valid = requests.valid_requests(requests.parse_post_requests(_requests(spark, rows)))
     got = {r.request_id: (r.event_seq, r.balance_after)
            for r in posting.post_lines(valid, running, chunk_width=3).collect()}
-    lines, _ = ref.post_sequential(rows, [("hot", 10, 2)])
+    lines, _ = rules.post_sequential(rows, [("hot", 10, 2)])
     assert got == {rid: (seq, bal) for rid, _, _, seq, bal in lines}
 
 
@@ -132,11 +132,11 @@ def test_post_transactions_matches_sequential_rule(spark, data_root, folder):
     reqs = [(r.request_id, r.body) for r in spark.read.parquet(f"{d}/post_requests.parquet").collect()]
     run = [(r.account_id, r.balance_cents, r.next_seq)
            for r in spark.read.parquet(f"{d}/account_running.parquet").collect()]
-    lines, state = ref.post_sequential(reqs, run)
+    lines, state = rules.post_sequential(reqs, run)
     got = {r.request_id: (r.request_id, r.account_id, r.amount_cents, r.event_seq, r.balance_after)
            for r in posting_jobs.post_transactions(spark, str(d)).collect()}
     assert got == {line[0]: line for line in lines}
-    new_state = {ref.fold(r.account_id): (r.account_id, r.balance_cents, r.next_seq)
+    new_state = {rules.fold(r.account_id): (r.account_id, r.balance_cents, r.next_seq)
                  for r in posting_jobs.update_running(spark, str(d)).collect()}
     assert new_state == state
 

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as ref
+import sequential_rules as rules
 from tallystream.operators import envelope as env
 from tallystream.operators import projection as proj
 from tallystream.plans import projection_jobs
@@ -110,23 +110,23 @@ def test_jobs_match_sequential_rule(spark, data_root, folder):
     d = data_root / folder
     recs = [(r.topic, r.partition, r.offset, r.value)
             for r in spark.read.parquet(f"{d}/change_records.parquet").collect()]
-    deliveries = ref.deliveries_of(recs)
+    deliveries = rules.deliveries_of(recs)
     stored = [(r.account_id, r.balance_cents, r.last_event_seq, r.last_tx_id)
               for r in spark.read.parquet(f"{d}/account_projection.parquet").collect()]
     processed = [r.tx_id for r in spark.read.parquet(f"{d}/processed_ids.parquet").collect()]
-    labels, final, _ = ref.project_sequential(deliveries, stored, processed)
+    labels, final, _ = rules.project_sequential(deliveries, stored, processed)
 
     got = {(r.topic, r.partition, r.offset): r.outcome
            for r in projection_jobs.classify_deliveries(spark, str(d)).collect()}
     assert got == dict(labels)
 
     def state(df):
-        return {ref.fold(r.account_id): [r.account_id, r.balance_cents, r.last_event_seq, r.last_tx_id]
+        return {rules.fold(r.account_id): [r.account_id, r.balance_cents, r.last_event_seq, r.last_tx_id]
                 for r in df.collect()}
 
     assert state(projection_jobs.apply_projection(spark, str(d))) == final
-    assert state(projection_jobs.projection_in_offset_batches(spark, str(d), rounds=3)) == final
-    _, from_empty, _ = ref.project_sequential(deliveries, [], [])
+    assert state(projection_jobs.projection_in_offset_batches(spark, str(d), ranges=3)) == final
+    _, from_empty, _ = rules.project_sequential(deliveries, [], [])
     assert state(projection_jobs.replay_projection(spark, str(d))) == from_empty
 
 
@@ -136,7 +136,7 @@ def test_replay_up_to_end_offsets(spark, data_root):
             for r in spark.read.parquet(f"{d}/change_records.parquet").collect()]
     ends = {p: 200 for p in range(6)}
     cut = [r for r in recs if r[2] <= ends.get(r[1], -1)]
-    _, expected, _ = ref.project_sequential(ref.deliveries_of(cut), [], [])
-    got = {ref.fold(r.account_id): [r.account_id, r.balance_cents, r.last_event_seq, r.last_tx_id]
+    _, expected, _ = rules.project_sequential(rules.deliveries_of(cut), [], [])
+    got = {rules.fold(r.account_id): [r.account_id, r.balance_cents, r.last_event_seq, r.last_tx_id]
            for r in projection_jobs.replay_projection(spark, str(d), end_offsets=ends).collect()}
     assert got == expected
