@@ -151,3 +151,38 @@ def insert_records(lines: DataFrame, wrapped: bool = False) -> DataFrame:
         "id", F.lit("c").alias("op"), F.lit(None).cast(IMAGE_TYPE).alias("before"), _image("").alias("after")
     )
     return encode_envelope(events, wrapped)
+
+
+def rebuild_table(decoded: DataFrame) -> DataFrame:
+    """Materialize the captured table from its change records.
+
+    Per row id the latest change wins, ordered by the source commit time
+    (``source_ts_ms``) and then the record position, so a redelivered older
+    event cannot overwrite a later update; a delete removes the row.  Uses
+    one ``max_by`` aggregate per id (combined map-side).
+    """
+    from tallystream.operators.envelope import landed_once
+
+    events = landed_once(decoded).where(
+        F.col("readable") & F.col("op").isin("c", "r", "u", "d") & F.col("row_id").isNotNull()
+    )
+    row = F.struct(F.col("op"), *[F.col(c) for c in IMAGE])
+    order = F.struct(F.col("source_ts_ms"), F.col("partition"), F.col("offset"))
+    latest = events.groupBy("row_id").agg(F.max_by(row, order).alias("r"))
+    return latest.where(F.col("r.op") != "d").select(
+        F.col("row_id").alias("id"), *[F.col(f"r.{c}").alias(c) for c in IMAGE]
+    )
+
+
+def compare_tables(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per id: 'match', 'differs', 'missing' (stored only) or 'extra' (rebuilt only)."""
+    r = rebuilt.select("id", _image("").alias("_r"))
+    s = stored.select("id", _image("").alias("_s"))
+    both = r.join(s, "id", "full")
+    status = (
+        F.when(F.col("_r").isNull(), "missing")
+        .when(F.col("_s").isNull(), "extra")
+        .when(F.col("_r").eqNullSafe(F.col("_s")), "match")
+        .otherwise("differs")
+    )
+    return both.select("id", status.alias("status"))

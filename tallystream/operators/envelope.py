@@ -45,8 +45,10 @@ def _value_text(value: Column) -> Column:
 
 
 _IMAGE_DDL = ", ".join(f"`{f}` VARIANT" for f in ROW_FIELDS)
-_SOURCE_DDL = "`db` VARIANT, `table` VARIANT"
-_EVENT_DDL = f"`op` VARIANT, `after` STRUCT<{_IMAGE_DDL}>, `source` STRUCT<{_SOURCE_DDL}>"
+_SOURCE_DDL = "`db` VARIANT, `table` VARIANT, `ts_ms` VARIANT"
+_EVENT_DDL = (
+    f"`op` VARIANT, `before` STRUCT<{_IMAGE_DDL}>, `after` STRUCT<{_IMAGE_DDL}>, `source` STRUCT<{_SOURCE_DDL}>"
+)
 # Fast path: the envelope parsed straight into structs whose leaves are
 # VARIANT, so field types can still be checked.  A record whose payload,
 # after image or source block is not an object does not fit this shape and
@@ -63,7 +65,10 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     a JSON object, ``{}`` included), the after-image fields ``tx_id``,
     ``account_id`` (text or NULL), ``amount_cents``, ``event_seq``,
     ``balance_after`` (strict 64-bit integers or NULL), ``created_at``
-    (timestamp from ISO-8601 text or NULL) and ``source_db``/``source_table``.
+    (timestamp from ISO-8601 text or NULL), ``row_id`` (the changed row's
+    id, from the after image, else the before image),
+    ``source_db``/``source_table`` and ``source_ts_ms`` (the source commit
+    time in epoch milliseconds).
 
     Each value is parsed once into typed structs; only values that do not
     fit that shape (malformed text, or a payload, after image or source that
@@ -83,7 +88,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     fast_ok = F.col("_f").isNotNull() & F.col("_f._corrupt").isNull()
     general = F.when(
-        F.col("_f").isNotNull() & ~fast_ok, parse_object(F.col("_text"), ["op", "after", "source", "payload"])
+        F.col("_f").isNotNull() & ~fast_ok,
+        parse_object(F.col("_text"), ["op", "before", "after", "source", "payload"]),
     )
     closed = F.btrim(F.col("_text"), F.lit(" \t\r\n")).endswith("}")
     reparsed = materialize(
@@ -97,7 +103,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     readable = (F.col("_fast") | (F.col("_g").isNotNull() & F.col("_g._corrupt").isNull())) & F.col("_closed")
     wrapped_fast = F.col("_f.payload").isNotNull()
-    payload = as_object(F.col("_g.payload"), ["op", "after", "source"])
+    payload = as_object(F.col("_g.payload"), ["op", "before", "after", "source"])
 
     def pick(field: str, shape: list[str] | None) -> Column:
         fast_value = F.when(wrapped_fast, F.col(f"_f.payload.{field}")).otherwise(F.col(f"_f.{field}"))
@@ -122,7 +128,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("readable"),
         F.when(F.col("readable"), pick("op", None)).alias("_op"),
         F.when(F.col("readable"), pick("after", ROW_FIELDS)).alias("_a"),
-        F.when(F.col("readable"), pick("source", ["db", "table"])).alias("_s"),
+        F.when(F.col("readable"), pick("before", ROW_FIELDS)).alias("_b"),
+        F.when(F.col("readable"), pick("source", ["db", "table", "ts_ms"])).alias("_s"),
     )
     a = F.col("_a")
     return events.select(
@@ -134,8 +141,10 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *[json_text(a[f]).alias(f) for f in FACT_TEXT],
         *[json_long(a[f]).alias(f) for f in FACT_NUMBERS],
         iso_timestamp(a["created_at"]).alias("created_at"),
+        F.coalesce(json_long(a["id"]), json_long(F.col("_b.id"))).alias("row_id"),
         json_text(F.col("_s.db")).alias("source_db"),
         json_text(F.col("_s.table")).alias("source_table"),
+        json_long(F.col("_s.ts_ms")).alias("source_ts_ms"),
     )
 
 

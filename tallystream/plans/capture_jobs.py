@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import capture as cap
-from tallystream.plans.inputs import table
+from tallystream.plans.inputs import decoded_records, table
 
 DEFAULT_PREFIX = "ledger"
 DEFAULT_PARTITIONS = 6
@@ -41,3 +41,9 @@ def capture_ledger_changes(
     return cap.capture_changes(
         table(spark, tables_dir, "ledger_prior"), table(spark, tables_dir, "ledger_lines"), partitions, prefix
     )
+
+
+def rebuild_ledger_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger rebuilt from its change topic, compared line by line with ledger_lines."""
+    rebuilt = cap.rebuild_table(decoded_records(spark, tables_dir))
+    return cap.compare_tables(rebuilt, table(spark, tables_dir, "ledger_lines"))

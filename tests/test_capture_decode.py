@@ -176,3 +176,25 @@ def test_skew_report_and_quality_classes(spark, data_root):
     assert sum(classes.values()) == total
     assert set(classes) <= set(env.RECORD_CLASSES)
     assert rec.DEFAULT_ALLOW == ("ledger_db.ledger_transaction",)
+
+
+def test_rebuild_table_applies_changes_in_source_order(spark):
+    # Made-up change log for two rows: row 1 is inserted, updated, then an old
+    # copy of its insert is redelivered at a later offset; row 2 is inserted and deleted.
+    def event(op, before, after, ts):
+        return json.dumps({"op": op, "before": before, "after": after, "source": {"ts_ms": ts}}).encode()
+
+    row1 = {**AFTER, "created_at": "2026-01-05T10:00:00.000Z"}
+    row1_edit = {**row1, "amount_cents": 700, "balance_after": 700}
+    row2 = {**row1, "id": 2, "tx_id": "t2"}
+    values = [
+        event("c", None, row1, 1000),
+        event("c", None, row2, 1100),
+        event("u", row1, row1_edit, 2000),
+        event("d", row2, None, 2100),
+        None,
+        event("c", None, row1, 1000),
+    ]
+    rebuilt = {r.id: r for r in cap.rebuild_table(env.decode_records(_records(spark, values))).collect()}
+    assert set(rebuilt) == {1}
+    assert (rebuilt[1].amount_cents, rebuilt[1].balance_after) == (700, 700)
