@@ -79,7 +79,7 @@ def split_dead_letters(spark: SparkSession, tables_dir: str, out_root: str | Non
     """
     root = out_root or new_run_dir(spark, "split_dead_letters")
     flagged = env.dead_letter_flag(env.landed_once(table(spark, tables_dir, "change_records")))
-    flagged.write.mode("overwrite").partitionBy("dead_letter").parquet(f"{root}/split")
+    flagged.write.mode("errorifexists").partitionBy("dead_letter").parquet(f"{root}/split")
     split = spark.read.parquet(f"{root}/split")
     return split.where(F.col("dead_letter").cast("string") == "true").select("topic", "partition", "offset", "value")
 

@@ -10,6 +10,8 @@ earlier versions, so it never mistakes its own events for duplicates).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,8 +127,8 @@ def projection_in_offset_batches(
 ) -> DataFrame:
     """Apply the log in ``ranges`` successive offset ranges, each on the state the previous one wrote."""
     store = _start_store(spark, tables_dir, "projection_in_offset_batches", store_root)
-    staged_root = f"{store.root}/_ranges"
-    offset_ranges(raw_deliveries(spark, tables_dir), ranges).write.mode("overwrite").partitionBy(
+    staged_root = f"{store.root}/_ranges/{uuid.uuid4().hex}"
+    offset_ranges(raw_deliveries(spark, tables_dir), ranges).write.mode("errorifexists").partitionBy(
         "_range"
     ).parquet(staged_root)
     for i in range(ranges):

@@ -37,6 +37,7 @@ def test_wrapped_and_bare_envelopes_decode_alike(spark):
 
 
 def test_decoding_edge_cases(spark):
+    # Made-up change values, including deliberately truncated and non-UTF-8 ones.
     values = [
         json.dumps({"op": "u", "after": AFTER}).encode(),
         json.dumps({"op": "C", "after": AFTER}).encode(),
@@ -68,6 +69,7 @@ def test_decoding_edge_cases(spark):
 
 
 def test_dead_letters_and_rest_hold_every_record_once(spark):
+    # Made-up values; "{oops" is deliberately broken JSON.
     values = [json.dumps({"op": "c", "after": AFTER}).encode(), None, b"{oops", b'"text"', b"{}"]
     dead, rest = env.split_dead_letters(_records(spark, values))
     assert sorted(r.offset for r in dead.collect()) == [2, 3]

@@ -59,6 +59,7 @@ def test_amount_validation(spark, amount, ok):
 
 
 def test_reject_reasons_in_check_order(spark):
+    # Made-up request bodies, some deliberately malformed.
     rows = [
         (1, '{"accountId": "a", "amountCents": 5'),          # truncated
         (2, '[1, 2]'),                                        # JSON, not an object

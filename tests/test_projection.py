@@ -86,6 +86,7 @@ def _record(offset, value, partition=0):
 
 
 def test_deliveries_from_records(spark):
+    # Made-up records; the last two are a deliberately truncated value landed twice.
     after = {"tx_id": "t1", "account_id": "A", "amount_cents": 5, "event_seq": "2", "balance_after": 7}
     rows = [
         _record(0, json.dumps({"payload": {"op": "c", "before": None, "after": after}})),
