@@ -141,3 +141,44 @@ def test_replay_up_to_end_offsets(spark, data_root):
     got = {rules.fold(r.account_id): [r.account_id, r.balance_cents, r.last_event_seq, r.last_tx_id]
            for r in projection_jobs.replay_projection(spark, str(d), end_offsets=ends).collect()}
     assert got == expected
+
+
+def _ledger_deliveries(spark, order_seed):
+    import random
+
+    # A made-up consistent ledger: three accounts, sequences 1..n, balances chained.
+    lines = []
+    for acc, n in (("A", 12), ("B", 5), ("C", 1)):
+        bal = 0
+        for seq in range(1, n + 1):
+            bal += seq * 10 - 35
+            lines.append((f"{acc}-{seq}", acc, seq, bal))
+    rnd = random.Random(order_seed)
+    deliveries = lines + rnd.sample(lines, 6)  # some redeliveries
+    rnd.shuffle(deliveries)
+    rows = [("t", i % 3, i, tx, acc, seq, bal) for i, (tx, acc, seq, bal) in enumerate(deliveries)]
+    last = {}
+    for tx, acc, seq, bal in lines:
+        last[acc] = (bal, seq, tx)
+    return spark.createDataFrame(rows, DELIVERY_SCHEMA), last
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_any_delivery_order_reaches_the_last_line(spark, seed):
+    deliveries, last = _ledger_deliveries(spark, seed)
+    projection, _ = proj.apply_projection(deliveries, empty(spark, "account_projection"), empty(spark, "processed_ids"))
+    got = {r.account_id: (r.balance_cents, r.last_event_seq, r.last_tx_id) for r in projection.collect()}
+    assert got == last
+
+
+def test_applying_a_batch_twice_changes_nothing(spark):
+    deliveries, last = _ledger_deliveries(spark, 5)
+    store = init_projection_store(
+        spark, new_run_dir(spark, "test_projection"), empty(spark, "account_projection"), empty(spark, "processed_ids")
+    )
+    apply_batch(store, deliveries, 1)
+    apply_batch(store, deliveries, 2)
+    first = {r.account_id: tuple(r) for r in store.snapshot("projection", 1).collect()}
+    second = {r.account_id: tuple(r) for r in store.snapshot("projection", 2).collect()}
+    assert first == second
+    assert store.appends("processed", 2, since=1).count() == 0
