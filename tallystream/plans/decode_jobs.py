@@ -74,14 +74,19 @@ def extract_facts_zero_fill(
 def split_dead_letters(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write unreadable records to their own table and return them.
 
-    The records that pass on are written beside them, so the two outputs
-    together hold every record once.
+    Each record is checked once (the flagged records are staged), then the
+    dead letters go to ``dead_letters`` and every other record, tombstones
+    included, to ``records``; the two tables hold every record once.
     """
     root = out_root or new_run_dir(spark, "split_dead_letters")
     flagged = env.dead_letter_flag(env.landed_once(table(spark, tables_dir, "change_records")))
-    flagged.write.mode("errorifexists").partitionBy("dead_letter").parquet(f"{root}/split")
-    split = spark.read.parquet(f"{root}/split")
-    return split.where(F.col("dead_letter").cast("string") == "true").select("topic", "partition", "offset", "value")
+    flagged.write.mode("errorifexists").parquet(f"{root}/_flagged")
+    staged = spark.read.parquet(f"{root}/_flagged")
+    staged.where(F.col("dead_letter")).select("topic", "partition", "offset", "value").write.mode(
+        "errorifexists"
+    ).parquet(f"{root}/dead_letters")
+    staged.where(~F.col("dead_letter")).drop("dead_letter").write.mode("errorifexists").parquet(f"{root}/records")
+    return spark.read.parquet(f"{root}/dead_letters")
 
 
 def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
