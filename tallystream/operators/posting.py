@@ -24,12 +24,15 @@ from tallystream.operators.scan import DEFAULT_CHUNK_WIDTH, chunk_of, keyed_scan
 _AK = "_ak"
 
 
-def keyed_running(running: DataFrame) -> DataFrame:
+def keyed_running(running: DataFrame, unique: bool = False) -> DataFrame:
     """Running state with its store key; one row per key.
 
     The store cannot hold two spellings of one key; should a copy do so,
     the row with the highest sequence (then the lowest spelling) wins.
+    ``unique`` skips that check for state this package wrote.
     """
+    if unique:
+        return running.select(store_key("account_id").alias(_AK), "account_id", "balance_cents", "next_seq")
     row = F.struct("next_seq", F.col("account_id"), "balance_cents")
     return (
         running.withColumn(_AK, store_key("account_id"))
@@ -43,10 +46,11 @@ def number_lines(
     valid: DataFrame,
     running: DataFrame,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    unique: bool = False,
 ) -> DataFrame:
     """Valid requests with ``event_seq`` and ``balance_after`` continuing the state."""
     keyed = valid.withColumn(_AK, store_key("account_id"))
-    state = keyed_running(running)
+    state = keyed_running(running, unique)
     return keyed_scan(
         keyed,
         keys=[_AK],
@@ -90,9 +94,10 @@ def post_lines(
     at=None,
     id_base: int = 0,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    unique: bool = False,
 ) -> DataFrame:
     """Ledger lines for a batch of valid requests, keyed by request_id."""
-    numbered = number_lines(valid, running, chunk_width=chunk_width)
+    numbered = number_lines(valid, running, chunk_width=chunk_width, unique=unique)
     return numbered.select(
         "request_id",
         (F.lit(id_base).cast("long") + F.col("request_id")).alias("id"),
@@ -135,7 +140,7 @@ def open_accounts(running: DataFrame, valid: DataFrame) -> DataFrame:
     return running.select("account_id", "balance_cents", "next_seq").unionByName(fresh)
 
 
-def update_running(running: DataFrame, valid: DataFrame) -> DataFrame:
+def update_running(running: DataFrame, valid: DataFrame, unique: bool = False) -> DataFrame:
     """Advance each account's balance and last sequence by a batch of valid requests.
 
     Untouched accounts carry over; existing accounts keep their stored
@@ -150,7 +155,7 @@ def update_running(running: DataFrame, valid: DataFrame) -> DataFrame:
             F.min_by("account_id", "request_id").alias("_spelling"),
         )
     )
-    state = keyed_running(running)
+    state = keyed_running(running, unique)
     merged = state.join(batch, _AK, "full")
     return merged.select(
         F.coalesce(F.col("account_id"), F.col("_spelling")).alias("account_id"),

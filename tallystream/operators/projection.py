@@ -46,9 +46,15 @@ def processed_keys(processed: DataFrame) -> DataFrame:
     return processed.select(store_key("tx_id").alias(_TK)).where(F.col(_TK).isNotNull())
 
 
-def keyed_projection(projection: DataFrame) -> DataFrame:
-    """Stored projection with its store key, one row per key (highest sequence wins)."""
+def keyed_projection(projection: DataFrame, unique: bool = False) -> DataFrame:
+    """Stored projection with its store key, one row per key (highest sequence wins).
+
+    ``unique`` says the rows are already one per key (state this package
+    wrote), which skips the aggregate that guards a foreign table.
+    """
     cols = ["account_id", "balance_cents", "last_event_seq", "last_tx_id", "updated_at"]
+    if unique:
+        return projection.select(store_key("account_id").alias(_AK), *cols)
     row = F.struct(*[F.col(c) for c in cols])
     return (
         projection.withColumn(_AK, store_key("account_id"))
@@ -116,14 +122,15 @@ def latest_per_account(fresh: DataFrame) -> DataFrame:
     return latest.select(_AK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY], "first_account_id")
 
 
-def upsert_projection(projection: DataFrame, latest: DataFrame, at=None) -> DataFrame:
+def upsert_projection(projection: DataFrame, latest: DataFrame, at=None, unique: bool = False) -> DataFrame:
     """Merge each account's latest event into the stored projection.
 
     New accounts are inserted; stored rows are overwritten only for a
     strictly greater sequence, and ``updated_at`` moves only on change.
+    ``unique`` says the stored rows are already one per account.
     """
     now = commit_time(at)
-    stored = keyed_projection(projection)
+    stored = keyed_projection(projection, unique)
     ev = latest.select(
         _AK,
         F.col("first_account_id").alias("_new_account"),

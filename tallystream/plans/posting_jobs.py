@@ -99,10 +99,12 @@ def post_batch(
     store.write_table(version, "_parsed", requests.parse_post_requests(raw_requests))
     parsed = store.staged("_parsed", version)
     valid = requests.valid_requests(parsed)
-    lines = posting.post_lines(valid, running, at=at).select(*STORED_LINE_COLUMNS)
+    # Versions this store wrote hold one row per account; only the starting table is checked.
+    unique = prev > 0
+    lines = posting.post_lines(valid, running, at=at, unique=unique).select(*STORED_LINE_COLUMNS)
     store.write(
         version,
-        snapshots={"running": posting.update_running(running, valid)},
+        snapshots={"running": posting.update_running(running, valid, unique)},
         appends={"ledger": lines, "rejects": requests.rejected_requests(parsed)},
     )
 

@@ -62,7 +62,10 @@ def apply_batch(store: VersionedStore, deliveries: DataFrame, version: int, at=N
     # The batch's kept deliveries feed both outputs, so they are written once and read back.
     store.write_table(version, "_fresh", proj.fresh_deliveries(deliveries, processed))
     fresh = store.staged("_fresh", version)
-    new_projection = proj.upsert_projection(store.snapshot("projection", prev), proj.latest_per_account(fresh), at)
+    # Versions this store wrote are one row per account; only the starting table is checked.
+    new_projection = proj.upsert_projection(
+        store.snapshot("projection", prev), proj.latest_per_account(fresh), at, unique=prev > 0
+    )
     store.write(version, snapshots={"projection": new_projection}, appends={"processed": proj.new_processed(fresh, at)})
 
 
