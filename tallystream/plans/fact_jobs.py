@@ -22,52 +22,65 @@ def append_facts(spark: SparkSession, tables_dir: str, store_root: str | None =
 
 
 def find_double_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions stored in more than one fact row: copies and distinct sources."""
     return fx.find_double_writes(_facts(spark, tables_dir))
 
 
 def rollup_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact counts and amount sums by source and UTC ingest day, with subtotals and a total."""
     return fx.rollup_facts(_facts(spark, tables_dir))
 
 
 def distinct_accounts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct accounts per source and over all sources."""
     return fx.distinct_accounts(_facts(spark, tables_dir), approx=False)
 
 
 def distinct_accounts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct accounts per source and overall, estimated with HyperLogLog (1% relative error)."""
     return fx.distinct_accounts(_facts(spark, tables_dir), approx=True)
 
 
 def top_accounts_exact(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k accounts with the most fact rows, ranked."""
     return fx.top_accounts(_facts(spark, tables_dir), k)
 
 
 def top_accounts_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most frequent accounts from a bounded-memory frequent-items sketch."""
     return fx.top_accounts_approx(_facts(spark, tables_dir), k)
 
 
 def recent_facts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n most recently ingested fact rows."""
     return fx.recent_facts(_facts(spark, tables_dir), n)
 
 
 def reconcile_facts_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: missing, unknown, match or differs between facts and ledger."""
     return fx.reconcile_facts_to_ledger(_facts(spark, tables_dir), table(spark, tables_dir, "ledger_lines"))
 
 
 def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest source: rows, distinct transactions, how many are ledger lines, ingest time range."""
     return fx.source_coverage(_facts(spark, tables_dir), table(spark, tables_dir, "ledger_lines"))
 
 
 def compare_ingest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For transactions stored by several sources: do their values agree?"""
     return fx.compare_ingest_paths(_facts(spark, tables_dir))
 
 
 def dedupe_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clean fact view: one row per transaction."""
     return fx.dedupe_facts(_facts(spark, tables_dir))
 
 
 def check_fact_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: rows with missing, empty or zero-filled values."""
     return fx.check_fact_values(_facts(spark, tables_dir))
 
 
 def facts_latest_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's latest balance as the fact table sees it."""
     return fx.facts_latest_balance(_facts(spark, tables_dir))
