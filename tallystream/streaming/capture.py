@@ -17,7 +17,7 @@ from tallystream.operators.scan import chunk_of, keyed_scan
 from tallystream.sources.landing import land_in_order, read_file_stream
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import LEDGER, read_table
-from tallystream.streaming.runner import run_available
+from tallystream.streaming.runner import run_available, run_with_restart
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
@@ -61,9 +61,18 @@ def capture_batch_writer(store: VersionedStore, partitions: int, topic: str):
 
 
 def stream_capture(
-    spark: SparkSession, tables_dir: str, partitions: int = 6, prefix: str = "ledger", pieces: int = 4
+    spark: SparkSession,
+    tables_dir: str,
+    partitions: int = 6,
+    prefix: str = "ledger",
+    pieces: int = 4,
+    stop_at_batch: int | None = None,
 ) -> DataFrame:
-    """Appended ledger lines published as keyed insert records, as the stream runs."""
+    """Appended ledger lines published as keyed insert records, as the stream runs.
+
+    With ``stop_at_batch`` the job is stopped after that batch's write and
+    restarted from its checkpoint, which must publish nothing twice.
+    """
     root = new_run_dir(spark, "stream_capture")
     land_in_order(read_table(spark, tables_dir, "ledger_lines"), f"{root}/lines", "id", pieces)
     store = VersionedStore(spark, f"{root}/state")
@@ -71,6 +80,11 @@ def stream_capture(
     empty_records = spark.createDataFrame([], "topic string, partition int, offset bigint, key string, value string")
     start = spark.range(partitions).select(F.col("id").cast("int").alias("partition"), F.lit(0).cast("long").alias("next_offset"))
     store.write(0, snapshots={"offsets": start}, appends={"records": empty_records})
-    stream = read_file_stream(spark, f"{root}/lines", LEDGER)
-    run_available(stream, capture_batch_writer(store, partitions, topic), f"{root}/checkpoint")
+    writer = capture_batch_writer(store, partitions, topic)
+    if stop_at_batch is None:
+        run_available(read_file_stream(spark, f"{root}/lines", LEDGER), writer, f"{root}/checkpoint")
+    else:
+        run_with_restart(
+            lambda: read_file_stream(spark, f"{root}/lines", LEDGER), writer, f"{root}/checkpoint", stop_at_batch
+        )
     return store.appends("records", store.last_committed()).select(*RECORD_COLUMNS)

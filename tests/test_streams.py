@@ -82,8 +82,9 @@ def test_account_totals_stream_equals_batch(spark, tables):
     )
 
 
-def test_stream_capture_publishes_every_line_once(spark, tables):
-    records = capture.stream_capture(spark, tables, partitions=4).collect()
+@pytest.mark.parametrize("stop_at_batch", [None, 1])
+def test_stream_capture_publishes_every_line_once(spark, tables, stop_at_batch):
+    records = capture.stream_capture(spark, tables, partitions=4, stop_at_batch=stop_at_batch).collect()
     lines = {r.id: r for r in spark.read.parquet(f"{tables}/ledger_lines.parquet").collect()}
     seen, per_partition, account_partition = set(), defaultdict(list), {}
     for r in records:
