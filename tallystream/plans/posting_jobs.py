@@ -84,6 +84,7 @@ def post_batch(
     raw_requests: DataFrame,
     version: int,
     at=None,
+    note: dict | None = None,
 ) -> None:
     """Post one batch of raw requests on the state of the previous committed version.
 
@@ -106,6 +107,7 @@ def post_batch(
         version,
         snapshots={"running": posting.update_running(running, valid, unique)},
         appends={"ledger": lines, "rejects": requests.rejected_requests(parsed)},
+        note=note,
     )
 
 

@@ -155,6 +155,10 @@ class VersionedStore:
         """Read back a table written for a version that is not yet committed."""
         return self.spark.read.parquet(self.table_path(name, version))
 
+    def note(self, version: int) -> dict:
+        """The note a committed version was written with."""
+        return json.loads(read_text(self.spark, self._marker(version)))
+
     def commit(self, version: int, note: dict | None = None) -> None:
         """Make a version visible; call after all of its tables are written."""
         write_text(self.spark, self._marker(version), json.dumps(note or {"version": version}))

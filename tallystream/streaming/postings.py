@@ -23,13 +23,13 @@ from tallystream.streaming.runner import run_available, run_with_restart
 def posted_high_water(store: VersionedStore, version: int) -> int | None:
     """The highest request id handled by committed versions before ``version``.
 
-    Each version records it in a one-row ``high_water`` table, so this reads
-    one tiny file instead of the ledger.
+    Each version records it in its commit note, so this reads one small file
+    and runs no Spark job.
     """
     prev = store.last_committed(before=version)
     if prev is None or prev == 0:
         return None
-    return store.snapshot("high_water", prev).first()[0]
+    return store.note(prev).get("high_water")
 
 
 def posting_batch_writer(store: VersionedStore):
@@ -39,11 +39,10 @@ def posting_batch_writer(store: VersionedStore):
             return
         high = posted_high_water(store, version)
         fresh = batch if high is None else batch.where(F.col("request_id") > F.lit(high))
-        seen = fresh.agg(F.max("request_id").alias("request_id")).select(
-            F.greatest(F.col("request_id"), F.lit(high).cast("long")).alias("request_id")
-        )
-        store.write_table(version, "high_water", seen)
-        post_batch(store.spark, store, fresh, version)
+        batch_high = fresh.agg(F.max("request_id")).first()[0]
+        seen = [h for h in (high, batch_high) if h is not None]
+        note = {"version": version, "high_water": max(seen) if seen else None}
+        post_batch(store.spark, store, fresh, version, note=note)
 
     return write
 

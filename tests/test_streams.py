@@ -125,3 +125,26 @@ def test_projection_restart_before_write(spark, tables):
         spark, source, store, f"{root}/checkpoint", stop_at_batch=2, before_write=True
     )
     assert _state(final) == batch
+
+
+def test_redelivered_request_in_a_later_batch_posts_once(spark):
+    from pyspark.sql import functions as F
+
+    from tallystream.plans.posting_jobs import init_posting_store
+    from tallystream.sources.store import new_run_dir
+
+    def requests(rows):
+        # Made-up request bodies.
+        return spark.createDataFrame(
+            [(rid, f'{{"accountId": "a", "amountCents": {amt}}}') for rid, amt in rows], "request_id long, body string"
+        ).withColumn("received_at", F.current_timestamp())
+
+    running = spark.createDataFrame([], "account_id string, balance_cents long, next_seq long")
+    store = init_posting_store(spark, new_run_dir(spark, "test_postings"), running)
+    write = postings.posting_batch_writer(store)
+    write(requests([(1, 10), (2, 20), (3, 30)]), 0)
+    write(requests([(2, 20), (4, 40)]), 1)
+    write(requests([(2, 20), (4, 40)]), 1)  # a replayed batch after a restart
+    lines = sorted((r.request_id, r.event_seq, r.balance_after) for r in store.appends("ledger", 2).collect())
+    assert lines == [(1, 1, 10), (2, 2, 30), (3, 3, 60), (4, 4, 100)]
+    assert store.note(2)["high_water"] == 4
