@@ -32,15 +32,15 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 LOT_PIECES = 65536
 #: Words whose ids a task keeps at most.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 MARK = "<|endoftext|>"
 
 
 class WordIds(dict):
     """Token ids of words between blanks, as little-endian 32-bit bytes.
 
-    The tokenizer never joins text across a blank, so a text's ids are those of its words in
-    turn.  Unknown words are encoded together, parted by a special token.
+    The tokenizer never joins text across a blank, nor letters with a full stop or comma after
+    them, so a text's ids are those of its parts in turn.  Unknown words are encoded together.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -49,24 +49,41 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.mark = self.tokenizer.token_to_id(MARK)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.points = {point: self.ids(point).tobytes() for point in ",."}
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def learn_letters(self, words: list[str]) -> None:
+        """Learn words of letters only: each ends with its only end-of-word token."""
+        for at in range(0, len(words), 500):
+            some = words[at : at + 500]
+            ids = self.ids(" ".join(some))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                self.update(zip(some, (part.tobytes() for part in np.split(ids, ends))))
+            else:  # a letter whose lower case isn't one letter
+                self.update((word, self.ids(word).tobytes()) for word in some)
+
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self]
         if len(self) + len(new) > KNOWN_WORDS:
             self.clear()
             new = list(words)
-        plain = [w for w in new if "<|" not in w]
+        pointed = [w for w in new if w[-1:] in self.points and w[:-1].isalpha()]
+        letters = {w for w in new if w.isalpha()} | {w[:-1] for w in pointed}
+        self.learn_letters([w for w in letters if w not in self])
+        self.update((w, self[w[:-1]] + self.points[w[-1]]) for w in pointed)
+        other = [w for w in new if w not in self]
+        plain = [w for w in other if "<|" not in w]
         for at in range(0, len(plain), 500):
             some = plain[at : at + 500]
             ids = self.ids(MARK.join(some))
             for word, part in zip(some, np.split(ids, np.flatnonzero(ids == self.mark))):
                 self[word] = part[part != self.mark].tobytes()
-        for word in new:
-            if "<|" in word:
-                self[word] = self.ids(word).tobytes()
+        self.update((word, self.ids(word).tobytes()) for word in other if "<|" in word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""

@@ -33,7 +33,7 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 1.0
 #: Words are also cut to these lengths, so that a word's other forms count as well.
 STEM_BYTES = (4, 5, 6)
 #: Words whose hashes a task keeps at most.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 #: Odd factors that spread hashes over the buckets.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD], np.uint64)
 
