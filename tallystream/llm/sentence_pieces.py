@@ -37,6 +37,7 @@ WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 KNOWN_WORDS = 500_000
 INDEXED_CHARS = 500_000
 UNKNOWN = -1
+NEVER = float("-inf")
 
 
 class Pieces:
@@ -60,18 +61,44 @@ class Pieces:
         self.high = np.array([self.text[i].ljust(self.longest, "\U0010ffff") for i in usual], kind)
         self.lengths = np.array([len(self.text[i]) for i in usual])
         self.adjacent: dict[int, bool] = {}
-        self.words: dict[str, np.ndarray] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """A short text's pieces by merging the best-scored neighbours first."""
-        parts = list(text)
+        self.history: dict[str, list[tuple[float, str, str]]] = {}
+        self.words: dict[str, bytes] = {}
+
+    def merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """How a piece comes about, best-scored neighbours first.
+
+        For each state, from single characters to the end: the score of the merge that comes next, and
+        the first and last part.
+        """
+        found = self.history.get(piece)
+        if found is None:
+            parts, found = list(piece), []
+            while True:
+                scored = [(self.score.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+                score, at = max(scored, default=(NEVER, 0))
+                found.append((score, parts[0], parts[-1]))
+                if score == NEVER:
+                    break
+                parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+            self.history[piece] = found
+        return found
+
+    def stay_apart(self, a: str, b: str) -> bool:
+        """Whether merging the text of two pieces gives these two pieces again.
+
+        Both are merged side by side, and the better-scored merge comes first, or the left one of
+        equals.  They stay apart unless a merge across their border is ever the next.
+        """
+        left, right = self.merges(a), self.merges(b)
+        i = j = 0
         while True:
-            scored = [(self.score.get(a + b), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            best = max((s for s in scored if s[0] is not None), default=None)
-            if best is None:
-                return parts
-            at = -best[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            (score_a, _, end), (score_b, start, _) = left[i], right[j]
+            across = self.score.get(end + start, NEVER)
+            if across > score_a and across >= score_b and across != NEVER:
+                return False
+            if score_a == score_b == NEVER:
+                return end == a and start == b
+            i, j = (i + 1, j) if score_a >= score_b else (i, j + 1)
 
     def may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether merging two pieces as one text gives these two pieces again."""
@@ -81,7 +108,7 @@ class Pieces:
             known = self.adjacent.get(pair)
             if known is None:
                 a, b = (pair >> 32) - 1, (pair & 0xFFFFFFFF) - 1
-                known = UNKNOWN in (a, b) or self.merged(self.text[a] + self.text[b]) == [self.text[a], self.text[b]]
+                known = UNKNOWN in (a, b) or self.stay_apart(self.text[a], self.text[b])
                 self.adjacent[pair] = known
             found[i] = known
         return found[where]
@@ -128,14 +155,30 @@ class Pieces:
             end = start[some] + length[some]
             # A word's last position is the next word's first, which no edge of the next word reads.
             reached[end], step[end] = piece[some], length[some]
-        for text_word, begin, at in zip(words, begins.tolist(), ends.tolist()):
-            path = []
-            while at > begin:
-                width = int(step[at])
-                found = int(reached[at])
-                path += [found] if found != UNKNOWN else [self.bytes[o] for o in reversed(text[at - 1].encode())]
-                at -= width
-            self.words[text_word] = np.array(path[::-1], "<i4").tobytes()
+        # Back from each word's end, all words at once.
+        on_path = np.zeros(len(text) + 1, bool)
+        at, start_of = ends, begins
+        while len(at):
+            on_path[at] = True
+            at = at - step[at]
+            at, start_of = at[at > start_of], start_of[at > start_of]
+        path = np.flatnonzero(on_path)
+        found = reached[path].astype("<i4")
+        octets = found.tobytes()
+        cuts = 4 * np.searchsorted(path, ends, "right")
+        with_unknown = set(np.searchsorted(ends, path[found == UNKNOWN]).tolist())
+        before = 0
+        for i, (word, cut) in enumerate(zip(words, cuts.tolist())):
+            self.words[word] = self.with_bytes(word, octets[before:cut]) if i in with_unknown else octets[before:cut]
+            before = cut
+
+    def with_bytes(self, word: str, ids: bytes) -> bytes:
+        """The ids of a word, with the bytes of each character that is outside the vocabulary."""
+        out, at = [], 0
+        for i in np.frombuffer(ids, "<i4").tolist():
+            out += [i] if i != UNKNOWN else [self.bytes[octet] for octet in word[at].encode()]
+            at += 1 if i == UNKNOWN else len(self.text[i])
+        return np.array(out, "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
