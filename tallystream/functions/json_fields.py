@@ -27,7 +27,7 @@ STRICT_JSON = {
 }
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
@@ -44,15 +44,26 @@ def parse_object(text: Column, fields: list[str]) -> Column:
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` holds exactly one complete JSON object.
 
-    The parser flags truncated and non-object text as corrupt; the last
-    non-blank character being ``}`` rules out trailing text after the object.
+    The parser flags truncated and non-object text as corrupt, but stops at the
+    end of the first object; :func:`is_single_object` rules out text after it.
     """
-    return (
-        text.isNotNull()
-        & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
-        & F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+    return text.isNotNull() & parsed.isNotNull() & parsed["_corrupt"].isNull() & is_single_object(text)
+
+
+def is_single_object(text: Column) -> Column:
+    """True when nothing but blanks surrounds the JSON object that ``text`` starts with.
+
+    The text is parsed as the only item of an array inside an object that goes
+    on after it.  Anything after the first object breaks that wrapper or adds
+    an item.  The items' fields are skipped, not read.
+    """
+    wrapped = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit('],"end":true}')),
+        "items ARRAY<STRUCT<`_none`: STRING>>, end BOOLEAN, `_corrupt` STRING",
+        STRICT_JSON,
     )
+    single = wrapped["_corrupt"].isNull() & (F.size(wrapped["items"]) == 1) & wrapped["items"][0].isNotNull() & wrapped["end"]
+    return F.coalesce(single, F.lit(False))
 
 
 def as_object(value: Column, fields: list[str]) -> Column:
@@ -94,7 +105,7 @@ def json_text_of_kind(value: Column, kind: Column) -> Column:
 def is_iso_timestamp_text(value: Column) -> Column:
     """True when a VARIANT is ISO-8601 date-time text."""
     text = json_text(value)
-    return text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$")
+    return text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?\z")
 
 
 def iso_timestamp(value: Column) -> Column:

@@ -26,7 +26,7 @@ from tallystream.functions import (
     non_empty,
     parse_object,
 )
-from tallystream.functions.json_fields import STRICT_JSON
+from tallystream.functions.json_fields import STRICT_JSON, is_single_object
 
 POSITION = ["topic", "partition", "offset"]
 ROW_FIELDS = ["id", "account_id", "tx_id", "amount_cents", "event_seq", "balance_after", "created_at"]
@@ -91,7 +91,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("_f").isNotNull() & ~fast_ok,
         parse_object(F.col("_text"), ["op", "before", "after", "source", "payload"]),
     )
-    closed = F.btrim(F.col("_text"), F.lit(" \t\r\n")).endswith("}")
+    closed = is_single_object(F.col("_text"))
     reparsed = materialize(
         parsed,
         *[F.col(c) for c in carried],

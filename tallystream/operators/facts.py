@@ -225,7 +225,7 @@ def facts_latest_balance(facts: DataFrame) -> DataFrame:
     )
     row = F.struct("event_seq", "balance_after", "tx_id")
     rank = F.struct(
-        F.lit(0) - F.col("event_seq"), F.lit(0) - F.unix_micros("ingested_at"), F.col("tx_id")
+        F.bitwise_not("event_seq"), F.bitwise_not(F.unix_micros("ingested_at")), F.col("tx_id")
     )
     return (
         counted.groupBy("account_id")

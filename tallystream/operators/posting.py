@@ -37,7 +37,7 @@ def keyed_running(running: DataFrame, unique: bool = False) -> DataFrame:
     return (
         running.withColumn(_AK, store_key("account_id"))
         .groupBy(_AK)
-        .agg(F.min_by(row, F.struct(F.lit(0) - F.col("next_seq"), F.col("account_id"))).alias("r"))
+        .agg(F.min_by(row, F.struct(F.bitwise_not("next_seq"), F.col("account_id"))).alias("r"))
         .select(_AK, "r.account_id", "r.balance_cents", "r.next_seq")
     )
 

@@ -59,7 +59,7 @@ def keyed_projection(projection: DataFrame, unique: bool = False) -> DataFrame:
     return (
         projection.withColumn(_AK, store_key("account_id"))
         .groupBy(_AK)
-        .agg(F.min_by(row, F.struct(F.lit(0) - F.col("last_event_seq"), F.col("account_id"))).alias("p"))
+        .agg(F.min_by(row, F.struct(F.bitwise_not("last_event_seq"), F.col("account_id"))).alias("p"))
         .select(_AK, *[F.col(f"p.{c}").alias(c) for c in cols])
     )
 
@@ -110,7 +110,7 @@ def latest_per_account(fresh: DataFrame) -> DataFrame:
     kept delivery, which an inserted row takes.
     """
     row = F.struct(*[F.col(c) for c in DELIVERY])
-    rank = F.struct(F.lit(0) - F.col("event_seq"), *[F.col(c) for c in ORDER])
+    rank = F.struct(F.bitwise_not("event_seq"), *[F.col(c) for c in ORDER])
     latest = (
         fresh.withColumn(_AK, store_key("account_id"))
         .groupBy(_AK)

@@ -23,7 +23,7 @@ def parse_post_requests(requests: DataFrame) -> DataFrame:
 
     ``reject_reason`` is NULL for a valid request, else the first failing
     check.  ``account_id`` is the id as sent when it is a non-empty string,
-    and ``amount_cents`` the amount when it is a valid 64-bit integer.
+    and ``amount_cents`` the amount of a valid request.
     """
     one = requests.dropDuplicates(["request_id"])
     parsed = one.select(
@@ -45,7 +45,7 @@ def parse_post_requests(requests: DataFrame) -> DataFrame:
         "request_id",
         "received_at",
         account.alias("account_id"),
-        amount.alias("amount_cents"),
+        F.when(reason.isNull(), amount).alias("amount_cents"),
         reason.alias("reject_reason"),
     )
 

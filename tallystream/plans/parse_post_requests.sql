@@ -1 +1 @@
-SELECT request_id, account_id, amount_cents, reject_reason FROM ({{valid_requests}})
+SELECT request_id, account_id, CASE WHEN reject_reason IS NULL THEN amount_cents END AS amount_cents, reject_reason FROM ({{valid_requests}})

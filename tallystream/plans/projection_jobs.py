@@ -87,13 +87,13 @@ def apply_projection(spark: SparkSession, tables_dir: str, store_root: str | Non
 
 
 def end_offset_filter(deliveries: DataFrame, end_offsets: dict[int, int] | None) -> DataFrame:
-    """Keep deliveries at or below the given end offset of their partition."""
-    if not end_offsets:
-        return deliveries
-    cond = F.lit(False)
-    for partition, end in end_offsets.items():
-        cond = cond | ((F.col("partition") == partition) & (F.col("offset") <= end))
-    return deliveries.where(cond)
+    """Keep deliveries at or below the given end offset of their partition.
+
+    Partitions without an end offset are kept whole.
+    """
+    for partition, end in (end_offsets or {}).items():
+        deliveries = deliveries.where((F.col("partition") != partition) | (F.col("offset") <= end))
+    return deliveries
 
 
 def replay(

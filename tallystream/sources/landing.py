@@ -18,16 +18,19 @@ from pyspark.sql import types as T
 
 
 def piece_index(df: DataFrame, order_col: str, pieces: int, groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``_piece``: equal-width ranges of ``order_col`` (per group), 0..pieces-1."""
-    keyed = df if groups else df.withColumn("_all", F.lit(0))
-    keys = list(groups) or ["_all"]
-    bounds = keyed.groupBy(*keys).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    staged = keyed.join(bounds, keys)
-    if not groups:
-        staged = staged.drop("_all")
-    width = F.col("_hi") - F.col("_lo") + 1
-    piece = F.floor((F.col(order_col) - F.col("_lo")) * F.lit(pieces) / width).cast("int")
-    return staged.withColumn("_piece", piece).drop("_lo", "_hi")
+    """Add ``_piece``: equal-width ranges of ``order_col`` (per group), 0..pieces-1.
+
+    Rows without an order value go into the first piece.
+    """
+    low, high = F.min(order_col), F.max(order_col)
+    if groups:
+        bounds = df.groupBy(*groups).agg(low.alias("_lo"), high.alias("_hi"))
+        staged, start, end = df.join(bounds, list(groups)), F.col("_lo"), F.col("_hi")
+    else:
+        staged = df
+        start, end = (F.lit(value).cast(df.schema[order_col].dataType) for value in df.agg(low, high).first())
+    piece = F.floor((F.col(order_col) - start) * F.lit(pieces) / (end - start + 1)).cast("int")
+    return staged.withColumn("_piece", F.coalesce(piece, F.lit(0))).drop("_lo", "_hi")
 
 
 def land_in_order(

@@ -3,9 +3,9 @@
 Each micro-batch of raw requests is posted on the running state of the last
 committed version and written as version ``batch_id + 1`` (lines appended,
 running state replaced, rejects appended) before Spark checkpoints the
-batch.  Requests post in ascending ``request_id`` across batches; a request
-id at or below the highest one already posted is a repeat and is skipped,
-so a redelivered request never posts twice.
+batch.  A batch posts in ascending ``request_id``.  A request that an earlier
+batch posted or rejected is skipped, so a redelivered request never posts
+twice, and one that arrives late is posted when it comes.
 """
 
 from __future__ import annotations
@@ -20,29 +20,26 @@ from tallystream.sources.tables import REQUESTS, read_table, table_path
 from tallystream.streaming.runner import run_available, run_with_restart
 
 
-def posted_high_water(store: VersionedStore, version: int) -> int | None:
-    """The highest request id handled by committed versions before ``version``.
+def not_yet_handled(store: VersionedStore, batch: DataFrame, version: int) -> DataFrame:
+    """The batch's requests that no version before ``version`` posted or rejected.
 
-    Each version records it in its commit note, so this reads one small file
-    and runs no Spark job.
+    Only handled ids within the batch's own range of ids are read.
     """
-    prev = store.last_committed(before=version)
-    if prev is None or prev == 0:
-        return None
-    return store.note(prev).get("high_water")
+    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    previous = store.last_committed(before=version)
+    if low is None or not previous:
+        return batch
+    for name in ("ledger", "rejects"):
+        handled = store.appends(name, previous).where(F.col("request_id").between(low, high)).select("request_id")
+        batch = batch.join(handled, "request_id", "left_anti")
+    return batch
 
 
 def posting_batch_writer(store: VersionedStore):
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if store.is_committed(version):
-            return
-        high = posted_high_water(store, version)
-        fresh = batch if high is None else batch.where(F.col("request_id") > F.lit(high))
-        batch_high = fresh.agg(F.max("request_id")).first()[0]
-        seen = [h for h in (high, batch_high) if h is not None]
-        note = {"version": version, "high_water": max(seen) if seen else None}
-        post_batch(store.spark, store, fresh, version, note=note)
+        if not store.is_committed(version):
+            post_batch(store.spark, store, not_yet_handled(store, batch, version), version)
 
     return write
 

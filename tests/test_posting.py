@@ -76,9 +76,9 @@ def test_reject_reasons_in_check_order(spark):
     assert got == {
         1: (None, None, "malformed"),
         2: (None, None, "malformed"),
-        3: (None, 5, "missing_account"),
-        4: (None, 5, "missing_account"),
-        5: (None, 5, "missing_account"),
+        3: (None, None, "missing_account"),
+        4: (None, None, "missing_account"),
+        5: (None, None, "missing_account"),
         6: ("a", None, "bad_amount"),
         7: ("Acc-1 ", 5, None),
         8: (None, None, "malformed"),

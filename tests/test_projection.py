@@ -182,3 +182,18 @@ def test_applying_a_batch_twice_changes_nothing(spark):
     second = {r.account_id: tuple(r) for r in store.snapshot("projection", 2).collect()}
     assert first == second
     assert store.appends("processed", 2, since=1).count() == 0
+
+
+def test_the_smallest_sequence_is_applied_like_any_other(spark):
+    from tallystream.sources.tables import empty
+
+    rows = [("t", 0, 1, "x1", "a", -(2**63), 5), ("t", 0, 2, "x2", "b", -(2**63), 6), ("t", 0, 3, "x3", "b", 1, 7)]
+    fresh = proj.fresh_deliveries(spark.createDataFrame(rows, DELIVERY_SCHEMA), empty(spark, "processed_ids"))
+    found = {r.account_id: r.balance_after for r in proj.latest_per_account(fresh).collect()}
+    assert found == {"a": 5, "b": 7}
+
+
+def test_partitions_without_an_end_offset_are_kept(spark):
+    rows = [("t", p, o, f"x{p}{o}", "a", 1, 1) for p in (0, 1) for o in (1, 2)]
+    kept = projection_jobs.end_offset_filter(spark.createDataFrame(rows, DELIVERY_SCHEMA), {0: 1})
+    assert sorted((r.partition, r.offset) for r in kept.collect()) == [(0, 1), (1, 1), (1, 2)]

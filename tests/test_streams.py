@@ -147,4 +147,15 @@ def test_redelivered_request_in_a_later_batch_posts_once(spark):
     write(requests([(2, 20), (4, 40)]), 1)  # a replayed batch after a restart
     lines = sorted((r.request_id, r.event_seq, r.balance_after) for r in store.appends("ledger", 2).collect())
     assert lines == [(1, 1, 10), (2, 2, 30), (3, 3, 60), (4, 4, 100)]
-    assert store.note(2)["high_water"] == 4
+    write(requests([(7, 5)]), 2)
+    write(requests([(5, 1), (6, 2), (7, 5)]), 3)  # two arrive late, one again
+    late = sorted((r.request_id, r.event_seq, r.balance_after) for r in store.appends("ledger", 4, since=2).collect())
+    assert late == [(5, 6, 106), (6, 7, 108), (7, 5, 105)]
+
+
+def test_rows_without_an_order_value_are_landed(spark, tmp_path):
+    from tallystream.sources.landing import land_in_order
+
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (9, "c")], "id long, name string")
+    land_in_order(rows, f"{tmp_path}/landed", "id", pieces=3)
+    assert {r.name for r in spark.read.parquet(f"{tmp_path}/landed").collect()} == {"a", "b", "c"}
