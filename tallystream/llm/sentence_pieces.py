@@ -213,8 +213,8 @@ def with_piece_ids(docs: DataFrame, model_path: str, text_column: str = "text",
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         known, found = pieces(model_path), [np.zeros(0, np.int32)]
-        for at in range(0, len(texts), 1000):
-            found += known.encode(texts.slice(at, 1000).to_pylist())
+        for at in range(0, len(texts), 500):
+            found += known.encode(texts.slice(at, 500).to_pylist())
         offsets = np.cumsum([len(ids) for ids in found])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
 
@@ -226,8 +226,10 @@ def with_decoded_text(encoded: DataFrame, model_path: str, ids_column: str = "id
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        known = pieces(model_path)
-        return pa.array([known.decode(ids or []) for ids in rows.to_pylist()], pa.string())
+        known, found = pieces(model_path), []
+        for at in range(0, len(rows), 200):  # few rows at a time, as ids take far more room in Python
+            found += [known.decode(ids or []) for ids in rows.slice(at, 200).to_pylist()]
+        return pa.array(found, pa.string())
 
     return encoded.withColumn(text_column, decode(ids_column))
 
