@@ -1,77 +1,65 @@
-"""Landing a table as an ordered file stream, and reading streams back.
+"""Replaying a stored table as a stream, and reading streams back.
 
 A stream source must deliver each key's records in order (a Kafka topic
-does so per partition).  To replay a stored table as a stream, it is written
-as successive single-file appends, piece ``i`` holding the i-th range of the
-order column within each group; the file source then reads one file per
-micro-batch (``maxFilesPerTrigger=1``), oldest first.  The number of pieces
-grows with the table so that no piece exceeds ``rows_per_piece`` rows.
+does so per partition).  A stored table is therefore landed in pieces, piece
+``i`` holding the i-th range of the order column within each group.  Many
+tasks write a piece as many files, and the stream reads all that is there
+before the next piece is landed, so each piece is one micro-batch and no
+order rests on file names or times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def piece_index(df: DataFrame, order_col: str, pieces: int, groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``_piece``: equal-width ranges of ``order_col`` (per group), 0..pieces-1.
+def piece_index(df: DataFrame, order_col: str, pieces: int, group: str | None = None) -> DataFrame:
+    """Add ``_piece``: equal-width ranges of ``order_col`` (per ``group``), 0..pieces-1.
 
-    Rows without an order value go into the first piece.
+    Rows without an order value or group go into the first piece.  The bounds
+    of each group are read first, so a group column must have few values, as
+    a topic has few partitions.
     """
-    low, high = F.min(order_col), F.max(order_col)
-    if groups:
-        bounds = df.groupBy(*groups).agg(low.alias("_lo"), high.alias("_hi"))
-        staged, start, end = df.join(bounds, list(groups)), F.col("_lo"), F.col("_hi")
-    else:
-        staged = df
-        start, end = (F.lit(value).cast(df.schema[order_col].dataType) for value in df.agg(low, high).first())
+    kind = df.schema[order_col].dataType
+    by = F.col(group) if group else F.lit(0)
+    bounds = df.groupBy(by.alias("_by")).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    known = bounds.where("_by IS NOT NULL AND _lo IS NOT NULL").collect()
+    if not known:
+        return df.withColumn("_piece", F.lit(0))
+    start, end = (
+        F.create_map(*[F.lit(v) for row in known for v in (row["_by"], row[name])]).cast(
+            T.MapType(df.schema[group].dataType if group else T.IntegerType(), kind)
+        )[by]
+        for name in ("_lo", "_hi")
+    )
     piece = F.floor((F.col(order_col) - start) * F.lit(pieces) / (end - start + 1)).cast("int")
-    return staged.withColumn("_piece", F.coalesce(piece, F.lit(0))).drop("_lo", "_hi")
+    return df.withColumn("_piece", F.coalesce(piece, F.lit(0)))
 
 
 def land_in_order(
-    df: DataFrame,
-    dest: str,
-    order_col: str,
-    pieces: int = 4,
-    groups: Sequence[str] = (),
-    rows_per_piece: int = 1_000_000,
-) -> int:
-    """Write ``df`` to ``dest`` as ordered single-file appends; returns the piece count.
-
-    At least ``pieces`` pieces, more when the table has over
-    ``rows_per_piece`` rows per piece.  The pieces are staged once
-    (partitioned by piece) and each is then appended as one file, so files
-    appear in order.
+    df: DataFrame, dest: str, order_col: str, pieces: int = 4, group: str | None = None
+) -> Iterator[int]:
+    """Append ``df`` to ``dest`` piece by piece, yielding after each so that a stream can read it.
+
+    The table is first written once, divided by piece, so each piece then
+    reads only its own rows.
     """
-    rows = df.count()
-    pieces = max(pieces, -(-rows // rows_per_piece))
+    indexed = piece_index(df, order_col, pieces, group)
     staged_path = f"{dest.rstrip('/')}_staged"
-    piece_index(df, order_col, pieces, groups).write.mode("overwrite").partitionBy("_piece").parquet(
-        staged_path
-    )
-    spark = df.sparkSession
-    staged = spark.read.parquet(staged_path)
+    indexed.write.partitionBy("_piece").parquet(staged_path)
+    staged = df.sparkSession.read.schema(indexed.schema).parquet(staged_path)
     for i in range(pieces):
-        part = staged.where(F.col("_piece") == i).drop("_piece")
-        part.repartition(1).write.mode("append").parquet(dest)
-    return pieces
+        staged.where(F.col("_piece") == i).drop("_piece").write.mode("append").parquet(dest)
+        yield i
 
 
-def read_file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1
-) -> DataFrame:
-    """A streaming DataFrame over landed Parquet files, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+def read_file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A streaming DataFrame over landed Parquet files; a micro-batch takes every new file."""
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def read_change_stream(
@@ -79,14 +67,14 @@ def read_change_stream(
     source: str,
     topic: str | None = None,
     starting: str = "earliest",
-    files_per_batch: int = 1,
     kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The change topic as a stream with Kafka's columns.
 
     ``source`` is either ``kafka:<bootstrap servers>`` (needs the Kafka
     connector on the classpath) or a folder of landed Parquet files with the
-    same columns.
+    same columns.  ``kafka_options`` go to the reader as they are;
+    ``maxOffsetsPerTrigger`` bounds a micro-batch.
     """
     from tallystream.sources.tables import RECORDS
 
@@ -100,4 +88,4 @@ def read_change_stream(
         for key, value in (kafka_options or {}).items():
             reader = reader.option(key, value)
         return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
-    return read_file_stream(spark, source, RECORDS, files_per_batch)
+    return read_file_stream(spark, source, RECORDS)

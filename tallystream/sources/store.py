@@ -160,8 +160,16 @@ class VersionedStore:
         return json.loads(read_text(self.spark, self._marker(version)))
 
     def commit(self, version: int, note: dict | None = None) -> None:
-        """Make a version visible; call after all of its tables are written."""
-        write_text(self.spark, self._marker(version), json.dumps(note or {"version": version}))
+        """Make a version visible; call after all of its tables are written.
+
+        The marker is written under another name and renamed, so a crash
+        never leaves an empty marker that readers would take for a commit.
+        """
+        draft = f"{self.root}/_commits/_draft-{uuid.uuid4().hex}"
+        write_text(self.spark, draft, json.dumps(note or {"version": version}))
+        fs, source = _fs(self.spark, draft)
+        if not fs.rename(source, _fs(self.spark, self._marker(version))[1]):
+            raise RuntimeError(f"cannot commit version {version} of {self.root}")
 
     def write(
         self,

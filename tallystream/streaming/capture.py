@@ -17,7 +17,7 @@ from tallystream.operators.scan import chunk_of, keyed_scan
 from tallystream.sources.landing import land_in_order, read_file_stream
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import LEDGER, read_table
-from tallystream.streaming.runner import run_available, run_with_restart
+from tallystream.streaming.runner import run_stream
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
@@ -74,17 +74,17 @@ def stream_capture(
     restarted from its checkpoint, which must publish nothing twice.
     """
     root = new_run_dir(spark, "stream_capture")
-    land_in_order(read_table(spark, tables_dir, "ledger_lines"), f"{root}/lines", "id", pieces)
+    arrivals = land_in_order(read_table(spark, tables_dir, "ledger_lines"), f"{root}/lines", "id", pieces)
     store = VersionedStore(spark, f"{root}/state")
     topic = f"{prefix}.{SOURCE_DB}.{SOURCE_TABLE}"
     empty_records = spark.createDataFrame([], "topic string, partition int, offset bigint, key string, value string")
     start = spark.range(partitions).select(F.col("id").cast("int").alias("partition"), F.lit(0).cast("long").alias("next_offset"))
     store.write(0, snapshots={"offsets": start}, appends={"records": empty_records})
-    writer = capture_batch_writer(store, partitions, topic)
-    if stop_at_batch is None:
-        run_available(read_file_stream(spark, f"{root}/lines", LEDGER), writer, f"{root}/checkpoint")
-    else:
-        run_with_restart(
-            lambda: read_file_stream(spark, f"{root}/lines", LEDGER), writer, f"{root}/checkpoint", stop_at_batch
-        )
+    run_stream(
+        lambda: read_file_stream(spark, f"{root}/lines", LEDGER),
+        capture_batch_writer(store, partitions, topic),
+        f"{root}/checkpoint",
+        arrivals,
+        stop_at_batch,
+    )
     return store.appends("records", store.last_committed()).select(*RECORD_COLUMNS)

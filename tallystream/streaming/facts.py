@@ -16,6 +16,7 @@ batch is retried), so a restart from the checkpoint adds no row twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from tallystream.sources.facts_store import CLUSTER_BY
 from tallystream.sources.landing import land_in_order, read_change_stream
 from tallystream.sources.store import new_run_dir
 from tallystream.sources.tables import read_table
-from tallystream.streaming.runner import run_available, run_with_restart
+from tallystream.streaming.runner import run_stream
 
 FACT_ROW = [
     "topic",
@@ -84,29 +85,31 @@ def ingest_facts(
     sink: str,
     checkpoint: str,
     path: str,
-    stop_at_batch: int | None = None,
+    reader: dict | None = None,
+    **run,
 ) -> DataFrame:
-    """Run one ingest path over the change stream at ``source`` and return the stored facts."""
+    """Run one ingest path over the change stream at ``source`` and return the stored facts.
+
+    ``reader`` goes to :func:`~tallystream.sources.landing.read_change_stream` (a Kafka topic and its
+    options), and ``run`` to :func:`~tallystream.streaming.runner.run_stream`.
+    """
     if path not in PATHS:
         raise ValueError(f"unknown ingest path {path!r}")
-    writer = fact_batch_writer(path, sink)
-    if stop_at_batch is None:
-        run_available(read_change_stream(spark, source), writer, checkpoint, name=f"facts_{path}")
-    else:
-        run_with_restart(lambda: read_change_stream(spark, source), writer, checkpoint, stop_at_batch)
+    run_stream(lambda: read_change_stream(spark, source, **(reader or {})), fact_batch_writer(path, sink), checkpoint, **run)
     return read_facts(spark, sink)
 
 
-def land_change_records(spark: SparkSession, tables_dir: str, dest: str, pieces: int = 4) -> str:
-    """Land ``change_records`` as an ordered file stream (offset ranges per partition)."""
-    land_in_order(read_table(spark, tables_dir, "change_records"), dest, "offset", pieces, groups=["partition"])
-    return dest
+def land_change_records(spark: SparkSession, tables_dir: str, dest: str, pieces: int = 4) -> Iterator[int]:
+    """Land ``change_records`` in ``dest`` piece by piece (offset ranges per partition)."""
+    return land_in_order(read_table(spark, tables_dir, "change_records"), dest, "offset", pieces, "partition")
 
 
 def _run(spark: SparkSession, tables_dir: str, path: str, stop_at_batch: int | None = None) -> DataFrame:
     root = new_run_dir(spark, f"ingest_{path}")
-    source = land_change_records(spark, tables_dir, f"{root}/topic")
-    return ingest_facts(spark, source, f"{root}/facts", f"{root}/checkpoint", path, stop_at_batch)
+    arrivals = land_change_records(spark, tables_dir, f"{root}/topic")
+    return ingest_facts(
+        spark, f"{root}/topic", f"{root}/facts", f"{root}/checkpoint", path, arrivals=arrivals, stop_at_batch=stop_at_batch
+    )
 
 
 def ingest_facts_kafka_engine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,6 +163,8 @@ def dead_letter_writer(sink: str):
 def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable records quarantined to their own table while the stream runs."""
     root = new_run_dir(spark, "stream_dead_letters")
-    source = land_change_records(spark, tables_dir, f"{root}/topic")
-    run_available(read_change_stream(spark, source), dead_letter_writer(f"{root}/dead"), f"{root}/checkpoint")
+    arrivals = land_change_records(spark, tables_dir, f"{root}/topic")
+    run_stream(
+        lambda: read_change_stream(spark, f"{root}/topic"), dead_letter_writer(f"{root}/dead"), f"{root}/checkpoint", arrivals
+    )
     return spark.read.parquet(f"{root}/dead").select("topic", "partition", "offset", "value")

@@ -17,6 +17,7 @@ from tallystream.sources.store import new_run_dir
 from tallystream.sources.tables import table_path
 from tallystream.streaming.facts import PATHS, fact_batch_writer, land_change_records
 from tallystream.streaming.projection import projection_batch_writer
+from tallystream.streaming.runner import start_stream
 
 
 def fan_out_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,33 +27,21 @@ def fan_out_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
     (fact rows written, or accounts in the final projection).
     """
     root = new_run_dir(spark, "fan_out_consumers")
-    source = land_change_records(spark, tables_dir, f"{root}/topic")
-    queries = {}
-    for path in PATHS:
-        queries[path] = (
-            read_change_stream(spark, source)
-            .writeStream.foreachBatch(fact_batch_writer(path, f"{root}/facts_{path}"))
-            .option("checkpointLocation", f"{root}/checkpoint_{path}")
-            .queryName(f"consumer_{path}")
-            .trigger(availableNow=True)
-            .start()
-        )
     store = init_projection_store(
         spark,
         f"{root}/projection",
         table_path(tables_dir, "account_projection"),
         table_path(tables_dir, "processed_ids"),
     )
-    queries["projection"] = (
-        read_change_stream(spark, source)
-        .writeStream.foreachBatch(projection_batch_writer(store))
-        .option("checkpointLocation", f"{root}/checkpoint_projection")
-        .queryName("consumer_projection")
-        .trigger(availableNow=True)
-        .start()
-    )
-    for q in queries.values():
-        q.awaitTermination()
+    writers = {path: fact_batch_writer(path, f"{root}/facts_{path}") for path in PATHS}
+    writers["projection"] = projection_batch_writer(store)
+    for _ in land_change_records(spark, tables_dir, f"{root}/topic"):
+        running = [
+            start_stream(read_change_stream(spark, f"{root}/topic"), writer, f"{root}/checkpoint_{name}", f"consumer_{name}")
+            for name, writer in writers.items()
+        ]
+        for query in running:
+            query.awaitTermination()
     outputs = [
         spark.read.parquet(f"{root}/facts_{path}")
         .agg(F.count(F.lit(1)).alias("output_rows"), F.count_distinct("batch").alias("batches"))

@@ -17,7 +17,7 @@ from tallystream.plans.posting_jobs import LINE_COLUMNS, init_posting_store, pos
 from tallystream.sources.landing import land_in_order, read_file_stream
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import REQUESTS, read_table, table_path
-from tallystream.streaming.runner import run_available, run_with_restart
+from tallystream.streaming.runner import run_stream
 
 
 def not_yet_handled(store: VersionedStore, batch: DataFrame, version: int) -> DataFrame:
@@ -49,27 +49,21 @@ def run_posting_stream(
     source: str,
     store: VersionedStore,
     checkpoint: str,
-    stop_at_batch: int | None = None,
-    before_write: bool = False,
+    **run,
 ) -> DataFrame:
-    """Post the request stream at ``source``; return every committed line."""
-    writer = posting_batch_writer(store)
+    """Post the request stream at ``source``; return every committed line.
 
-    def stream() -> DataFrame:
-        return read_file_stream(spark, source, REQUESTS)
-
-    if stop_at_batch is None:
-        run_available(stream(), writer, checkpoint, name="postings")
-    else:
-        run_with_restart(stream, writer, checkpoint, stop_at_batch, before_write)
+    ``run`` goes to :func:`~tallystream.streaming.runner.run_stream`.
+    """
+    run_stream(lambda: read_file_stream(spark, source, REQUESTS), posting_batch_writer(store), checkpoint, **run)
     return store.appends("ledger", store.last_committed()).select(*LINE_COLUMNS)
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, pieces: int = 4, **kw) -> DataFrame:
     root = new_run_dir(spark, job)
-    land_in_order(read_table(spark, tables_dir, "post_requests"), f"{root}/requests", "request_id", pieces)
+    arrivals = land_in_order(read_table(spark, tables_dir, "post_requests"), f"{root}/requests", "request_id", pieces)
     store = init_posting_store(spark, f"{root}/state", table_path(tables_dir, "account_running"))
-    return run_posting_stream(spark, f"{root}/requests", store, f"{root}/checkpoint", **kw)
+    return run_posting_stream(spark, f"{root}/requests", store, f"{root}/checkpoint", arrivals=arrivals, **kw)
 
 
 def stream_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tallystream.sources.landing import read_change_stream
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import table_path
 from tallystream.streaming.facts import land_change_records
-from tallystream.streaming.runner import run_available, run_with_restart
+from tallystream.streaming.runner import run_stream
 
 
 def projection_batch_writer(store: VersionedStore):
@@ -34,28 +34,28 @@ def run_projection_stream(
     source: str,
     store: VersionedStore,
     checkpoint: str,
-    stop_at_batch: int | None = None,
-    before_write: bool = False,
+    reader: dict | None = None,
+    **run,
 ) -> DataFrame:
-    """Apply the change stream at ``source`` to the store; return the final projection."""
-    writer = projection_batch_writer(store)
-    if stop_at_batch is None:
-        run_available(read_change_stream(spark, source), writer, checkpoint, name="projection")
-    else:
-        run_with_restart(lambda: read_change_stream(spark, source), writer, checkpoint, stop_at_batch, before_write)
+    """Apply the change stream at ``source`` to the store; return the final projection.
+
+    ``reader`` goes to :func:`~tallystream.sources.landing.read_change_stream` (a Kafka topic and its
+    options), and ``run`` to :func:`~tallystream.streaming.runner.run_stream`.
+    """
+    run_stream(lambda: read_change_stream(spark, source, **(reader or {})), projection_batch_writer(store), checkpoint, **run)
     return store.snapshot("projection", store.last_committed())
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, **kw) -> DataFrame:
     root = new_run_dir(spark, job)
-    source = land_change_records(spark, tables_dir, f"{root}/topic")
+    arrivals = land_change_records(spark, tables_dir, f"{root}/topic")
     store = init_projection_store(
         spark,
         f"{root}/state",
         table_path(tables_dir, "account_projection"),
         table_path(tables_dir, "processed_ids"),
     )
-    return run_projection_stream(spark, source, store, f"{root}/checkpoint", **kw)
+    return run_projection_stream(spark, f"{root}/topic", store, f"{root}/checkpoint", arrivals=arrivals, **kw)
 
 
 def stream_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ and nothing is written twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -23,48 +24,57 @@ class InjectedStop(RuntimeError):
     """Raised inside a batch to stop a job at a chosen point (restart drills)."""
 
 
-def run_available(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, name: str | None = None) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+def start_stream(
+    stream: DataFrame,
+    batch_fn: BatchFn,
+    checkpoint: str,
+    name: str | None = None,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a job on what is available now, or on all that ever arrives.
+
+    With ``every`` (such as ``"10 seconds"``) the job looks for new input that
+    often until it is stopped.
+    """
+    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def stop_once_after(batch_fn: BatchFn, batch_id: int, before_write: bool = False) -> BatchFn:
-    """Wrap ``batch_fn`` so the job stops once at ``batch_id``.
-
-    With ``before_write`` false the stop comes after the batch's write but
-    before Spark commits the batch (the window in which a naive sink would
-    double-write); otherwise it comes before the write.
-    """
-    fired = {"done": False}
+    return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
 
-    def wrapped(df: DataFrame, bid: int) -> None:
-        stop_here = bid == batch_id and not fired["done"]
-        if stop_here and before_write:
-            fired["done"] = True
-            raise InjectedStop(f"stopped before writing batch {bid}")
-        batch_fn(df, bid)
-        if stop_here:
-            fired["done"] = True
-            raise InjectedStop(f"stopped after writing batch {bid}")
-
-    return wrapped
 
-
-def run_with_restart(
+def run_stream(
     make_stream: Callable[[], DataFrame],
     batch_fn: BatchFn,
     checkpoint: str,
-    stop_at_batch: int,
+    arrivals: Iterable = (None,),
+    stop_at_batch: int | None = None,
     before_write: bool = False,
+    **settings,
 ) -> None:
-    """Run a job that is stopped at ``stop_at_batch``, then restart it from its checkpoint."""
-    try:
-        run_available(make_stream(), stop_once_after(batch_fn, stop_at_batch, before_write), checkpoint)
-    except StreamingQueryException as err:
-        if "InjectedStop" not in str(err) and "stopped " not in str(err):
-            raise
-    run_available(make_stream(), batch_fn, checkpoint)
+    """Process everything available after each of ``arrivals``, then stop.
+
+    ``arrivals`` lands more input each time it is advanced; by default the
+    input is there already.  With ``stop_at_batch`` the job is stopped once at
+    that batch and restarted from its checkpoint: after the batch's write but
+    before Spark commits the batch (the window in which a naive sink would
+    write twice), or, with ``before_write``, before the write.
+    """
+    stops: list[int] = []
+
+    def stopping(df: DataFrame, batch_id: int) -> None:
+        stop_here = batch_id == stop_at_batch and not stops
+        if not (stop_here and before_write):
+            batch_fn(df, batch_id)
+        if stop_here:
+            stops.append(batch_id)
+            raise InjectedStop(f"planned stop at batch {batch_id}")
+
+    for _ in arrivals:
+        stopped = len(stops)
+        try:
+            start_stream(make_stream(), stopping, checkpoint, **settings).awaitTermination()
+        except StreamingQueryException:
+            if len(stops) == stopped:
+                raise
+            start_stream(make_stream(), stopping, checkpoint, **settings).awaitTermination()

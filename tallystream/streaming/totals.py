@@ -17,6 +17,7 @@ from tallystream.functions import non_empty
 from tallystream.sources.landing import land_in_order, read_file_stream
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import FACTS, read_table
+from tallystream.streaming.runner import run_stream
 
 TOTAL_COLUMNS = ["account_id", "facts", "amount_cents"]
 
@@ -47,19 +48,16 @@ def stream_account_totals(spark: SparkSession, tables_dir: str, pieces: int = 4)
     """Per-account fact counts and amount totals, maintained as facts stream in."""
     root = new_run_dir(spark, "stream_account_totals")
     facts = read_table(spark, tables_dir, "tx_facts").withColumn("_t", F.unix_millis("ingested_at"))
-    land_in_order(facts, f"{root}/facts", "_t", pieces)
+    arrivals = land_in_order(facts, f"{root}/facts", "_t", pieces)
     store = VersionedStore(spark, f"{root}/state")
     store.write(0, snapshots={"totals": spark.createDataFrame([], "account_id string, facts bigint, amount_cents bigint")})
     landed_schema = T.StructType([*FACTS.fields, T.StructField("_t", T.LongType())])
-    stream = read_file_stream(spark, f"{root}/facts", landed_schema)
-    query = (
-        running_totals(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(totals_batch_writer(store))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    run_stream(
+        lambda: running_totals(read_file_stream(spark, f"{root}/facts", landed_schema)),
+        totals_batch_writer(store),
+        f"{root}/checkpoint",
+        arrivals,
+        output_mode="update",
     )
-    query.awaitTermination()
     return store.snapshot("totals", store.last_committed()).select(*TOTAL_COLUMNS)
 

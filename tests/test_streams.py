@@ -117,12 +117,12 @@ def test_projection_restart_before_write(spark, tables):
     from tallystream.sources.tables import table_path
 
     root = new_run_dir(spark, "test_restart")
-    source = facts.land_change_records(spark, tables, f"{root}/topic")
+    arrivals = facts.land_change_records(spark, tables, f"{root}/topic")
     store = init_projection_store(
         spark, f"{root}/state", table_path(tables, "account_projection"), table_path(tables, "processed_ids")
     )
     final = projection.run_projection_stream(
-        spark, source, store, f"{root}/checkpoint", stop_at_batch=2, before_write=True
+        spark, f"{root}/topic", store, f"{root}/checkpoint", arrivals=arrivals, stop_at_batch=2, before_write=True
     )
     assert _state(final) == batch
 
@@ -157,5 +157,47 @@ def test_rows_without_an_order_value_are_landed(spark, tmp_path):
     from tallystream.sources.landing import land_in_order
 
     rows = spark.createDataFrame([(1, "a"), (None, "b"), (9, "c")], "id long, name string")
-    land_in_order(rows, f"{tmp_path}/landed", "id", pieces=3)
+    assert list(land_in_order(rows, f"{tmp_path}/landed", "id", pieces=3)) == [0, 1, 2]
     assert {r.name for r in spark.read.parquet(f"{tmp_path}/landed").collect()} == {"a", "b", "c"}
+
+
+def test_a_piece_is_many_files_and_one_batch(spark, tmp_path):
+    from tallystream.sources.landing import land_in_order, read_file_stream
+    from tallystream.streaming.runner import run_stream
+
+    rows = spark.range(1000).selectExpr("id", "CAST(id % 3 AS INT) AS part").repartition(4)
+    topic, batches, files = str(tmp_path / "topic"), [], []
+
+    def arrivals():
+        for _ in land_in_order(rows, topic, "id", 2, "part"):
+            files.append(len(spark.read.parquet(topic).inputFiles()))
+            yield
+
+    def note(batch, batch_id):
+        batches.append(sorted(r.id for r in batch.collect()))
+
+    run_stream(lambda: read_file_stream(spark, topic, rows.schema), note, str(tmp_path / "checkpoint"), arrivals())
+    first, second = batches
+    assert sorted(first + second) == list(range(1000))
+    for part in range(3):
+        assert max(i for i in first if i % 3 == part) < min(i for i in second if i % 3 == part)
+    assert files[0] > 1
+
+
+def test_a_followed_stream_takes_what_arrives_later(spark, tmp_path):
+    from tallystream.sources.landing import read_file_stream
+    from tallystream.streaming.runner import start_stream
+
+    folder, seen = str(tmp_path / "in"), []
+    spark.range(3).write.parquet(folder)
+    query = start_stream(
+        read_file_stream(spark, folder, spark.range(0).schema),
+        lambda batch, _: seen.extend(r.id for r in batch.collect()),
+        str(tmp_path / "checkpoint"),
+        every="1 second",
+    )
+    query.processAllAvailable()
+    spark.range(3, 5).write.mode("append").parquet(folder)
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(seen) == [0, 1, 2, 3, 4]
