@@ -103,11 +103,12 @@ def fresh_deliveries(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
     return first.where(~F.col("d._marker")).select(_TK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY])
 
 
-def latest_per_account(fresh: DataFrame) -> DataFrame:
+def latest_per_account(fresh: DataFrame, first_by: str | None = None) -> DataFrame:
     """Per account: the kept delivery with the highest sequence, earliest on ties.
 
     Also returns ``first_account_id``, the spelling of the account's first
-    kept delivery, which an inserted row takes.
+    kept delivery, which an inserted row takes.  Deliveries come in order of
+    position, or of the column ``first_by`` where positions do not order an account.
     """
     row = F.struct(*[F.col(c) for c in DELIVERY])
     rank = F.struct(F.bitwise_not("event_seq"), *[F.col(c) for c in ORDER])
@@ -116,7 +117,7 @@ def latest_per_account(fresh: DataFrame) -> DataFrame:
         .groupBy(_AK)
         .agg(
             F.min_by(row, rank).alias("d"),
-            F.min_by("account_id", _position()).alias("first_account_id"),
+            F.min_by("account_id", F.col(first_by) if first_by else _position()).alias("first_account_id"),
         )
     )
     return latest.select(_AK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY], "first_account_id")

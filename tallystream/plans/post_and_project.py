@@ -20,6 +20,7 @@ from tallystream.plans.inputs import table
 from tallystream.plans.posting_jobs import LINE_COLUMNS
 from tallystream.plans.projection_jobs import PROJECTION_COLUMNS
 from tallystream.sources.store import VersionedStore, new_run_dir
+from tallystream.sources.tables import table_path
 from tallystream.streaming.capture import number_records
 
 DEFAULT_PARTITIONS = 6
@@ -29,11 +30,12 @@ DEFAULT_TOPIC = "ledger.ledger_db.ledger_transaction"
 def init_store(
     spark: SparkSession,
     root: str,
-    running: DataFrame,
-    projection: DataFrame,
-    processed: DataFrame,
+    running: str,
+    projection: str,
+    processed: str,
     partitions: int = DEFAULT_PARTITIONS,
 ) -> VersionedStore:
+    """A store that starts from the Parquet tables at the given paths, without copying them."""
     store = VersionedStore(spark, root)
     if store.is_committed(0):
         return store
@@ -49,20 +51,8 @@ def init_store(
     offsets = spark.range(partitions).select(
         F.col("id").cast("int").alias("partition"), F.lit(0).cast("long").alias("next_offset")
     )
-    store.write(
-        0,
-        snapshots={
-            "running": running,
-            "offsets": offsets,
-            "projection": projection.select(*PROJECTION_COLUMNS),
-        },
-        appends={
-            "ledger": lines,
-            "rejects": rejects,
-            "records": records,
-            "processed": processed.select("tx_id", "applied_at"),
-        },
-    )
+    store.adopt({"running": running, "projection": projection, "processed": processed})
+    store.write(0, snapshots={"offsets": offsets}, appends={"ledger": lines, "rejects": rejects, "records": records})
     return store
 
 
@@ -80,7 +70,8 @@ def post_publish_apply(
     prev = store.last_committed(before=version)
     running = store.snapshot("running", prev)
 
-    parsed = requests.parse_post_requests(raw_requests)
+    store.write_table(version, "_parsed", requests.parse_post_requests(raw_requests))
+    parsed = store.staged("_parsed", version)
     valid = requests.valid_requests(parsed)
     store.write_table(version, "ledger", posting.post_lines(valid, running, at=at))
     store.write_table(version, "rejects", requests.rejected_requests(parsed))
@@ -108,11 +99,12 @@ def post_publish_apply(
         F.current_timestamp().alias("timestamp"),
     )
     deliveries = env.deliveries(env.decode_records(as_records))
-    new_projection, added = proj.apply_projection(
-        deliveries, store.snapshot("projection", prev), store.appends("processed", prev), at
-    )
-    store.write_table(version, "projection", new_projection)
-    store.write_table(version, "processed", added)
+    store.write_table(version, "_fresh", proj.fresh_deliveries(deliveries, store.appends("processed", prev)))
+    fresh = store.staged("_fresh", version)
+    # Spellings of one account lie in different partitions; its sequence follows the order of requests.
+    latest = proj.latest_per_account(fresh, first_by="event_seq")
+    store.write_table(version, "projection", proj.upsert_projection(store.snapshot("projection", prev), latest, at))
+    store.write_table(version, "processed", proj.new_processed(fresh, at))
     store.commit(version)
 
 
@@ -121,9 +113,7 @@ def post_capture_project(spark: SparkSession, tables_dir: str, store_root: str |
     store = init_store(
         spark,
         store_root or new_run_dir(spark, "post_capture_project"),
-        table(spark, tables_dir, "account_running"),
-        table(spark, tables_dir, "account_projection"),
-        table(spark, tables_dir, "processed_ids"),
+        *(table_path(tables_dir, name) for name in ("account_running", "account_projection", "processed_ids")),
     )
     version = (store.last_committed() or 0) + 1
     post_publish_apply(store, table(spark, tables_dir, "post_requests"), version, at=at)
