@@ -88,8 +88,8 @@ def post_batch(
 ) -> None:
     """Post one batch of raw requests on the state of the previous committed version.
 
-    Writes version ``version``: the appended ledger lines, the rejected
-    requests and the new running state, then its commit marker.  A version
+    Writes version ``version``: the appended ledger lines and their receipts,
+    the rejected requests and the new running state, then its commit marker.  A version
     already committed is skipped, so a retried batch posts nothing twice.
     """
     if store.is_committed(version):
@@ -103,10 +103,14 @@ def post_batch(
     # Versions this store wrote hold one row per account; only the starting table is checked.
     unique = prev > 0
     lines = posting.post_lines(valid, running, at=at, unique=unique).select(*STORED_LINE_COLUMNS)
+    store.write_table(version, "ledger", lines)
     store.write(
         version,
         snapshots={"running": posting.update_running(running, valid, unique)},
-        appends={"ledger": lines, "rejects": requests.rejected_requests(parsed)},
+        appends={
+            "receipts": posting.receipts(store.staged("ledger", version)),
+            "rejects": requests.rejected_requests(parsed),
+        },
         note=note,
     )
 

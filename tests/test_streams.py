@@ -147,6 +147,8 @@ def test_redelivered_request_in_a_later_batch_posts_once(spark):
     write(requests([(2, 20), (4, 40)]), 1)  # a replayed batch after a restart
     lines = sorted((r.request_id, r.event_seq, r.balance_after) for r in store.appends("ledger", 2).collect())
     assert lines == [(1, 1, 10), (2, 2, 30), (3, 3, 60), (4, 4, 100)]
+    receipts = store.appends("receipts", 2).collect()
+    assert sorted((r.request_id, r.event_seq, r.balance_after_cents) for r in receipts) == lines
     write(requests([(7, 5)]), 2)
     write(requests([(5, 1), (6, 2), (7, 5)]), 3)  # two arrive late, one again
     late = sorted((r.request_id, r.event_seq, r.balance_after) for r in store.appends("ledger", 4, since=2).collect())
