@@ -78,20 +78,22 @@ def _row_image(image: Column, id_col: Column) -> Column:
 _JSON = {"ignoreNullFields": "false"}
 
 
-def encode_envelope(events: DataFrame, wrapped: bool = False) -> DataFrame:
+def encode_envelope(events: DataFrame, wrapped: bool = False, commit_ms: str | None = None) -> DataFrame:
     """Serialize change events (id, op, before, after) to a JSON key and value.
 
     The key is ``{"account_id": ...}`` of the after image (the before image
     for deletes); the value holds op, before and after with a missing image
     written as JSON null.  ``wrapped`` puts each inside ``{"payload": ...}``.
+    ``commit_ms`` names a column with each change's commit time, for ``source.ts_ms``.
     """
     account = F.coalesce(F.col("after.account_id"), F.col("before.account_id"))
     key = F.struct(account.alias("account_id"))
+    commit = [F.col(commit_ms).alias("ts_ms")] if commit_ms else []
     value = F.struct(
         F.col("op").alias("op"),
         _row_image(F.col("before"), F.col("id")).alias("before"),
         _row_image(F.col("after"), F.col("id")).alias("after"),
-        F.struct(F.lit(SOURCE_DB).alias("db"), F.lit(SOURCE_TABLE).alias("table")).alias("source"),
+        F.struct(F.lit(SOURCE_DB).alias("db"), F.lit(SOURCE_TABLE).alias("table"), *commit).alias("source"),
     )
     if wrapped:
         key = F.struct(key.alias("payload"))

@@ -66,7 +66,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``account_id`` (text or NULL), ``amount_cents``, ``event_seq``,
     ``balance_after`` (strict 64-bit integers or NULL), ``created_at``
     (timestamp from ISO-8601 text or NULL), ``row_id`` (the changed row's
-    id, from the after image, else the before image),
+    id, from the after image, else the before image), ``after_id`` and
+    ``before_id`` (the id in each image),
     ``source_db``/``source_table`` and ``source_ts_ms`` (the source commit
     time in epoch milliseconds).
 
@@ -142,6 +143,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *[json_long(a[f]).alias(f) for f in FACT_NUMBERS],
         iso_timestamp(a["created_at"]).alias("created_at"),
         F.coalesce(json_long(a["id"]), json_long(F.col("_b.id"))).alias("row_id"),
+        json_long(a["id"]).alias("after_id"),
+        json_long(F.col("_b.id")).alias("before_id"),
         json_text(F.col("_s.db")).alias("source_db"),
         json_text(F.col("_s.table")).alias("source_table"),
         json_long(F.col("_s.ts_ms")).alias("source_ts_ms"),

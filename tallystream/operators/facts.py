@@ -247,6 +247,18 @@ def account_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def missing_facts(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first delivery of each transaction that ``stored`` holds under no source.
+
+    ``candidates`` are fact rows with their topic position.  Ids compare exactly, and rows without one are left out.
+    """
+    first = with_tx(candidates).groupBy("tx_id").agg(
+        F.min_by(F.struct("source", *VALUES), F.struct("topic", "partition", "offset")).alias("fact")
+    )
+    known = with_tx(stored).select("tx_id").distinct()
+    return first.join(known, "tx_id", "left_anti").select("tx_id", "fact.*").select(*FACT_COLUMNS)
+
+
 def stamp_ingest_time(facts: DataFrame, at=None) -> DataFrame:
     """Default a missing ``ingested_at`` to the write time (ms)."""
     return facts.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), commit_time(at)))

@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import is_json_object, json_long, json_text, parse_object
+from tallystream.operators.scan import keyed_previous
 
 REJECT_MALFORMED = "malformed"
 REJECT_MISSING_ACCOUNT = "missing_account"
 REJECT_BAD_AMOUNT = "bad_amount"
 
 
-def parse_post_requests(requests: DataFrame) -> DataFrame:
+def parse_post_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per request_id: account_id, amount_cents and reject_reason.
 
     ``reject_reason`` is NULL for a valid request, else the first failing
     check.  ``account_id`` is the id as sent when it is a non-empty string,
-    and ``amount_cents`` the amount of a valid request.
+    and ``amount_cents`` the amount of a valid request.  ``keep`` names further columns to carry.
     """
     one = requests.dropDuplicates(["request_id"])
     parsed = one.select(
@@ -47,6 +48,7 @@ def parse_post_requests(requests: DataFrame) -> DataFrame:
         account.alias("account_id"),
         F.when(reason.isNull(), amount).alias("amount_cents"),
         reason.alias("reject_reason"),
+        *keep,
     )
 
 
@@ -57,6 +59,21 @@ def valid_requests(parsed: DataFrame) -> DataFrame:
     )
 
 
+def repeated_postings(requests: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Valid requests with the same body as one received at most ``within_seconds`` earlier.
+
+    A client that retries sends the same text again, and each is posted.  Requests of one
+    body are compared hour by hour, so a body that is sent very often is split over tasks.
+    """
+    valid = parse_post_requests(requests, keep=("body",)).where(F.col("reject_reason").isNull())
+    hour = F.floor(F.unix_seconds("received_at") / 3600)
+    chained = keyed_previous(valid, ["body"], ["received_at", "request_id"], [hour], ["request_id", "received_at"])
+    gap = F.unix_micros("received_at") - F.unix_micros("prev_received_at")
+    return chained.where(gap <= within_seconds * 1_000_000).select(
+        "request_id", F.col("prev_request_id").alias("previous_request_id"), "account_id", "amount_cents"
+    )
+
+
 def rejected_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull())
 

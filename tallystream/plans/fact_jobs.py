@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystream.functions import commit_time
 from tallystream.operators import facts as fx
+from tallystream.plans.decode_jobs import extract_facts_nullable
 from tallystream.plans.inputs import table
 from tallystream.sources.facts_store import append_facts as append
-from tallystream.sources.store import new_run_dir
+from tallystream.sources.store import VersionedStore, new_run_dir
+from tallystream.sources.tables import table_path
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +89,21 @@ def check_fact_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facts_latest_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's latest balance as the fact table sees it."""
     return fx.facts_latest_balance(_facts(spark, tables_dir))
+
+
+def backfill_facts(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, at: datetime | None = None
+) -> DataFrame:
+    """Append the transactions that the fact table lacks from the retained topic; return the rows added.
+
+    The stored table is read in place and what is added goes beside it under ``store_root``, so
+    a second run there finds nothing to add.
+    """
+    store = VersionedStore(spark, store_root or new_run_dir(spark, "backfill_facts"))
+    if not store.is_committed(0):
+        store.adopt({"facts": table_path(tables_dir, "tx_facts")})
+        store.write(0)
+    last = store.last_committed()
+    missing = fx.missing_facts(extract_facts_nullable(spark, tables_dir), store.appends("facts", last))
+    store.write(last + 1, appends={"facts": missing.withColumn("ingested_at", commit_time(at))})
+    return store.appends("facts", last + 1, since=last)

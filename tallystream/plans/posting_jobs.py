@@ -47,6 +47,11 @@ def request_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_outcomes(_parsed(spark, tables_dir))
 
 
+def find_repeated_postings(spark: SparkSession, tables_dir: str, within_seconds: int = 60) -> DataFrame:
+    """Requests that look like client retries and so move the money again."""
+    return requests.repeated_postings(table(spark, tables_dir, "post_requests"), within_seconds)
+
+
 def stamp_lines(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     """tx_id, line id and creation time for every valid request."""
     return posting.stamp_lines(_valid(spark, tables_dir), at=at)
@@ -160,6 +165,7 @@ def account_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "account_key_collisions",
     "assign_event_seq",
+    "find_repeated_postings",
     "open_accounts",
     "parse_post_requests",
     "post_batch",

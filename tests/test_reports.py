@@ -80,3 +80,14 @@ def test_scans_prune_columns_and_push_filters(spark, tables):
 def test_hot_account_uses_partial_aggregation(spark, tables):
     plan = _plan(fact_jobs.facts_latest_balance(spark, tables))
     assert plan.count("SortAggregate") + plan.count("HashAggregate") + plan.count("ObjectHashAggregate") >= 2
+
+
+def test_backfill_adds_each_missing_transaction_once(spark, data_root, tmp_path):
+    for folder in ("sf0.001", "odd"):
+        tables_dir, root = str(data_root / folder), str(tmp_path / folder)
+        topic = {r.tx_id for r in decode_jobs.extract_facts_nullable(spark, tables_dir).collect() if r.tx_id}
+        stored = {r.tx_id for r in spark.read.parquet(f"{tables_dir}/tx_facts.parquet").select("tx_id").collect()}
+        added = fact_jobs.backfill_facts(spark, tables_dir, root).collect()
+        assert sorted(r.tx_id for r in added) == sorted(topic - stored)
+        assert all(r.source == "spark" and r.ingested_at for r in added)
+        assert fact_jobs.backfill_facts(spark, tables_dir, root).count() == 0
