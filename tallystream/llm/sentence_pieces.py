@@ -10,8 +10,10 @@ cheapest path.  An edge therefore extends a path only if merging its last two pi
 text gives these two pieces again.  One path alone meets this everywhere, and it is the result of
 merging the whole word.
 
-No piece has a blank after another character, so words (blanks and what follows them) are encoded
-alone.  Characters outside the vocabulary become one piece for each of their UTF-8 bytes.
+No piece has a blank after another character, and none joins letters with the punctuation
+or digits beside them, so words (blanks and what follows them) and the marks after them are encoded alone.
+Which characters never meet in a piece is read from the model.  Characters outside the vocabulary become
+one piece for each of their UTF-8 bytes.
 
 Defined cases: a null or empty text has no ids, and decodes to an empty text.  Decoding gives back
 every other text exactly, save that U+2581, the mark for a blank, decodes to a blank.
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -32,14 +34,36 @@ from pyspark.sql import functions as F
 from tallystream.llm.staging import corpus_table
 
 BLANK = "▁"
-WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
+#: ASCII characters that aren't letters.
+MARKS = frozenset(chr(c) for c in range(128) if not chr(c).isalpha())
 #: Words whose ids a task keeps at most, and characters that one suffix array indexes at most (but for a longer word).
 KNOWN_WORDS = 500_000
+#: Neighbouring pieces whose verdicts a task keeps at most (but for those of one suffix array).
+KNOWN_PAIRS = 2_000_000
 INDEXED_CHARS = 500_000
 UNKNOWN = -1
 NEVER = float("-inf")
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text where no piece goes on: before blanks, and between marks and all other characters.
+
+    A character that some piece puts beside a mark counts as a mark too.
+    """
+    beside: dict[str, set[str]] = {}
+    for piece in pieces:
+        for a, b in zip(piece, piece[1:]):
+            if BLANK not in (a, b):
+                beside.setdefault(a, set()).add(b)
+                beside.setdefault(b, set()).add(a)
+    marks, new = set(), set(MARKS)
+    while new:
+        marks |= new
+        new = set().union(*(beside.get(c, ()) for c in new)) - marks
+    some = re.escape("".join(sorted(marks)))
+    return re.compile(f"{BLANK}*(?:[{some}]+|[^{some}{BLANK}]+)|{BLANK}+")
+
+
 class Pieces:
     """The pieces of a model file, and the ids of words met so far."""
 
@@ -54,6 +78,7 @@ class Pieces:
         self.score = {text: model.get_score(i) for i, text in self.text.items()}
         self.octets = {i: text.replace(BLANK, " ").encode() for i, text in self.text.items()}
         self.octets |= {i: bytes([octet]) for octet, i in self.bytes.items()}
+        self.word = word_pattern(self.score)
         self.longest = max(map(len, self.score))
         self.ids = np.array(usual, np.int64)
         kind = f"<U{self.longest}"
@@ -104,6 +129,8 @@ class Pieces:
         """Whether merging two pieces as one text gives these two pieces again."""
         pairs, where = np.unique((before + 1 << 32) + after + 1, return_inverse=True)
         found = np.empty(len(pairs), bool)
+        if len(self.adjacent) > KNOWN_PAIRS:
+            self.adjacent.clear()
         for i, pair in enumerate(pairs.tolist()):
             known = self.adjacent.get(pair)
             if known is None:
@@ -181,7 +208,7 @@ class Pieces:
         return np.array(out, "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
+        split = [self.word.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         new = list(set().union(*split).difference(self.words))
         if len(self.words) + len(new) > KNOWN_WORDS:
             self.words.clear()

@@ -32,6 +32,12 @@ def test_matches_the_library_on_words_and_runs():
     check(["".join(draw.choice(parts) for _ in range(60)) for _ in range(300)])
 
 
+def test_matches_the_library_around_punctuation():
+    draw = random.Random(9)
+    parts = ["word", "und", "é", "漢", ".", ",", "!!", "»", "…", "’", "s", "7", "½", "\n", "\t", " ", "(", "–", "_", "e.g", "://"]
+    check(["".join(draw.choice(parts) for _ in range(40)) for _ in range(500)])
+
+
 def test_odd_rows(spark):
     texts = [None, "", " ", "a  b ", "x" * 20_000, "the end " * 20_000, "same", "same"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece string")
