@@ -141,7 +141,7 @@ class Pieces:
         return found[where]
 
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of every occurrence of every piece, sorted by start."""
+        """Start, length and id of every occurrence of every piece."""
         codes = np.frombuffer((text + "\0" * self.longest).encode("utf-32-le"), np.uint32)
         suffixes = np.lib.stride_tricks.sliding_window_view(codes, self.longest)[: len(text)]
         suffixes = np.ascontiguousarray(suffixes).view(f"<U{self.longest}").ravel()
@@ -151,9 +151,7 @@ class Pieces:
         counts = last - first
         piece = np.repeat(np.arange(len(counts)), counts)
         within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        start = order[first[piece] + within]
-        by_start = np.argsort(start, kind="stable")
-        return start[by_start], self.lengths[piece][by_start], self.ids[piece][by_start]
+        return order[first[piece] + within], self.lengths[piece], self.ids[piece]
 
     def learn(self, words: list[str]) -> None:
         """Encode new words together."""
@@ -164,14 +162,18 @@ class Pieces:
         word = np.searchsorted(ends, start, "right")
         inside = start + length <= ends[word]
         start, length, piece, word = start[inside], length[inside], piece[inside], word[inside]
-        bare = np.setdiff1d(np.arange(len(text)), start[length == 1])  # characters outside the vocabulary
+        outside = np.ones(len(text), bool)
+        outside[start[length == 1]] = False
+        bare = np.flatnonzero(outside)  # characters outside the vocabulary
         start, length = np.concatenate((start, bare)), np.concatenate((length, np.ones(len(bare), np.int64)))
         piece = np.concatenate((piece, np.full(len(bare), UNKNOWN)))
         word = np.concatenate((word, np.searchsorted(ends, bare, "right")))
-        # Relaxed by distance from the word's start, all words at once.
+        # Sorted and relaxed by position in the word, all words at once.
         depth = start - begins[word]
+        if depth.max() < 1 << 16:
+            depth = depth.astype(np.uint16)  # sorts several times faster
         order = np.argsort(depth, kind="stable")
-        cuts = np.searchsorted(depth[order], np.arange(depth.max() + 2))
+        cuts = np.searchsorted(depth[order], np.arange(int(depth.max()) + 2))
         reached = np.full(len(text) + 1, -2)  # the last piece of the path to each position of a word
         step = np.zeros(len(text) + 1, np.int64)
         for at in range(len(cuts) - 1):
