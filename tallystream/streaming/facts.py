@@ -21,13 +21,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.operators import envelope as env
 from tallystream.sources.facts_store import CLUSTER_BY
 from tallystream.sources.landing import land_in_order, read_change_stream
 from tallystream.sources.store import new_run_dir
 from tallystream.sources.tables import read_table
-from tallystream.streaming.runner import run_stream
+from tallystream.streaming.runner import run_stream, start_stream
 
 FACT_ROW = [
     "topic",
@@ -63,11 +64,26 @@ def _now_millis() -> datetime:
     return now.replace(microsecond=(now.microsecond // 1000) * 1000)
 
 
-def fact_batch_writer(path: str, sink: str):
-    """A ``foreachBatch`` function appending one path's facts under ``sink``."""
+def not_stored(rows: DataFrame, batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """Fact rows whose record no earlier micro-batch stored; reads only the batch's range of offsets."""
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    if not batch_id or low is None:
+        return rows
+    stored = rows.sparkSession.read.schema("topic string, partition int, offset long, batch long").parquet(sink)
+    earlier = stored.where((F.col("batch") < batch_id) & F.col("offset").between(low, high)).select(*env.POSITION)
+    return rows.join(earlier, env.POSITION, "left_anti")
+
+
+def fact_batch_writer(path: str, sink: str, once: bool = False):
+    """A ``foreachBatch`` function appending one path's facts under ``sink``.
+
+    With ``once`` a record that lands again in a later micro-batch gives no second row.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = facts_from_records(batch, path, _now_millis())
+        if once:
+            rows = not_stored(rows, batch, batch_id, sink)
         if path == "clickhouse_kafka":
             rows = rows.repartitionByRange(*CLUSTER_BY).sortWithinPartitions(*CLUSTER_BY)
         rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
@@ -99,6 +115,23 @@ def ingest_facts(
     return read_facts(spark, sink)
 
 
+def follow_facts(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    path: str = "spark",
+    reader: dict | None = None,
+    every: str = "10 seconds",
+) -> StreamingQuery:
+    """Start an ingest path that keeps taking what arrives at ``source`` until it is stopped.
+
+    For a Kafka topic, ``source`` is ``kafka:<bootstrap servers>`` and ``reader`` gives ``topic`` and ``starting``.
+    """
+    stream = read_change_stream(spark, source, **(reader or {}))
+    return start_stream(stream, fact_batch_writer(path, sink, once=True), checkpoint, every=every)
+
+
 def land_change_records(spark: SparkSession, tables_dir: str, dest: str, pieces: int = 4) -> Iterator[int]:
     """Land ``change_records`` in ``dest`` piece by piece (offset ranges per partition)."""
     return land_in_order(read_table(spark, tables_dir, "change_records"), dest, "offset", pieces, "partition")
@@ -132,6 +165,21 @@ def resume_facts_after_restart(spark: SparkSession, tables_dir: str, stop_at_bat
     return _run(spark, tables_dir, "spark", stop_at_batch=stop_at_batch)
 
 
+def follow_change_topic(spark: SparkSession, tables_dir: str, portions: int = 3) -> DataFrame:
+    """Facts from a topic that grows while the job runs; each portion lands once the one before is stored."""
+    root = new_run_dir(spark, "follow_change_topic")
+    arrivals = land_change_records(spark, tables_dir, f"{root}/topic", portions)
+    next(arrivals)
+    job = follow_facts(spark, f"{root}/topic", f"{root}/facts", f"{root}/checkpoint", every="1 second")
+    try:
+        job.processAllAvailable()
+        for _ in arrivals:
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    return read_facts(spark, f"{root}/facts")
+
+
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag union of the three ingest paths' facts over the whole topic.
 

@@ -203,3 +203,20 @@ def test_a_followed_stream_takes_what_arrives_later(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert sorted(seen) == [0, 1, 2, 3, 4]
+
+
+def test_following_the_topic_stores_each_record_once(spark, tables):
+    assert _bag(facts.follow_change_topic(spark, tables), FACT) == _bag(_inserts_nullable(spark, tables), FACT)
+
+
+def test_a_record_that_lands_again_later_counts_once(spark, tables, tmp_path):
+    records = spark.read.parquet(f"{tables}/change_records.parquet").where("partition = 0 AND offset < 40")
+    folder = str(tmp_path / "topic")
+    records.where("offset < 30").write.parquet(folder)
+    job = facts.follow_facts(spark, folder, str(tmp_path / "facts"), str(tmp_path / "checkpoint"), every="1 second")
+    job.processAllAvailable()
+    records.where("offset >= 20").write.mode("append").parquet(folder)
+    job.processAllAvailable()
+    job.stop()
+    stored = [r.offset for r in facts.read_facts(spark, str(tmp_path / "facts")).collect()]
+    assert len(stored) == len(set(stored)) and max(stored) >= 30
