@@ -57,11 +57,20 @@ def is_single_object(text: Column) -> Column:
     on after it.  Anything after the first object breaks that wrapper or adds
     an item.  The items' fields are skipped, not read.
     """
-    wrapped = F.from_json(
+    return holds_one_object(as_only_item(text))
+
+
+def as_only_item(text: Column) -> Column:
+    """The parse that :func:`is_single_object` judges, for callers that store it first."""
+    return F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit('],"end":true}')),
         "items ARRAY<STRUCT<`_none`: STRING>>, end BOOLEAN, `_corrupt` STRING",
         STRICT_JSON,
     )
+
+
+def holds_one_object(wrapped: Column) -> Column:
+    """Whether a parse by :func:`as_only_item` found one object and nothing else."""
     single = wrapped["_corrupt"].isNull() & (F.size(wrapped["items"]) == 1) & wrapped["items"][0].isNotNull() & wrapped["end"]
     return F.coalesce(single, F.lit(False))
 

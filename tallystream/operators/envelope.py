@@ -26,7 +26,7 @@ from tallystream.functions import (
     non_empty,
     parse_object,
 )
-from tallystream.functions.json_fields import STRICT_JSON, is_single_object
+from tallystream.functions.json_fields import STRICT_JSON, as_only_item, holds_one_object
 
 POSITION = ["topic", "partition", "offset"]
 ROW_FIELDS = ["id", "account_id", "tx_id", "amount_cents", "event_seq", "balance_after", "created_at"]
@@ -71,9 +71,10 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``source_db``/``source_table`` and ``source_ts_ms`` (the source commit
     time in epoch milliseconds).
 
-    Each value is parsed once into typed structs; only values that do not
+    Each value is parsed once into typed structs, and once more without its
+    fields to rule out text after the object; only values that do not
     fit that shape (malformed text, or a payload, after image or source that
-    is not an object) are parsed a second time into VARIANT fields.  The
+    is not an object) are parsed again into VARIANT fields.  The
     parses are materialized (filters cannot copy them); field extraction is
     a plain projection, so unused fields are pruned.
     """
@@ -86,13 +87,14 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("value").isNull().alias("tombstone"),
         text.alias("_text"),
         fast.alias("_f"),
+        as_only_item(text).alias("_item"),
     )
     fast_ok = F.col("_f").isNotNull() & F.col("_f._corrupt").isNull()
     general = F.when(
         F.col("_f").isNotNull() & ~fast_ok,
         parse_object(F.col("_text"), ["op", "before", "after", "source", "payload"]),
     )
-    closed = is_single_object(F.col("_text"))
+    closed = holds_one_object(F.col("_item"))
     reparsed = materialize(
         parsed,
         *[F.col(c) for c in carried],

@@ -61,9 +61,9 @@ def _plan(df):
 def test_decoding_parses_each_value_once_without_python(spark, tables):
     kept = env.require_after(env.filter_inserts(decoded_records(spark, tables)))
     plan = _plan(env.extract_facts(kept))
-    # One typed parse per record, plus a general parse guarded to run only
-    # for records the typed parse rejects.
-    assert plan.count("from_json") == 2
+    # One typed parse per record and one that looks for text after the object, plus a
+    # general parse guarded to run only for records the typed parse rejects.
+    assert plan.count("from_json") == 3
     assert "THEN from_json" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
