@@ -2,12 +2,13 @@
 
 A page is cut into blocks of text at block-level tags.  The first pass looks at each block
 alone: link density, length and the share of stop words make it text, boilerplate or undecided.
-The second pass gives each undecided block the label of its nearest decided neighbours.
+The second pass settles each undecided block by its decided neighbours.
 
 A page's own markup narrows both passes.  Menus, page headers and footers, sidebars, notices,
 adverts, forms and reader comments are boilerplate wherever their tags, classes or roles say so.
-Neighbours are looked for within the same region (an article, or what surrounds it), and an
-article in which nothing is decided counts as text.
+Neighbours are looked for within the same region (an article, or what surrounds it).  In an
+article, undecided blocks are text unless they are a few words between boilerplate.  Elsewhere long
+blocks are text, too, where stop words say nothing because the language has none listed.
 
 Defined cases: a null or empty page gives an empty text.  Broken or unclosed tags are read as a
 browser would read them.  Rows are handled alone, so repeated rows give repeated results.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -146,28 +148,51 @@ def first_label(text: str, link_chars: int, region: str) -> int:
     return TEXT if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_WORD_DENSITY * len(words) else UNDECIDED
 
 
-def nearest_labels(labels: list[int], regions: list[tuple[str, int]]) -> list[int]:
-    """Undecided blocks take the nearest decided label of their region, and text wins a tie.
+def settle_article(blocks: list[int], labels: list[int], sizes: list[int]) -> None:
+    """Undecided blocks of an article are text, save for a few words between boilerplate on both sides."""
+    runs = [(label, list(run)) for label, run in groupby(blocks, key=labels.__getitem__)]
+    for at, (label, run) in enumerate(runs):
+        if label == UNDECIDED:
+            enclosed = 0 < at < len(runs) - 1 and runs[at - 1][0] == runs[at + 1][0] == BOILERPLATE
+            label = BOILERPLATE if enclosed and sum(sizes[b] for b in run) < SHORT_CHARS else TEXT
+            for block in run:
+                labels[block] = label
+
 
-    In a region with nothing decided, an article is text and anything else is boilerplate.
+def settle_surroundings(blocks: list[int], labels: list[int], sizes: list[int]) -> None:
+    """Outside articles, undecided blocks take the nearest decided label, and text wins a tie.
+
+    Where most of the long text lacks stop words, it is in another language or full of figures,
+    and its long blocks are text.  With nothing decided, all is boilerplate.
     """
+    long = [at for at in blocks if labels[at] != BOILERPLATE and sizes[at] >= SHORT_CHARS]
+    unread = [at for at in long if labels[at] == UNDECIDED]
+    if 2 * sum(sizes[at] for at in unread) > sum(sizes[at] for at in long):
+        for at in unread:
+            labels[at] = TEXT
     far = len(labels) + 1
-    nearest = [{TEXT: far, BOILERPLATE: far} for _ in labels]
-    for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
-        last: dict[tuple[str, int], dict[int, int]] = {}
+    nearest = {at: {TEXT: far, BOILERPLATE: far} for at in blocks if labels[at] == UNDECIDED}
+    for order in (blocks, blocks[::-1]):
+        last: dict[int, int] = {}
         for at in order:
-            seen = last.setdefault(regions[at], {})
-            for label, where in seen.items():
-                nearest[at][label] = min(nearest[at][label], abs(at - where))
             if labels[at] != UNDECIDED:
-                seen[labels[at]] = at
-    out = []
-    for label, region, near in zip(labels, regions, nearest):
-        if label == UNDECIDED:
-            decided = min(near.values()) < far
-            label = TEXT if (near[TEXT] <= near[BOILERPLATE] if decided else region[0] == "article") else BOILERPLATE
-        out.append(label)
-    return out
+                last[labels[at]] = at
+                continue
+            for label, where in last.items():
+                nearest[at][label] = min(nearest[at][label], abs(at - where))
+    for at, near in nearest.items():
+        labels[at] = TEXT if near[TEXT] < far and near[TEXT] <= near[BOILERPLATE] else BOILERPLATE
+
+
+def settled_labels(labels: list[int], sizes: list[int], regions: list[tuple[str, int]]) -> list[int]:
+    """The labels with each undecided block settled within its region."""
+    labels = list(labels)
+    members: dict[tuple[str, int], list[int]] = {}
+    for at, region in enumerate(regions):
+        members.setdefault(region, []).append(at)
+    for (kind, _), blocks in members.items():
+        (settle_article if kind == "article" else settle_surroundings)(blocks, labels, sizes)
+    return labels
 
 
 def main_text(html: str | None) -> str:
@@ -177,7 +202,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     labels = [first_label(text, links, region[0]) for text, links, region in parser.found]
-    labels = nearest_labels(labels, [region for _, _, region in parser.found])
+    labels = settled_labels(labels, [len(text) for text, _, _ in parser.found], [region for _, _, region in parser.found])
     return "\n".join(text for (text, _, _), label in zip(parser.found, labels) if label == TEXT)
 
 

@@ -29,6 +29,22 @@ def test_short_articles_and_broken_pages():
     assert main_text(f"<main><p>{LONG * 3000}</main>") == LONG * 3000
 
 
+def test_languages_without_listed_stop_words():
+    foreign = "Kaupungin vanhin silta avattiin viime viikolla uudelleen liikenteelle pitkän korjauksen jälkeen."
+    link = "<p><a href=/b>Lue lisää</a></p>"
+    body = f"<h2>Silta</h2>{link}<p>{foreign}</p>{link}<p>{foreign}</p><p>Loppu.</p>"
+    assert main_text(f"<article>{body}</article>") == f"Silta\n{foreign}\n{foreign}\nLoppu."
+    assert main_text(f"<p>{foreign}</p>{link}<p>{foreign}</p>") == f"{foreign}\n{foreign}"
+    assert main_text(f"<p>{foreign}</p>") == foreign
+
+
+def test_links_around_short_lines():
+    link = "<p><a href=/b>Read more</a></p>"
+    verse = [f"Line {i} of a short poem" for i in range(8)]
+    assert main_text(f"<article>{link}{''.join(f'<p>{v}</p>' for v in verse)}{link}</article>") == "\n".join(verse)
+    assert main_text(f"<article><p>{LONG}</p>{link}<p>or</p>{link}</article>") == LONG
+
+
 def test_rows_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (2, None)], "page_id long, html string")
     rows = with_main_text(pages).collect()
