@@ -6,6 +6,7 @@ The second pass settles each undecided block by its decided neighbours.
 
 A page's own markup narrows both passes.  Menus, page headers and footers, sidebars, notices,
 adverts, forms and reader comments are boilerplate wherever their tags, classes or roles say so.
+An article inside a region that only a class or id sets aside still counts if it is the page's own.
 Neighbours are looked for within the same region (an article, or what surrounds it).  In an
 article, undecided blocks are text unless they are a few words between boilerplate.  Elsewhere long
 blocks are text, too, where stop words say nothing because the language has none listed.
@@ -17,6 +18,7 @@ browser would read them.  Rows are handled alone, so repeated rows give repeated
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import groupby
 
@@ -48,12 +50,16 @@ HIDDEN_TAGS = frozenset("audio canvas embed head iframe math noscript object scr
 #: Tags and roles of regions that are not part of an article.
 SIDE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 SIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words in a class or id that mark such regions.
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|pagination|popup|promo\w*|related|replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words that mark such regions as the first or last word of a class or id, as in ``share-buttons`` and ``post-comments``.
+SIDE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notices?|pagination|popup|promo\w*|related|replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
+#: Words after them that only say which box it is.
+BOX_WORD = re.compile(r"\d+(?:x\d+)?|area|bar|block|bottom|box|buttons?|container|dialog|inner|left|links?|list|outer|panel|right|section|slot|top|wrap|wrapper")
+#: Words of names that tell how the page around such a region looks, as in ``has-sidebar``, ``layout-sidebar-left`` and ``menu-open``.
+LAYOUT_WORDS = frozenset("has hide layout no not show with without".split())
+LAYOUT_ENDS = frozenset("active app closed collapsed disabled enabled expanded off on open opened page policy site template visible".split())
 #: Tags without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -64,8 +70,25 @@ STOP_WORD_DENSITY = 0.2
 TEXT, BOILERPLATE, UNDECIDED = 1, -1, 0
 
 
+@lru_cache(4096)
+def names_side(names: str) -> bool:
+    """Whether a class or id attribute marks a region that is not part of an article."""
+    for name in names.lower().split():
+        words = [word for word in re.split("[_-]+", name) if word]
+        while len(words) > 1 and BOX_WORD.fullmatch(words[-1]):
+            words.pop()
+        around = not LAYOUT_WORDS.isdisjoint(re.split("[_-]+", name.split("__")[-1])) or "content-sidebar" in name
+        if words and not around and words[-1] not in LAYOUT_ENDS and any(SIDE_WORD.fullmatch(words[at]) for at in (0, -1)):
+            return True
+    return False
+
+
 class Blocks(HTMLParser):
-    """Collects (text, characters in links, region) for each block of a page."""
+    """Collects (text, characters in links, region) for each block of a page.
+
+    Regions are of the kinds page, article, side (by tag or role), named (a side region by class
+    or id alone) and enclosed (an article in a named region).
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -101,15 +124,20 @@ class Blocks(HTMLParser):
 
     def region_kind(self, tag: str, attrs: dict[str, str | None]) -> str | None:
         """The kind of region that a tag opens, if it opens one."""
-        if self.region[0] == "side" or tag in ("html", "body"):
+        within = self.region[0]
+        if within == "side" or tag in ("html", "body"):
             return None
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
         role = (attrs.get("role") or "").lower()
-        if tag in SIDE_TAGS or role in SIDE_ROLES or (tag == "header" and self.region[0] == "page"):
+        if tag in SIDE_TAGS or role in SIDE_ROLES or (tag == "header" and within == "page"):
             return "side"
-        if tag in ("article", "main") or role in ("article", "main"):
+        named = bool(attrs) and tag in BLOCK_TAGS and any(names_side(attrs.get(key) or "") for key in ("class", "id"))
+        if tag == "main" or role == "main":
             return "article"
-        return "side" if len(names) > 1 and tag in BLOCK_TAGS and SIDE_NAMES.search(names) else None
+        if tag == "article" or role == "article":
+            if within == "named" and named:
+                return None
+            return "enclosed" if within in ("named", "enclosed") else "article"
+        return "named" if named and within != "named" else None
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -136,6 +164,19 @@ class Blocks(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
+def settled_regions(found: list[tuple[str, int, tuple[str, int]]]) -> list[tuple[str, int]]:
+    """The region of each block as page, article or side.
+
+    Articles in a named region are teasers or comments if a paragraph stands in an article elsewhere.
+    Otherwise the name was that of a wrapper, and they are the page's articles.
+    """
+    elsewhere = any(
+        kind == "article" and len(text) >= SHORT_CHARS and links <= LINK_DENSITY * len(text) for text, links, (kind, _) in found
+    )
+    kinds = {"named": "side", "enclosed": "side" if elsewhere else "article"}
+    return [(kinds.get(kind, kind), number) for _, _, (kind, number) in found]
+
+
 def first_label(text: str, link_chars: int, region: str) -> int:
     """What a block is by itself."""
     if region == "side" or link_chars > LINK_DENSITY * len(text):
@@ -201,8 +242,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    labels = [first_label(text, links, region[0]) for text, links, region in parser.found]
-    labels = settled_labels(labels, [len(text) for text, _, _ in parser.found], [region for _, _, region in parser.found])
+    regions = settled_regions(parser.found)
+    labels = [first_label(text, links, kind) for (text, links, _), (kind, _) in zip(parser.found, regions)]
+    labels = settled_labels(labels, [len(text) for text, _, _ in parser.found], regions)
     return "\n".join(text for (text, _, _), label in zip(parser.found, labels) if label == TEXT)
 
 

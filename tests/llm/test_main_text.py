@@ -45,6 +45,24 @@ def test_links_around_short_lines():
     assert main_text(f"<article><p>{LONG}</p>{link}<p>or</p>{link}</article>") == LONG
 
 
+def test_layout_names_on_wrappers():
+    for name in ("content has-sidebar", "no-sidebar", "layout-sidebar-left", "social-enabled", "with-related-posts", "content-sidebar-wrap", "menu-open"):
+        assert main_text(f'<div class="{name}"><p>{LONG}</p></div>') == LONG, name
+        assert main_text(f'<div id="{name}"><article><p>{LONG}</p></article></div>') == LONG, name
+    for name in ("sidebar", "sidebar-left", "post-comments", "comment-12", "share-buttons", "cookie-law-info-bar", "layout__sidebar", "ad-300x250"):
+        assert main_text(f'<p>{LONG}</p><div class="box {name}"><p>Not this. {LONG}</p></div>') == LONG, name
+
+
+def test_articles_in_regions_set_aside_by_name():
+    post = f"<article><p>{LONG}</p></article>"
+    other = f"<p>Another one. {LONG}</p>"
+    assert main_text(f'<div class="sidebar">{post}</div>') == LONG
+    assert main_text(f'<div class="related"><div class="ad">{other}</div><main><p>{LONG}</p></main></div>') == LONG
+    assert main_text(f'{post}<div class="related-posts"><article>{other}</article></div>') == LONG
+    assert main_text(f'<p>{LONG}</p><div id="comments"><article class="comment">{other}</article></div>') == LONG
+    assert main_text(f'<aside class="sidebar">{post}</aside>') == ""
+
+
 def test_rows_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (2, None)], "page_id long, html string")
     rows = with_main_text(pages).collect()
