@@ -18,6 +18,7 @@ browser would read them.  Rows are handled alone, so repeated rows give repeated
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import groupby
@@ -62,6 +63,29 @@ LAYOUT_WORDS = frozenset("has hide layout no not show with without".split())
 LAYOUT_ENDS = frozenset("active app closed collapsed disabled enabled expanded off on open opened page policy site template visible".split())
 #: Tags without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags that may stand in a page's head; any other ends it.
+HEAD_TAGS = frozenset("base head html link meta noscript script style template title".split())
+
+CELL = (frozenset("caption td th".split()), HIDDEN_TAGS | {"table"})
+ROW = (frozenset(["tr"]), CELL[1])
+ROWS = (frozenset("tbody tfoot thead".split()), CELL[1])
+ITEM_LIMITS = (BLOCK_TAGS | HIDDEN_TAGS) - {"address", "div", "p"}
+PARAGRAPH = (frozenset("p"), HIDDEN_TAGS | frozenset("button caption table td th".split()))
+#: For each start tag, the open elements that it ends and those beyond which it ends none.
+IMPLIED_ENDS = dict.fromkeys(
+    BLOCK_TAGS - frozenset("body button caption head html legend option select tbody td textarea tfoot th thead title tr".split()), (PARAGRAPH,)
+) | {
+    "li": ((frozenset(["li"]), ITEM_LIMITS), PARAGRAPH),
+    "dt": ((frozenset(["dd", "dt"]), ITEM_LIMITS), PARAGRAPH),
+    "dd": ((frozenset(["dd", "dt"]), ITEM_LIMITS), PARAGRAPH),
+    "option": ((frozenset(["option"]), BLOCK_TAGS | HIDDEN_TAGS),),
+    "td": (CELL,),
+    "th": (CELL,),
+    "tr": (CELL, ROW),
+    "tbody": (CELL, ROW, ROWS),
+    "tfoot": (CELL, ROW, ROWS),
+    "thead": (CELL, ROW, ROWS),
+}
 
 LINK_DENSITY = 0.5
 SHORT_CHARS = 70
@@ -94,6 +118,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, tuple[str, int]]] = []
         self.open: list[tuple[str, tuple[str, int]]] = []
+        self.counts: defaultdict[str, int] = defaultdict(int)
         self.region = ("page", 0)
         self.regions = 0
         self.parts: list[str] = []
@@ -110,11 +135,16 @@ class Blocks(HTMLParser):
             self.end_block()
             if tag == "body":
                 self.close_to("head")
+            for ended, limits in IMPLIED_ENDS.get(tag, ()):
+                self.close_implied(ended, limits)
         elif tag == "br":
             self.parts.append(" ")
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.close_to("head")
         if tag in VOID_TAGS:
             return
         self.open.append((tag, self.region))
+        self.counts[tag] += 1
         self.hidden += tag in HIDDEN_TAGS
         self.links += tag == "a"
         kind = self.region_kind(tag, dict(attrs))
@@ -148,15 +178,31 @@ class Blocks(HTMLParser):
         """Close the innermost open ``tag`` and all within it; an end tag without a start is ignored."""
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                for name, region in reversed(self.open[at:]):
-                    self.hidden -= name in HIDDEN_TAGS
-                    self.links -= name == "a"
-                    self.region = region
-                del self.open[at:]
+                self.close_from(at)
                 return
             if self.open[at][0] in ("article", "main", "body") and tag not in BLOCK_TAGS:
                 return
 
+    def close_implied(self, ended: frozenset[str], limits: frozenset[str]) -> None:
+        """Close the innermost open element of ``ended``, whose end tag was left out, if no limit stands between."""
+        if not any(map(self.counts.__getitem__, ended)):
+            return
+        for at in range(len(self.open) - 1, -1, -1):
+            name = self.open[at][0]
+            if name in ended:
+                self.close_from(at)
+                return
+            if name in limits:
+                return
+
+    def close_from(self, at: int) -> None:
+        for name, region in reversed(self.open[at:]):
+            self.counts[name] -= 1
+            self.hidden -= name in HIDDEN_TAGS
+            self.links -= name == "a"
+            self.region = region
+        del self.open[at:]
+
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)

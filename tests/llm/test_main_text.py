@@ -63,6 +63,22 @@ def test_articles_in_regions_set_aside_by_name():
     assert main_text(f'<aside class="sidebar">{post}</aside>') == ""
 
 
+def test_end_tags_left_out():
+    ad = "<{0} class=ad>Buy it now."
+    for tag, around in (("p", "article"), ("li", "ul"), ("dd", "dl"), ("td", "table"), ("tr", "table"), ("tbody", "table")):
+        assert main_text(f"<{around}>{ad.format(tag)}<{tag}>{LONG}<{tag}>{LONG}</{around}>") == f"{LONG}\n{LONG}", tag
+    assert main_text(f"<dl>{ad.format('dt')}<dd>{LONG}</dl>") == LONG
+    assert main_text(f"{ad.format('p')}<div>{LONG}</div>") == LONG
+    assert main_text(f"<title>Title</title><head><meta charset=utf-8><title>Title</title><p>{LONG}") == LONG
+
+
+def test_elements_inside_an_open_one_do_not_end_it():
+    assert main_text(f"<ul><li class=ad><ul><li>{LONG}</ul>{LONG}<li>{LONG}</ul>") == LONG
+    assert main_text(f"<table><tr class=ad><td><table><tr><td>{LONG}</table>{LONG}<tr><td>{LONG}</table>") == LONG
+    assert main_text(f"<p>{LONG}<noscript><p>Turn scripts on.</p></noscript>") == LONG
+    assert main_text(f"{'<div>' * 50000}<p>{LONG}") == LONG
+
+
 def test_rows_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (2, None)], "page_id long, html string")
     rows = with_main_text(pages).collect()
