@@ -6,7 +6,8 @@ texts that share most shingles differ in few bits.  Fingerprints within
 
 Searching works on distinct fingerprints.  Their 64 bits are cut into
 ``max_bits + 1`` bands; two linked fingerprints agree on at least one whole
-band, so each band value is a shard that can be searched alone.  A shard is
+band, so each band value is a shard that can be searched alone.  A shard of many
+fingerprints is cut again by the bits that they don't yet share.  A shard is
 searched with a BK-tree: children are keyed by their Hamming distance to the
 parent, and only edges within the radius are followed.  All fingerprints of a
 shard descend together.  Shards are shuffled, not broadcast, because
@@ -23,11 +24,12 @@ count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.staging import corpus_table, staged, utf8
@@ -35,6 +37,8 @@ from tallystream.llm.staging import corpus_table, staged, utf8
 HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 2
+#: Fingerprints in a shard beyond which it is cut again.
+CROWD = 10000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -58,14 +62,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def linked_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of distinct fingerprints at most ``radius`` bits apart, from a BK-tree.
+def later_neighbours(prints: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each distinct fingerprint, the later ones at most ``radius`` bits apart, from a BK-tree.
 
     Each node takes the first fingerprint of its subtree as parent and hands the others
     down by their distance to it.  The searching fingerprints follow the edges that the
     triangle inequality leaves open.  A pair is found from the later fingerprint.
     """
-    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     everyone = np.arange(len(prints))
     below = [(everyone, everyone)]
     while below:
@@ -75,9 +78,7 @@ def linked_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarra
         if not len(searching):
             continue
         distance = np.bitwise_count(prints[searching] ^ prints[node]).astype(np.int16)
-        hits = searching[distance <= radius]
-        found_a.append(np.full(len(hits), node))
-        found_b.append(hits)
+        yield int(node), searching[distance <= radius]
         rest = members[1:]
         if not len(rest):
             continue
@@ -87,11 +88,16 @@ def linked_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarra
             near = searching[np.abs(distance - np.int16(key)) <= radius]
             if len(near):
                 below.append((child, near))
-    return np.concatenate(found_a), np.concatenate(found_b)
+
+
+def linked_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of distinct fingerprints at most ``radius`` bits apart."""
+    found = [(np.full(len(hits), node), hits) for node, hits in later_neighbours(prints, radius)]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
 
 
 def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """A tree of links for each connected set in a shard: enough to connect it, never all pairs."""
+    """A tree of links for each connected set in a shard: enough to connect it, never all pairs at once."""
     parent = list(range(len(prints)))
 
     def root(x: int) -> int:
@@ -101,25 +107,51 @@ def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
         return x
 
     links = []
-    for a, b in zip(*(side.tolist() for side in linked_pairs(prints, radius))):
-        ra, rb = root(a), root(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-            links.append((a, b))
+    for a, hits in later_neighbours(prints, radius):
+        for b in hits.tolist():
+            ra, rb = root(a), root(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+                links.append((a, b))
     return links
 
 
-def shard_links(nodes: DataFrame, max_bits: int) -> DataFrame:
+@lru_cache(None)
+def finer_masks(mask: int, parts: int) -> list[int]:
+    """``mask`` with each of ``parts`` equal cuts of its free bits added, as signed 64-bit numbers."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    masks = [mask % 2**64 | sum(1 << int(bit) for bit in cut) for cut in np.array_split(free, parts)]
+    return [m - 2**64 if m >> 63 else m for m in masks]
+
+
+def shards_of(nodes: DataFrame, max_bits: int, crowd: int) -> DataFrame:
+    """The nodes once for each shard (mask, value): the fingerprints that have ``value`` in the bits of ``mask``.
+
+    Linked fingerprints of a shard differ in at most ``max_bits`` of its free bits, so with
+    these cut into ``max_bits + 1`` they still share a whole cut.
+    """
+    parts = max_bits + 1
+
+    @F.arrow_udf("array<long>")
+    def finer(masks: pa.Array) -> pa.Array:
+        return pa.array([finer_masks(mask, parts) for mask in masks.to_pylist()], pa.list_(pa.int64()))
+
+    def cut(rows: DataFrame, masks: Column) -> DataFrame:
+        return rows.select("node", "print", F.explode(masks).alias("mask")).withColumn("value", F.expr("print & mask"))
+
+    shards, done = cut(nodes, F.array(*map(F.lit, finer_masks(0, parts)))), None
+    while True:
+        large = shards.groupBy("mask", "value").count().where((F.col("count") > crowd) & (F.bit_count("mask") <= 64 - parts))
+        large = staged(large.select("mask", "value"), "crowded_shards")
+        if large.isEmpty():
+            return done.unionAll(shards) if done else shards
+        small = shards.join(large, ["mask", "value"], "left_anti").select("node", "print", "mask", "value")
+        done = done.unionAll(small) if done else small
+        shards = staged(cut(shards.join(large, ["mask", "value"], "left_semi"), finer("mask")), "shards")
+
+
+def shard_links(nodes: DataFrame, max_bits: int, crowd: int = CROWD) -> DataFrame:
     """Links (a, b), a > b, between the ``node`` ids of distinct fingerprints ``print``."""
-    bands = max_bits + 1
-    width = -(-64 // bands)
-    shards = nodes.select(
-        "node",
-        "print",
-        F.posexplode(
-            F.array(*(F.shiftrightunsigned("print", i * width).bitwiseAND((1 << min(width, 64 - i * width)) - 1) for i in range(bands)))
-        ).alias("band", "value"),
-    )
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +159,8 @@ def shard_links(nodes: DataFrame, max_bits: int) -> DataFrame:
         carried: list[np.ndarray] = []
 
         def links_of(rows: list[np.ndarray]) -> pa.RecordBatch:
-            node, prints, band, value = rows
-            cuts = np.flatnonzero((np.diff(band) != 0) | (np.diff(value) != 0)) + 1
+            node, prints, mask, value = rows
+            cuts = np.flatnonzero((mask[1:] != mask[:-1]) | (value[1:] != value[:-1])) + 1
             bounds = np.concatenate(([0], cuts, [len(node)]))
             out = []
             for at in np.flatnonzero(np.diff(bounds) > 1):
@@ -143,7 +175,7 @@ def shard_links(nodes: DataFrame, max_bits: int) -> DataFrame:
             )
 
         for batch in batches:
-            rows = [batch[c].to_numpy(zero_copy_only=False) for c in ("node", "print", "band", "value")]
+            rows = [batch[c].to_numpy(zero_copy_only=False) for c in ("node", "print", "mask", "value")]
             if carried:
                 rows = [np.concatenate(pair) for pair in zip(carried, rows)]
             if not len(rows[0]):
@@ -156,7 +188,10 @@ def shard_links(nodes: DataFrame, max_bits: int) -> DataFrame:
             yield links_of(carried)
 
     return (
-        shards.repartition(parts, "band", "value").sortWithinPartitions("band", "value").mapInArrow(search, "a long, b long")
+        shards_of(nodes, max_bits, crowd)
+        .repartition(parts, "mask", "value")
+        .sortWithinPartitions("mask", "value")
+        .mapInArrow(search, "a long, b long")
     )
 
 

@@ -7,7 +7,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallystream.llm.simhash import components, drop_near_duplicates, fingerprint, linked_pairs, near_duplicate_groups
+from tallystream.llm.simhash import components, drop_near_duplicates, fingerprint, linked_pairs, near_duplicate_groups, shard_links, shards_of
 
 
 def plain_fingerprint(text: str) -> int:
@@ -43,6 +43,19 @@ def test_tree_finds_all_close_pairs():
     assert set(zip(*(side.tolist() for side in linked_pairs(prints, 2)))) == close
 
 
+def test_crowded_shards_are_cut_without_losing_links(spark):
+    draw = random.Random(8)
+    base = draw.getrandbits(64)
+    prints = list({base ^ sum(1 << b for b in draw.sample(range(22, 64), draw.randrange(6))) for _ in range(500)})
+    nodes = spark.createDataFrame([(i, p - 2**64 if p >> 63 else p) for i, p in enumerate(prints)], "node long, print long")
+    sizes = {(r.mask, r.value): r["count"] for r in shards_of(nodes, 2, 150).groupBy("mask", "value").count().collect()}
+    assert max(sizes.values()) <= 150
+    linked = [(a, b) for a in range(len(prints)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    found = [(r.a, r.b) for r in shard_links(nodes, 2, 150).collect()]
+    assert set(found) <= set(linked)
+    assert smallest_reachable(range(len(prints)), found) == smallest_reachable(range(len(prints)), linked)
+
+
 def test_groups_match_brute_force(spark):
     draw = random.Random(3)
     words = [f"w{i}" for i in range(400)]
