@@ -17,6 +17,8 @@ from tallystream.functions import commit_time, non_empty, utc_date
 
 FACT_COLUMNS = ["source", "tx_id", "account_id", "amount_cents", "event_seq", "balance_after"]
 VALUES = ["account_id", "amount_cents", "event_seq", "balance_after"]
+#: Frequent-items sketches that are left for the last merge.
+SKETCHES = 32
 
 
 def with_tx(facts: DataFrame) -> DataFrame:
@@ -87,13 +89,20 @@ def top_accounts(facts: DataFrame, k: int = 10) -> DataFrame:
 def top_accounts_approx(facts: DataFrame, k: int = 10, tracked: int = 100000) -> DataFrame:
     """Frequent accounts from a mergeable frequent-items sketch.
 
-    ``approx_top_k`` keeps at most ``tracked`` counters per partial
-    aggregate, so memory stays bounded however many accounts exist; its
-    count error shrinks as ``tracked`` grows.
+    A sketch keeps at most ``tracked`` counters, so memory stays bounded
+    however many accounts exist; its count error shrinks as ``tracked``
+    grows.  Input partitions are merged in ``SKETCHES`` groups first, so the
+    last task merges that many sketches however large the input is.
     """
-    sketch = with_account(facts).select(
-        F.expr(f"approx_top_k(account_id, {int(k)}, {int(tracked)})").alias("top")
+    groups = (
+        with_account(facts)
+        .select("account_id", (F.spark_partition_id() % SKETCHES).alias("part"))
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(account_id, {int(tracked)})").alias("sketch"))
     )
+    # Combining fails on no sketch at all; with a grouping key, no facts give no rows.
+    merged = groups.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    sketch = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     return sketch.select(F.inline("top")).select(
         F.col("item").alias("account_id"), F.col("count").cast("long").alias("facts")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from tallystream.operators import envelope as env
+from tallystream.operators.facts import top_accounts_approx
 from tallystream.plans import decode_jobs, fact_jobs, ledger_jobs
 from tallystream.plans.inputs import decoded_records
 
@@ -35,6 +36,14 @@ def test_top_accounts_approx_bounds(spark, tables):
             assert acc in got
 
 
+def test_top_accounts_approx_merges_in_groups(spark):
+    facts = spark.range(0, 3000, 1, 100).selectExpr("concat('a', cast(sqrt(id) as int)) as account_id")
+    top = top_accounts_approx(facts, 2)
+    assert [(r.account_id, r.facts) for r in top.collect()] == [("a53", 107), ("a52", 105)]
+    assert "approx_top_k_combine" in _plan(top)
+    assert top_accounts_approx(facts.limit(0)).collect() == []
+
+
 def test_lag_quantiles_approx_rank_error(spark, tables):
     lags = decoded_records(spark, tables)
     from tallystream.operators.records import capture_lags
