@@ -18,7 +18,7 @@ node to its smallest neighbour until nothing changes.
 
 Defined cases: a null or empty text has fingerprint zero and is linked like any
 other.  Rows without an id get a fingerprint and no group.  Rows that share an id
-count as one document.
+are told apart by their texts; rows equal in both count as one document.
 """
 
 from __future__ import annotations
@@ -221,44 +221,58 @@ def components(links: DataFrame) -> DataFrame:
         current = staged(inward.unionAll(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    shingle_words: int = SHINGLE_WORDS,
-    max_bits: int = MAX_BITS,
-) -> DataFrame:
-    """One row per document: its fingerprint (16 hex digits) and its group's smallest id."""
+def with_first_of_group(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """(id, text_hash, print, first) for each document; ``first`` is the smallest (id, text_hash) of its group."""
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         found = np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64)
         return pa.array(found.view(np.int64))
 
+    text = utf8(text_column)
     prints = staged(
-        docs.select(F.col(id_column).alias("id"), fingerprints(utf8(text_column)).alias("print")), "fingerprints"
+        docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), fingerprints(text).alias("print")), "fingerprints"
     )
     nodes = staged(
-        prints.where("id is not null").groupBy("print").agg(F.min("id").cast("long").alias("node")), "distinct_fingerprints"
+        prints.where("id is not null").groupBy("print").agg(F.min(F.struct("id", "text_hash")).alias("first")), "distinct_fingerprints"
     )
-    grouped = components(shard_links(nodes, max_bits))
-    labelled = staged(
-        nodes.join(grouped, "node", "left").select("print", F.coalesce("component", "node").alias("component_id")),
-        "fingerprint_groups",
+    grouped = components(shard_links(nodes.select(F.col("print").alias("node"), "print"), max_bits))
+    members = staged(
+        nodes.join(grouped.withColumnRenamed("node", "print"), "print", "left").select(
+            "print", "first", F.coalesce("component", "print").alias("component")
+        ),
+        "group_members",
     )
-    return prints.join(labelled, "print", "left").select(
+    firsts = staged(members.groupBy("component").agg(F.min("first").alias("first")), "first_of_groups")
+    labelled = staged(members.select("print", "component").join(firsts, "component").select("print", "first"), "fingerprint_groups")
+    return prints.join(labelled, "print", "left")
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """One row per document: its fingerprint (16 hex digits) and its group's smallest id."""
+    return with_first_of_group(docs, id_column, text_column, shingle_words, max_bits).select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"),
+        F.when(F.col("id").isNotNull(), F.col("first.id").cast("long")).alias("component_id"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without near copies, in their own columns; the smallest id of a group stays."""
-    dropped = (
-        near_duplicate_groups(docs, id_column, text_column).where(F.col(id_column) != F.col("component_id")).select(id_column)
+    dropped = staged(
+        with_first_of_group(docs, id_column, text_column, SHINGLE_WORDS, MAX_BITS)
+        .where("id != first.id or (id = first.id and text_hash != first.text_hash)")
+        .select(F.col("id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")),
+        "near_duplicates",
     )
-    return docs.join(staged(dropped, "near_duplicates"), id_column, "left_anti")
+    same = (F.col(id_column) == dropped["dropped_id"]) & (F.xxhash64(utf8(text_column)) == dropped["dropped_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def group_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

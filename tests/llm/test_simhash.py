@@ -79,6 +79,15 @@ def test_groups_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    draw = random.Random(4)
+    one, two, three = (" ".join(f"w{draw.randrange(400)}" for _ in range(300)) for _ in range(3))
+    rows = [(1, one), (5, one.upper()), (5, two), (7, three), (7, three.upper()), (9, two.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.lower()) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == [(1, one), (5, two), (7, three)]
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 90), (101, 90)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
