@@ -15,7 +15,7 @@ state, so a hot account is split across tasks and the requests shuffle once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import checked_long, commit_time, store_key, tx_id_for_request
@@ -140,12 +140,14 @@ def open_accounts(running: DataFrame, valid: DataFrame) -> DataFrame:
     return running.select("account_id", "balance_cents", "next_seq").unionByName(fresh)
 
 
-def update_running(running: DataFrame, valid: DataFrame, unique: bool = False) -> DataFrame:
+def update_running(running: DataFrame, valid: DataFrame, unique: bool = False, changed_with: Column | None = None) -> DataFrame:
     """Advance each account's balance and last sequence by a batch of valid requests.
 
     Untouched accounts carry over; existing accounts keep their stored
-    spelling and new ones take that of their lowest request_id.
+    spelling and new ones take that of their lowest request_id.  With ``changed_with``, an
+    aggregate over an account's requests, only accounts in the batch are returned, with that column.
     """
+    extra = [] if changed_with is None else [changed_with]
     batch = (
         valid.withColumn(_AK, store_key("account_id"))
         .groupBy(_AK)
@@ -153,10 +155,11 @@ def update_running(running: DataFrame, valid: DataFrame, unique: bool = False) -
             F.sum(F.col("amount_cents").cast("decimal(38,0)")).alias("_amount"),
             F.count(F.lit(1)).alias("_lines"),
             F.min_by("account_id", "request_id").alias("_spelling"),
+            *extra,
         )
     )
     state = keyed_running(running, unique)
-    merged = state.join(batch, _AK, "full")
+    merged = state.join(batch, _AK, "right" if extra else "full")
     return merged.select(
         F.coalesce(F.col("account_id"), F.col("_spelling")).alias("account_id"),
         checked_long(
@@ -167,4 +170,5 @@ def update_running(running: DataFrame, valid: DataFrame, unique: bool = False) -
         (F.coalesce(F.col("next_seq"), F.lit(0)) + F.coalesce(F.col("_lines"), F.lit(0)))
         .cast("long")
         .alias("next_seq"),
+        *batch.columns[4:],
     )

@@ -22,7 +22,9 @@ labels use the chunked keyed scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions import commit_time, store_key
@@ -64,11 +66,11 @@ def keyed_projection(projection: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def dedupe_tx(deliveries: DataFrame) -> DataFrame:
-    """The first delivery of each tx_id (lowest position), across all accounts."""
+def dedupe_tx(deliveries: DataFrame, *extra: Column) -> DataFrame:
+    """The first delivery of each tx_id (lowest position), across all accounts, with any ``extra`` aggregates."""
     row = F.struct(*[F.col(c) for c in DELIVERY])
-    first = keyed(deliveries).groupBy(_TK).agg(F.min_by(row, _position()).alias("d"))
-    return first.select(_TK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY])
+    first = keyed(deliveries).groupBy(_TK).agg(F.min_by(row, _position()).alias("d"), *extra)
+    return first.select(_TK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY], *first.columns[2:])
 
 
 def drop_processed(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
@@ -103,8 +105,8 @@ def fresh_deliveries(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
     return first.where(~F.col("d._marker")).select(_TK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY])
 
 
-def latest_per_account(fresh: DataFrame, first_by: str | None = None) -> DataFrame:
-    """Per account: the kept delivery with the highest sequence, earliest on ties.
+def latest_per_account(fresh: DataFrame, first_by: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
+    """Per account: the kept delivery with the highest sequence, earliest on ties, with any ``extra`` aggregates.
 
     Also returns ``first_account_id``, the spelling of the account's first
     kept delivery, which an inserted row takes.  Deliveries come in order of
@@ -118,17 +120,21 @@ def latest_per_account(fresh: DataFrame, first_by: str | None = None) -> DataFra
         .agg(
             F.min_by(row, rank).alias("d"),
             F.min_by("account_id", F.col(first_by) if first_by else _position()).alias("first_account_id"),
+            *extra,
         )
     )
-    return latest.select(_AK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY], "first_account_id")
+    return latest.select(_AK, *[F.col(f"d.{c}").alias(c) for c in DELIVERY], *latest.columns[2:])
 
 
-def upsert_projection(projection: DataFrame, latest: DataFrame, at=None, unique: bool = False) -> DataFrame:
+def upsert_projection(
+    projection: DataFrame, latest: DataFrame, at=None, unique: bool = False, changed_with: Sequence[str] | None = None
+) -> DataFrame:
     """Merge each account's latest event into the stored projection.
 
     New accounts are inserted; stored rows are overwritten only for a
     strictly greater sequence, and ``updated_at`` moves only on change.
-    ``unique`` says the stored rows are already one per account.
+    ``unique`` says the stored rows are already one per account.  With ``changed_with``,
+    only inserted and overwritten rows are returned, with these columns of ``latest``.
     """
     now = commit_time(at)
     stored = keyed_projection(projection, unique)
@@ -138,16 +144,18 @@ def upsert_projection(projection: DataFrame, latest: DataFrame, at=None, unique:
         F.col("event_seq").alias("_seq"),
         F.col("balance_after").alias("_bal"),
         F.col("tx_id").alias("_tx"),
+        *(changed_with or ()),
     )
-    merged = stored.join(ev, _AK, "full")
+    merged = stored.join(ev, _AK, "full" if changed_with is None else "right")
     absent = F.col("last_event_seq").isNull() & F.col("account_id").isNull()
     change = F.col("_seq").isNotNull() & (absent | (F.col("_seq") > F.col("last_event_seq")))
-    return merged.select(
+    return (merged if changed_with is None else merged.where(change)).select(
         F.when(absent, F.col("_new_account")).otherwise(F.col("account_id")).alias("account_id"),
         F.when(change, F.col("_bal")).otherwise(F.col("balance_cents")).alias("balance_cents"),
         F.when(change, F.col("_seq")).otherwise(F.col("last_event_seq")).alias("last_event_seq"),
         F.when(change, F.col("_tx")).otherwise(F.col("last_tx_id")).alias("last_tx_id"),
         F.when(change, now).otherwise(F.col("updated_at")).alias("updated_at"),
+        *(changed_with or ()),
     )
 
 

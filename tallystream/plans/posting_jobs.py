@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystream.functions import store_key
 from tallystream.operators import posting, reconcile, requests
 from tallystream.plans.inputs import table
+from tallystream.sources.keyed_state import HASH, KeyedTable, key_hash, with_key_hash
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import table_path
 
@@ -100,32 +102,52 @@ def post_batch(
     if store.is_committed(version):
         return
     prev = store.last_committed(before=version)
-    running = store.snapshot("running", prev)
     # Parse once: the parsed batch is written and read back by every output.
     store.write_table(version, "_parsed", requests.parse_post_requests(raw_requests))
     parsed = store.staged("_parsed", version)
     valid = requests.valid_requests(parsed)
+    by_key = "keyed" in store.note(prev)
+    if by_key:
+        state = KeyedTable(store, "running", "account_id")
+        named = valid.groupBy(store_key("account_id")).agg(key_hash("account_id"))
+        running = state.lookup(prev, named).drop(HASH)
+    else:
+        running = store.snapshot("running", prev)
     # Versions this store wrote hold one row per account; only the starting table is checked.
-    unique = prev > 0
+    unique = by_key or prev > 0
     lines = posting.post_lines(valid, running, at=at, unique=unique).select(*STORED_LINE_COLUMNS)
     store.write_table(version, "ledger", lines)
+    snapshots = {}
+    if by_key:
+        changed = posting.update_running(running, valid, unique, changed_with=key_hash("account_id"))
+        note = {**(note or {}), "keyed": state.change(version, prev, changed)}
+    else:
+        snapshots["running"] = posting.update_running(running, valid, unique)
     store.write(
         version,
-        snapshots={"running": posting.update_running(running, valid, unique)},
+        snapshots=snapshots,
         appends={
             "receipts": posting.receipts(store.staged("ledger", version)),
             "rejects": requests.rejected_requests(parsed),
         },
         note=note,
     )
+    if by_key:
+        store.remove_table("_parsed", version)
 
 
-def init_posting_store(spark: SparkSession, root: str, running: DataFrame | str) -> VersionedStore:
-    """A store whose version 0 holds the given running state (a frame, or a table path to adopt) and no lines."""
+def init_posting_store(spark: SparkSession, root: str, running: DataFrame | str, by_key: bool = False) -> VersionedStore:
+    """A store whose version 0 holds the given running state (a frame, or a table path to adopt) and no lines.
+
+    With ``by_key`` the state is copied and laid out for many small batches, each of which writes only its own accounts.
+    """
     store = VersionedStore(spark, root)
     if not store.is_committed(0):
-        snapshots = {}
-        if isinstance(running, str):
+        snapshots, note = {}, None
+        if by_key:
+            rows = posting.keyed_running(spark.read.parquet(running) if isinstance(running, str) else running).drop("_ak")
+            note = {"keyed": KeyedTable(store, "running", "account_id").start(with_key_hash(rows, "account_id"))}
+        elif isinstance(running, str):
             store.adopt({"running": running})
         else:
             snapshots["running"] = running
@@ -139,7 +161,7 @@ def init_posting_store(spark: SparkSession, root: str, running: DataFrame | str)
             "request_id bigint, received_at timestamp, account_id string, amount_cents bigint, "
             "reject_reason string",
         )
-        store.write(0, snapshots=snapshots, appends={"ledger": empty_lines, "rejects": empty_rejects})
+        store.write(0, snapshots=snapshots, appends={"ledger": empty_lines, "rejects": empty_rejects}, note=note)
     return store
 
 

@@ -1,8 +1,9 @@
 """Projection jobs: change deliveries applied to the latest-balance read model.
 
-State lives in a :class:`~tallystream.sources.store.VersionedStore`: the
-projection as one snapshot per version and the processed set as append-only
-``v=<n>`` partitions.  Applying a batch reads the last committed version and
+State lives in a :class:`~tallystream.sources.store.VersionedStore`.  For one
+batch on given tables, that is the projection as one snapshot per version and the processed set as append-only
+``v=<n>`` partitions.  For many small batches both are laid out by key, and a batch reads
+only files that may hold its ids and accounts and writes only what it changes.  Applying a batch reads the last committed version and
 writes the next one, so projection and processed set commit together, and a
 retried batch rewrites its own version (it reads only processed ids of
 earlier versions, so it never mistakes its own events for duplicates).
@@ -15,12 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.functions import store_key
+from tallystream.functions import commit_time, store_key
 from tallystream.operators import projection as proj
 from tallystream.operators import reconcile
 from tallystream.operators import records as rec
 from tallystream.operators.projection import DELIVERY, ORDER
 from tallystream.plans.inputs import change_deliveries, raw_deliveries, table
+from tallystream.sources.keyed_state import HASH, KeyedTable, key_hash, with_key_hash
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import empty, table_path
 
@@ -29,14 +31,24 @@ DEFAULT_LOOKUP = "ACC-CLEARING-0001 "
 
 
 def init_projection_store(
-    spark: SparkSession, root: str, projection: DataFrame | str, processed: DataFrame | str
+    spark: SparkSession, root: str, projection: DataFrame | str, processed: DataFrame | str, by_key: bool = False
 ) -> VersionedStore:
     """A store whose version 0 holds the given projection and processed set.
 
     Each may be a DataFrame (copied) or the path of a Parquet table (adopted
-    in place, without copying).
+    in place, without copying).  With ``by_key`` both are copied and laid out for many small batches.
     """
     store = VersionedStore(spark, root)
+    if by_key and not store.is_committed(0):
+        projection, processed = (spark.read.parquet(t) if isinstance(t, str) else t for t in (projection, processed))
+        accounts = proj.keyed_projection(projection).select(*PROJECTION_COLUMNS)
+        store.commit(
+            0,
+            {
+                "keyed": KeyedTable(store, "projection", "account_id").start(with_key_hash(accounts, "account_id"))
+                | KeyedTable(store, "processed", "tx_id").start(with_key_hash(processed.select("tx_id", "applied_at"), "tx_id"))
+            },
+        )
     if not store.is_committed(0):
         links, snapshots, appends = {}, {}, {}
         if isinstance(projection, str):
@@ -58,6 +70,8 @@ def apply_batch(store: VersionedStore, deliveries: DataFrame, version: int, at=N
     if store.is_committed(version):
         return
     prev = store.last_committed(before=version)
+    if "keyed" in store.note(prev):
+        return apply_small_batch(store, deliveries, version, prev, at)
     processed = store.appends("processed", prev)
     # The batch's kept deliveries feed both outputs, so they are written once and read back.
     store.write_table(version, "_fresh", proj.fresh_deliveries(deliveries, processed))
@@ -69,6 +83,22 @@ def apply_batch(store: VersionedStore, deliveries: DataFrame, version: int, at=N
     store.write(version, snapshots={"projection": new_projection}, appends={"processed": proj.new_processed(fresh, at)})
 
 
+def apply_small_batch(store: VersionedStore, deliveries: DataFrame, version: int, prev: int, at=None) -> None:
+    """Apply a batch to state that is laid out by key: look up its ids and accounts, and write what changes."""
+    processed, projection = KeyedTable(store, "processed", "tx_id"), KeyedTable(store, "projection", "account_id")
+    store.write_table(version, "_first", proj.dedupe_tx(deliveries, key_hash("tx_id")).drop("_tk"))
+    first = store.staged("_first", version)
+    seen = processed.lookup(prev, first).select(F.col(HASH).alias("_seen"), store_key("tx_id").alias("_tk"))
+    fresh = first.join(seen, (F.col(HASH) == F.col("_seen")) & (store_key("tx_id") == F.col("_tk")), "left_anti")
+    # The kept deliveries are stored as the processed set's new rows, and read back for the projection.
+    entries = processed.change(version, prev, fresh.withColumn("applied_at", commit_time(at)))
+    latest = proj.latest_per_account(store.staged("processed", version), extra=[key_hash("account_id")])
+    known = projection.lookup(prev, latest).drop(HASH)
+    changed = proj.upsert_projection(known, latest, at, unique=True, changed_with=[HASH])
+    store.commit(version, {"keyed": entries | projection.change(version, prev, changed)})
+    store.remove_table("_first", version)
+
+
 def _start_store(spark: SparkSession, tables_dir: str | None, job: str, store_root: str | None) -> VersionedStore:
     if tables_dir is None:
         projection, processed = empty(spark, "account_projection"), empty(spark, "processed_ids")

@@ -11,6 +11,9 @@ committed version is never rewritten.  Readers see only committed versions,
 and appends are read with a partition filter ``v <= n`` that Spark prunes
 at planning time.
 
+State that many small batches change is kept as a :class:`~tallystream.sources.keyed_state.KeyedTable`
+instead, which writes only the rows that a version changes.
+
 Version 0 may *adopt* existing tables (the stored state a job starts from)
 by recording their paths instead of copying them, so starting from a large
 processed set or projection costs nothing.
@@ -27,6 +30,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.sources.keyed_state import KeyedTable
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -91,6 +96,7 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def _marker(self, version: int) -> str:
         return f"{self.root}/_commits/v={version}"
@@ -121,6 +127,9 @@ class VersionedStore:
         linked = self._links().get(name)
         if version == 0 and linked:
             return self.spark.read.parquet(linked)
+        keyed = self.note(version).get("keyed", {}).get(name)
+        if keyed:
+            return KeyedTable(self, name, keyed["key"], keyed["exact"]).rows(version)
         return self.spark.read.parquet(f"{self.root}/{name}/v={version}")
 
     def appends(self, name: str, upto: int, since: int | None = None) -> DataFrame:
@@ -147,9 +156,19 @@ class VersionedStore:
     def table_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v={version}"
 
-    def write_table(self, version: int, name: str, df: DataFrame) -> None:
+    def write_table(self, version: int, name: str, df: DataFrame, **options: str) -> None:
         """Write (or rewrite) one table of an uncommitted version."""
-        df.write.mode("overwrite").parquet(self.table_path(name, version))
+        path = self.table_path(name, version)
+        df.write.mode("overwrite").options(**options).parquet(path)
+        self._written.add(path)
+
+    def remove_table(self, name: str, version: int) -> None:
+        """Remove a table that is no longer needed, if this object wrote it."""
+        path = self.table_path(name, version)
+        if path in self._written:
+            fs, p = _fs(self.spark, path)
+            fs.delete(p, True)
+            self._written.remove(path)
 
     def staged(self, name: str, version: int) -> DataFrame:
         """Read back a table written for a version that is not yet committed."""

@@ -1,8 +1,8 @@
 """Posting requests arriving as a stream.
 
 Each micro-batch of raw requests is posted on the running state of the last
-committed version and written as version ``batch_id + 1`` (lines appended,
-running state replaced, rejects appended) before Spark checkpoints the
+committed version and written as version ``batch_id + 1`` (lines and rejects appended, the
+running state of the batch's accounts changed) before Spark checkpoints the
 batch.  A batch posts in ascending ``request_id``.  A request that an earlier
 batch posted or rejected is skipped, so a redelivered request never posts
 twice, and one that arrives late is posted when it comes.
@@ -62,7 +62,7 @@ def run_posting_stream(
 def _run(spark: SparkSession, tables_dir: str, job: str, pieces: int = 4, **kw) -> DataFrame:
     root = new_run_dir(spark, job)
     arrivals = land_in_order(read_table(spark, tables_dir, "post_requests"), f"{root}/requests", "request_id", pieces)
-    store = init_posting_store(spark, f"{root}/state", table_path(tables_dir, "account_running"))
+    store = init_posting_store(spark, f"{root}/state", table_path(tables_dir, "account_running"), by_key=True)
     return run_posting_stream(spark, f"{root}/requests", store, f"{root}/checkpoint", arrivals=arrivals, **kw)
 
 

@@ -54,6 +54,7 @@ def _run(spark: SparkSession, tables_dir: str, job: str, **kw) -> DataFrame:
         f"{root}/state",
         table_path(tables_dir, "account_projection"),
         table_path(tables_dir, "processed_ids"),
+        by_key=True,
     )
     return run_projection_stream(spark, f"{root}/topic", store, f"{root}/checkpoint", arrivals=arrivals, **kw)
 

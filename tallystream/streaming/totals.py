@@ -2,9 +2,8 @@
 
 No watermark is set, so late rows always count.  Spark's state store keeps
 one row per account across micro-batches (partially aggregated within each
-batch before the shuffle); each batch's updated accounts are merged into a
-versioned snapshot of the totals, committed before the batch is
-checkpointed.
+batch before the shuffle); each batch writes the totals of the accounts it updated as a version of
+the stored table, committed before the batch is checkpointed.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import types as T
 
 from tallystream.functions import non_empty
 from tallystream.sources.landing import land_in_order, read_file_stream
+from tallystream.sources.keyed_state import HASH, KeyedTable
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import FACTS, read_table
 from tallystream.streaming.runner import run_stream
@@ -32,14 +32,17 @@ def running_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def _totals(store: VersionedStore) -> KeyedTable:
+    return KeyedTable(store, "totals", "account_id", exact=True)
+
+
 def totals_batch_writer(store: VersionedStore):
     def write(updated: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.is_committed(version):
             return
-        before = store.snapshot("totals", store.last_committed(before=version))
-        kept = before.join(updated.select("account_id"), "account_id", "left_anti")
-        store.write(version, snapshots={"totals": kept.unionByName(updated.select(*TOTAL_COLUMNS))})
+        changed = updated.select(*TOTAL_COLUMNS, F.xxhash64("account_id").alias(HASH))
+        store.commit(version, {"keyed": _totals(store).change(version, store.last_committed(before=version), changed)})
 
     return write
 
@@ -50,7 +53,8 @@ def stream_account_totals(spark: SparkSession, tables_dir: str, pieces: int = 4)
     facts = read_table(spark, tables_dir, "tx_facts").withColumn("_t", F.unix_millis("ingested_at"))
     arrivals = land_in_order(facts, f"{root}/facts", "_t", pieces)
     store = VersionedStore(spark, f"{root}/state")
-    store.write(0, snapshots={"totals": spark.createDataFrame([], "account_id string, facts bigint, amount_cents bigint")})
+    none = spark.createDataFrame([], f"account_id string, facts bigint, amount_cents bigint, {HASH} bigint")
+    store.commit(0, {"keyed": _totals(store).start(none)})
     landed_schema = T.StructType([*FACTS.fields, T.StructField("_t", T.LongType())])
     run_stream(
         lambda: running_totals(read_file_stream(spark, f"{root}/facts", landed_schema)),

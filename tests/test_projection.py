@@ -42,10 +42,20 @@ def test_golden_labels(spark):
     assert got == {i: g[4] for i, g in enumerate(GOLDEN)}
 
 
+def _stored_ids(store, version, by_key):
+    """The processed set of a version."""
+    return store.snapshot("processed", version) if by_key else store.appends("processed", version)
+
+
+@pytest.mark.parametrize("by_key", [False, True])
 @pytest.mark.parametrize("splits", [[9], [1, 8], [3, 3, 3], [1, 1, 1, 1, 1, 1, 1, 1, 1], [5, 4]])
-def test_golden_final_state_for_any_split(spark, splits):
+def test_golden_final_state_for_any_split(spark, splits, by_key):
     store = init_projection_store(
-        spark, new_run_dir(spark, "test_projection"), empty(spark, "account_projection"), empty(spark, "processed_ids")
+        spark,
+        new_run_dir(spark, "test_projection"),
+        empty(spark, "account_projection"),
+        empty(spark, "processed_ids"),
+        by_key=by_key,
     )
     all_rows = _golden(spark)
     start = 0
@@ -56,13 +66,18 @@ def test_golden_final_state_for_any_split(spark, splits):
     final = {r.account_id: (r.balance_cents, r.last_event_seq, r.last_tx_id)
              for r in store.snapshot("projection", len(splits)).collect()}
     assert final == {"A": (450, 3, "t3"), "B": (-70, 1, "t5")}
-    processed = sorted(r.tx_id for r in store.appends("processed", len(splits)).collect())
+    processed = sorted(r.tx_id for r in _stored_ids(store, len(splits), by_key).collect())
     assert processed == ["t1", "t2", "t3", "t4", "t5", "t9"]
 
 
-def test_retried_batch_does_not_see_its_own_ids(spark):
+@pytest.mark.parametrize("by_key", [False, True])
+def test_retried_batch_does_not_see_its_own_ids(spark, by_key):
     store = init_projection_store(
-        spark, new_run_dir(spark, "test_projection"), empty(spark, "account_projection"), empty(spark, "processed_ids")
+        spark,
+        new_run_dir(spark, "test_projection"),
+        empty(spark, "account_projection"),
+        empty(spark, "processed_ids"),
+        by_key=by_key,
     )
     batch = _golden(spark)
     # A first attempt writes the processed ids of version 1 but stops before committing.
@@ -171,17 +186,22 @@ def test_any_delivery_order_reaches_the_last_line(spark, seed):
     assert got == last
 
 
-def test_applying_a_batch_twice_changes_nothing(spark):
+@pytest.mark.parametrize("by_key", [False, True])
+def test_applying_a_batch_twice_changes_nothing(spark, by_key):
     deliveries, last = _ledger_deliveries(spark, 5)
     store = init_projection_store(
-        spark, new_run_dir(spark, "test_projection"), empty(spark, "account_projection"), empty(spark, "processed_ids")
+        spark,
+        new_run_dir(spark, "test_projection"),
+        empty(spark, "account_projection"),
+        empty(spark, "processed_ids"),
+        by_key=by_key,
     )
     apply_batch(store, deliveries, 1)
     apply_batch(store, deliveries, 2)
     first = {r.account_id: tuple(r) for r in store.snapshot("projection", 1).collect()}
     second = {r.account_id: tuple(r) for r in store.snapshot("projection", 2).collect()}
     assert first == second
-    assert store.appends("processed", 2, since=1).count() == 0
+    assert _stored_ids(store, 2, by_key).count() == _stored_ids(store, 1, by_key).count()
 
 
 def test_the_smallest_sequence_is_applied_like_any_other(spark):

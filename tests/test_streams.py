@@ -127,7 +127,8 @@ def test_projection_restart_before_write(spark, tables):
     assert _state(final) == batch
 
 
-def test_redelivered_request_in_a_later_batch_posts_once(spark):
+@pytest.mark.parametrize("by_key", [False, True])
+def test_redelivered_request_in_a_later_batch_posts_once(spark, by_key):
     from pyspark.sql import functions as F
 
     from tallystream.plans.posting_jobs import init_posting_store
@@ -140,7 +141,7 @@ def test_redelivered_request_in_a_later_batch_posts_once(spark):
         ).withColumn("received_at", F.current_timestamp())
 
     running = spark.createDataFrame([], "account_id string, balance_cents long, next_seq long")
-    store = init_posting_store(spark, new_run_dir(spark, "test_postings"), running)
+    store = init_posting_store(spark, new_run_dir(spark, "test_postings"), running, by_key)
     write = postings.posting_batch_writer(store)
     write(requests([(1, 10), (2, 20), (3, 30)]), 0)
     write(requests([(2, 20), (4, 40)]), 1)
