@@ -22,6 +22,7 @@ IMAGE_TYPE = (
     "struct<account_id:string,tx_id:string,amount_cents:bigint,"
     "event_seq:bigint,balance_after:bigint,created_at:timestamp>"
 )
+RANGE_WIDTH = 4096
 SOURCE_DB = "ledger_db"
 SOURCE_TABLE = "ledger_transaction"
 
@@ -57,6 +58,32 @@ def change_events(old: DataFrame, new: DataFrame) -> DataFrame:
     ).where(F.col("op").isNotNull())
 
 
+def differing_ranges(old: DataFrame, new: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
+    """The id ranges (``range``, of ``width`` ids) in which two versions of the table differ.
+
+    Each range has a checksum of all its rows, made up where the rows are read, so only one row for each range is shuffled.  Equal
+    rows of the two versions cancel out.  Two differing versions of a range pass for equal with a chance of about 2^-128.
+    """
+    empty = F.concat(*[F.col(c).isNull().cast("string") for c in IMAGE])  # hashes leave NULLs out
+
+    def rows(table: DataFrame, sign: int) -> DataFrame:
+        return table.select(
+            F.floor(F.col("id") / width).alias("range"),
+            F.lit(sign).alias("sign"),
+            *[F.xxhash64(F.lit(salt), "id", *IMAGE, empty).alias(f"sum{salt}") for salt in (1, 2)],
+        )
+
+    sums = rows(old, 1).unionByName(rows(new, -1)).groupBy("range").agg(
+        F.sum("sign").alias("surplus"), F.bit_xor("sum1").alias("sum1"), F.bit_xor("sum2").alias("sum2")
+    )
+    return sums.where("surplus != 0 OR sum1 != 0 OR sum2 != 0").select("range")
+
+
+def within_ranges(table: DataFrame, ranges: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
+    """The rows whose id lies in one of the given ranges."""
+    return table.join(ranges, F.floor(F.col("id") / width).eqNullSafe(F.col("range")), "left_semi")
+
+
 def iso_utc_millis(ts: Column) -> Column:
     """ISO-8601 UTC text with milliseconds, whatever the session time zone."""
     utc = F.to_utc_timestamp(ts, F.current_timezone())
@@ -119,24 +146,23 @@ def capture_changes(
     prefix: str,
     wrapped: bool = False,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
     """Change records for a table captured at ``prior`` and read again at ``current``.
 
     Per account: snapshot reads first, then inserts, updates and deletes,
-    each in id order, a delete followed by its tombstone.
+    each in id order, a delete followed by its tombstone.  ``changes`` are the events between the two, if known.
     """
     reads = encode_envelope(
         prior.select("id", F.lit("r").alias("op"), F.lit(None).cast(IMAGE_TYPE).alias("before"), _image("").alias("after")),
         wrapped,
     ).withColumn("_phase", F.lit(0))
-    changes = encode_envelope(change_events(prior, current), wrapped).withColumn("_phase", F.lit(1))
-    events = reads.unionByName(changes).withColumn("_sub", F.lit(0))
-    tombstones = (
-        changes.where(F.col("op") == "d")
-        .withColumn("value", F.lit(None).cast("string"))
-        .withColumn("_sub", F.lit(1))
+    found = change_events(prior, current) if changes is None else changes
+    events = reads.unionByName(encode_envelope(found, wrapped).withColumn("_phase", F.lit(1)))
+    values = F.when(F.col("op") == "d", F.array("value", F.lit(None).cast("string"))).otherwise(F.array("value"))
+    records = events.select("id", "op", "key", "_phase", F.posexplode(values).alias("_sub", "value")).withColumn(
+        "partition", key_partition(F.col("key"), partitions)
     )
-    records = events.unionByName(tombstones).withColumn("partition", key_partition(F.col("key"), partitions))
     numbered = dense_offsets(
         records,
         keys=["partition"],

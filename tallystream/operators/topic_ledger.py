@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions import millis
@@ -66,6 +66,35 @@ def rebuild_ledger(decoded: DataFrame) -> DataFrame:
     return latest_changes(decoded).where("image IS NOT NULL").select("id", "image.*")
 
 
+def line_versions(changes: DataFrame) -> DataFrame:
+    """The changes of each line in order of commit, with the version each made and when it held.
+
+    A change that leaves the line as the one before it did makes no version, and neither does a delete: their ``version`` is
+    NULL.  A version holds until the next change that isn't such a repeat.  Changes come as from :func:`ledger_changes`, with
+    ``at`` set; any order and any other split of them gives the same result.
+    """
+    line = Window.partitionBy("id").orderBy("at")
+    gone, image = F.lag("deleted").over(line), F.lag("image").over(line)
+    repeat = F.when(F.col("deleted"), gone).otherwise(~gone & image.eqNullSafe(F.col("image")))
+    marked = changes.withColumn("repeat", F.coalesce(repeat, F.lit(False)))
+    made = ~F.col("repeat") & ~F.col("deleted")
+    later = line.rowsBetween(1, Window.unboundedFollowing)
+    next_ms = F.min(F.when(~F.col("repeat"), F.col("at.ts_ms"))).over(later)
+    return marked.select(
+        *changes.columns,
+        F.when(made, F.count_if(made).over(line.rowsBetween(Window.unboundedPreceding, 0))).alias("version"),
+        F.when(made, _time("at.ts_ms")).alias("valid_from"),
+        F.when(made, _time(next_ms)).alias("valid_to"),
+    )
+
+
+def _time(ms: Column | str) -> Column:
+    """Milliseconds since 1970 as a timestamp; those beyond what one can hold give its last or first instant."""
+    value = F.col(ms) if isinstance(ms, str) else ms
+    bound = (2**63 - 1) // 1000
+    return F.timestamp_millis(F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(bound)), F.lit(-bound))))
+
+
 def lost_changes(latest: DataFrame, lines: DataFrame) -> DataFrame:
     """The changes that turn the topic's ledger into ``lines``, each with a commit time the topic has not reached.
 

@@ -24,14 +24,20 @@ def snapshot_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insert, update and delete events between the two ledger versions."""
-    return cap.change_events(table(spark, tables_dir, "ledger_prior"), table(spark, tables_dir, "ledger_lines"))
+    """Insert, update and delete events between the two ledger versions.
+
+    Only id ranges whose checksums differ are compared row by row.  The list of these is written first, so Spark knows its size.
+    """
+    versions = [table(spark, tables_dir, name) for name in ("ledger_prior", "ledger_lines")]
+    path = new_run_dir(spark, "differing_ranges")
+    cap.differing_ranges(*versions).write.parquet(path)
+    ranges = spark.read.schema("range bigint").parquet(path)
+    return cap.change_events(*(cap.within_ranges(version, ranges) for version in versions))
 
 
 def encode_envelope(spark: SparkSession, tables_dir: str, wrapped: bool = False) -> DataFrame:
     """The change events serialized to JSON keys and values."""
-    events = cap.change_events(table(spark, tables_dir, "ledger_prior"), table(spark, tables_dir, "ledger_lines"))
-    return cap.encode_envelope(events, wrapped).select("id", "op", "key", "value")
+    return cap.encode_envelope(change_events(spark, tables_dir), wrapped).select("id", "op", "key", "value")
 
 
 def capture_ledger_changes(
@@ -41,9 +47,10 @@ def capture_ledger_changes(
     prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """Keyed change records: a snapshot at capture start, then every change since."""
-    return cap.capture_changes(
-        table(spark, tables_dir, "ledger_prior"), table(spark, tables_dir, "ledger_lines"), partitions, prefix
-    )
+    path = new_run_dir(spark, "ledger_changes")
+    change_events(spark, tables_dir).write.parquet(path)  # numbering the records reads them twice
+    versions = [table(spark, tables_dir, name) for name in ("ledger_prior", "ledger_lines")]
+    return cap.capture_changes(*versions, partitions, prefix, changes=spark.read.parquet(path))
 
 
 def rebuild_ledger_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

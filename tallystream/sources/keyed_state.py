@@ -19,7 +19,7 @@ from collections.abc import Callable
 from functools import reduce
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions import store_key
@@ -52,9 +52,9 @@ def with_key_hash(rows: DataFrame, key: str) -> DataFrame:
 
 
 class KeyedTable:
-    """One table of a store with at most one row for each key in a version.
+    """One table of a store in which a version replaces all rows of the keys it changes.
 
-    Rows come with ``_hash``, their key's hash.  Keys compare under the store's collation, or, if ``exact``, as they are.
+    Most tables have one row for each key.  Rows come with ``_hash``, their key's hash.  Keys compare under the store's collation, or, if ``exact``, as they are.
     """
 
     def __init__(self, store: VersionedStore, name: str, key: str, exact: bool = False):
@@ -75,16 +75,16 @@ class KeyedTable:
         self.store.write_table(version, name, rows.repartition(bucket).sortWithinPartitions(HASH), **BLOOM)
 
     def _newest(self, parts: list[list], wanted: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
-        """The last written row of each key, from the ``wanted`` rows of each part."""
+        """The last written rows of each key, from the ``wanted`` rows of each part."""
         first, *later = [wanted(self.store.staged(name, version)) for name, version, _ in parts]
         if not later:
             return first
-        row = F.struct(*first.columns)
         changes = reduce(DataFrame.unionByName, [part.select(*first.columns, F.lit(i).alias("_part")) for i, part in enumerate(later)])
-        changed = changes.groupBy(self._compared().alias("_key")).agg(F.max_by(row, "_part").alias("row"))
-        keys = changed.select("_key", F.col(f"row.{HASH}").alias("_changed"))
+        last = F.max("_part").over(Window.partitionBy(self._compared()))
+        changed = changes.withColumn("_last", last).where("_part = _last").select(*first.columns)
+        keys = changed.select(self._compared().alias("_key"), F.col(HASH).alias("_changed"))
         same = (F.col(HASH) == F.col("_changed")) & (self._compared() == F.col("_key"))
-        return first.join(keys, same, "left_anti").unionByName(changed.select("row.*"))
+        return first.join(keys, same, "left_anti").unionByName(changed)
 
     def rows(self, version: int) -> DataFrame:
         """The whole table as a version left it."""
@@ -107,7 +107,7 @@ class KeyedTable:
         return self._entry([[self.name, 0, None]])
 
     def change(self, version: int, previous: int, rows: DataFrame) -> dict[str, dict]:
-        """Write the rows that a version adds or changes; they may have more columns.  Returns the table's entry for the note."""
+        """Write all rows of the keys that a version adds or changes; they may have more columns.  Returns the table's entry for the note."""
         self._write(version, self.name, rows)
         parts, merged = self.parts(previous), 0
         before = self.store.last_committed(before=previous)
