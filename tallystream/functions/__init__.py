@@ -2,11 +2,11 @@
 
 from tallystream.functions.json_fields import (
     as_object,
-    is_json_object,
     iso_timestamp,
     json_long,
     json_text,
     json_type,
+    only_object,
     parse_object,
 )
 from tallystream.functions.keys import (
@@ -25,13 +25,13 @@ __all__ = [
     "as_object",
     "checked_long",
     "commit_time",
-    "is_json_object",
     "iso_timestamp",
     "json_long",
     "json_text",
     "json_type",
     "millis",
     "non_empty",
+    "only_object",
     "parse_object",
     "store_key",
     "tx_id_for_request",

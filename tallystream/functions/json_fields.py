@@ -11,6 +11,8 @@ codegen with no Python in the row path.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,49 +32,36 @@ _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
-def parse_object(text: Column, fields: list[str]) -> Column:
-    """Parse JSON text into a struct of VARIANT fields plus ``_corrupt``.
-
-    Only the named top-level fields are materialised; other fields are
-    skipped by the parser.  Use :func:`is_json_object` on the result to
-    know whether the text was a complete JSON object.
-    """
-    ddl = ", ".join([*(f"`{name}` VARIANT" for name in fields), "`_corrupt` STRING"])
-    return F.from_json(text, ddl, STRICT_JSON)
-
-
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` holds exactly one complete JSON object.
+#: A field name that no given text can hold, as it is drawn anew in each process.
+_END = f"_{uuid4().hex}"
 
-    The parser flags truncated and non-object text as corrupt, but stops at the
-    end of the first object; :func:`is_single_object` rules out text after it.
-    """
-    return text.isNotNull() & parsed.isNotNull() & parsed["_corrupt"].isNull() & is_single_object(text)
 
+def parse_object(text: Column, fields: list[str] | str) -> Column:
+    """Parse JSON text that should be one object; :func:`only_object` reads the result.
 
-def is_single_object(text: Column) -> Column:
-    """True when nothing but blanks surrounds the JSON object that ``text`` starts with.
+    ``fields`` are top-level fields to read as VARIANT, or the DDL of a struct's fields; the parser skips all others.  Callers that
+    use the result more than once store it first, so each text is parsed once.
 
-    The text is parsed as the only item of an array inside an object that goes
-    on after it.  Anything after the first object breaks that wrapper or adds
-    an item.  The items' fields are skipped, not read.
+    A JSON reader stops at the end of the first object and so overlooks text after it.  The text is
+    therefore parsed as the first item of an array, followed by an item that only this module can name.
     """
-    return holds_one_object(as_only_item(text))
-
-
-def as_only_item(text: Column) -> Column:
-    """The parse that :func:`is_single_object` judges, for callers that store it first."""
+    own = fields if isinstance(fields, str) else ", ".join(f"`{name}` VARIANT" for name in fields)
+    item = ", ".join(filter(None, [own, f"`{_END}` BOOLEAN"]))
     return F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"end":true}')),
-        "items ARRAY<STRUCT<`_none`: STRING>>, end BOOLEAN, `_corrupt` STRING",
+        F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',{{"{_END}":true}}]}}')),
+        f"`{_END}` ARRAY<STRUCT<{item}>>, `_corrupt` STRING",
         STRICT_JSON,
     )
 
 
-def holds_one_object(wrapped: Column) -> Column:
-    """Whether a parse by :func:`as_only_item` found one object and nothing else."""
-    single = wrapped["_corrupt"].isNull() & (F.size(wrapped["items"]) == 1) & wrapped["items"][0].isNotNull() & wrapped["end"]
-    return F.coalesce(single, F.lit(False))
+def only_object(parsed: Column) -> Column:
+    """The object that :func:`parse_object` read; NULL unless the text was exactly one complete object that fits the fields.
+
+    Text that ends the array early, goes on after the object or breaks off leaves another number of items or a broken whole.
+    """
+    items = parsed[_END]
+    whole = parsed["_corrupt"].isNull() & (F.size(items) == 2) & F.get(items, F.lit(1))[_END]
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def as_object(value: Column, fields: list[str]) -> Column:

@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from tallystream.functions import (
     as_object,
-    is_json_object,
     iso_timestamp,
     json_long,
     json_text,
     non_empty,
+    only_object,
     parse_object,
 )
-from tallystream.functions.json_fields import STRICT_JSON, as_only_item, holds_one_object
 
 POSITION = ["topic", "partition", "offset"]
 ROW_FIELDS = ["id", "account_id", "tx_id", "amount_cents", "event_seq", "balance_after", "created_at"]
@@ -53,7 +52,7 @@ _EVENT_DDL = (
 # VARIANT, so field types can still be checked.  A record whose payload,
 # after image or source block is not an object does not fit this shape and
 # is parsed again on the general path below (only those records).
-_TYPED_DDL = f"{_EVENT_DDL}, `payload` STRUCT<{_EVENT_DDL}>, `_corrupt` STRING"
+_TYPED_DDL = f"{_EVENT_DDL}, `payload` STRUCT<{_EVENT_DDL}>"
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -71,8 +70,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``source_db``/``source_table`` and ``source_ts_ms`` (the source commit
     time in epoch milliseconds).
 
-    Each value is parsed once into typed structs, and once more without its
-    fields to rule out text after the object; only values that do not
+    Each value is parsed once into typed structs; only values that do not
     fit that shape (malformed text, or a payload, after image or source that
     is not an object) are parsed again into VARIANT fields.  The
     parses are materialized (filters cannot copy them); field extraction is
@@ -80,59 +78,49 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     carried = [*POSITION, "timestamp", *[k for k in keep if k not in (*POSITION, "timestamp")]]
     text = _value_text(F.col("value"))
-    fast = F.from_json(text, _TYPED_DDL, STRICT_JSON)
     parsed = materialize(
         records,
         *[F.col(c) for c in carried],
         F.col("value").isNull().alias("tombstone"),
         text.alias("_text"),
-        fast.alias("_f"),
-        as_only_item(text).alias("_item"),
+        parse_object(text, _TYPED_DDL).alias("_parsed"),
     )
-    fast_ok = F.col("_f").isNotNull() & F.col("_f._corrupt").isNull()
-    general = F.when(
-        F.col("_f").isNotNull() & ~fast_ok,
-        parse_object(F.col("_text"), ["op", "before", "after", "source", "payload"]),
-    )
-    closed = holds_one_object(F.col("_item"))
+    typed = only_object(F.col("_parsed"))
+    general = parse_object(F.col("_text"), ["op", "before", "after", "source", "payload"])
     reparsed = materialize(
         parsed,
         *[F.col(c) for c in carried],
         F.col("tombstone"),
+        typed.alias("_f"),
+        F.when(typed.isNull() & F.col("_text").isNotNull(), general).alias("_general"),
+    )
+    found = materialize(
+        reparsed,
+        *[F.col(c) for c in carried],
+        F.col("tombstone"),
         F.col("_f"),
-        fast_ok.alias("_fast"),
-        general.alias("_g"),
-        closed.alias("_closed"),
+        only_object(F.col("_general")).alias("_g"),
     )
-    readable = (F.col("_fast") | (F.col("_g").isNotNull() & F.col("_g._corrupt").isNull())) & F.col("_closed")
-    wrapped_fast = F.col("_f.payload").isNotNull()
+    fast = F.col("_f").isNotNull()
+    readable = fast | F.col("_g").isNotNull()
     payload = as_object(F.col("_g.payload"), ["op", "before", "after", "source"])
 
     def pick(field: str, shape: list[str] | None) -> Column:
-        fast_value = F.when(wrapped_fast, F.col(f"_f.payload.{field}")).otherwise(F.col(f"_f.{field}"))
+        fast_value = F.when(F.col("_f.payload").isNotNull(), F.col(f"_f.payload.{field}")).otherwise(F.col(f"_f.{field}"))
         general_value = F.when(payload.isNotNull(), payload[field]).otherwise(F.col(f"_g.{field}"))
         if shape is not None:
             general_value = as_object(general_value, shape)
-        return F.when(F.col("_fast"), fast_value).otherwise(general_value)
+        return F.when(fast, fast_value).otherwise(general_value)
 
-    flagged = materialize(
-        reparsed,
-        *[F.col(c) for c in carried],
-        F.col("tombstone"),
-        F.col("_f"),
-        F.col("_fast"),
-        F.col("_g"),
-        readable.alias("readable"),
-    )
     events = materialize(
-        flagged,
+        found,
         *[F.col(c) for c in carried],
         F.col("tombstone"),
-        F.col("readable"),
-        F.when(F.col("readable"), pick("op", None)).alias("_op"),
-        F.when(F.col("readable"), pick("after", ROW_FIELDS)).alias("_a"),
-        F.when(F.col("readable"), pick("before", ROW_FIELDS)).alias("_b"),
-        F.when(F.col("readable"), pick("source", ["db", "table", "ts_ms"])).alias("_s"),
+        readable.alias("readable"),
+        pick("op", None).alias("_op"),
+        pick("after", ROW_FIELDS).alias("_a"),
+        pick("before", ROW_FIELDS).alias("_b"),
+        pick("source", ["db", "table", "ts_ms"]).alias("_s"),
     )
     a = F.col("_a")
     return events.select(
@@ -199,10 +187,9 @@ def dead_letter_flag(records: DataFrame) -> DataFrame:
     parsed = materialize(
         records,
         *[F.col(c) for c in records.columns],
-        text.alias("_text"),
-        parse_object(text, []).alias("_j"),
+        parse_object(text, []).alias("_parsed"),
     )
-    readable = is_json_object(F.col("_text"), F.col("_j"))
+    readable = only_object(F.col("_parsed")).isNotNull()
     return parsed.select(
         *records.columns, (F.col("value").isNotNull() & ~readable).alias("dead_letter")
     )

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions import as_object, is_json_object, json_text, parse_object
+from tallystream.functions import as_object, json_text, only_object, parse_object
 from tallystream.operators.capture import key_partition
-from tallystream.operators.envelope import POSITION, landed_once, record_class
+from tallystream.operators.envelope import POSITION, landed_once, materialize, record_class
 from tallystream.operators.scan import DEFAULT_CHUNK_WIDTH, chunk_of, dense_offsets, keyed_scan
 
 DEFAULT_ALLOW = ("ledger_db.ledger_transaction",)
@@ -119,13 +119,11 @@ def capture_lag_quantiles_approx(
 def key_account(records: DataFrame) -> DataFrame:
     """Add ``account``: account_id from the record key JSON (inside payload if wrapped)."""
     text = F.when(F.is_valid_utf8("key"), F.col("key").cast("string"))
-    j = parse_object(text, ["account_id", "payload"])
-    payload = as_object(j["payload"], ["account_id"])
-    ok = is_json_object(text, j)
-    account = F.when(
-        ok, F.when(payload.isNotNull(), json_text(payload["account_id"])).otherwise(json_text(j["account_id"]))
-    )
-    return records.withColumn("account", account)
+    parsed = materialize(records, *[F.col(c) for c in records.columns], parse_object(text, ["account_id", "payload"]).alias("_key"))
+    key = only_object(F.col("_key"))
+    payload = as_object(key["payload"], ["account_id"])
+    account = F.when(payload.isNotNull(), json_text(payload["account_id"])).otherwise(json_text(key["account_id"]))
+    return parsed.withColumn("account", account).drop("_key")
 
 
 def partition_skew_report(records: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions import is_json_object, json_long, json_text, parse_object
+from tallystream.functions import json_long, json_text, only_object, parse_object
+from tallystream.operators.envelope import materialize
 from tallystream.operators.scan import keyed_previous
 
 REJECT_MALFORMED = "malformed"
@@ -27,22 +28,24 @@ def parse_post_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> Data
     and ``amount_cents`` the amount of a valid request.  ``keep`` names further columns to carry.
     """
     one = requests.dropDuplicates(["request_id"])
-    parsed = one.select(
-        "request_id",
-        "received_at",
-        F.col("body"),
-        parse_object(F.col("body"), ["accountId", "amountCents"]).alias("_j"),
+    # Stored once each, as later filters would otherwise copy the parse and the checks.
+    carried = [F.col(c) for c in dict.fromkeys(["request_id", "received_at", *keep])]
+    parsed = materialize(one, *carried, parse_object(F.col("body"), ["accountId", "amountCents"]).alias("_parsed"))
+    body = only_object(F.col("_parsed"))
+    fields = materialize(
+        parsed,
+        *carried,
+        body.isNotNull().alias("_whole"),
+        json_text(body["accountId"]).alias("_account"),
+        json_long(body["amountCents"]).alias("_amount"),
     )
-    obj = is_json_object(F.col("body"), F.col("_j"))
-    account = F.when(obj, json_text(F.col("_j.accountId")))
-    account = F.when(account != F.lit(""), account)
-    amount = F.when(obj, json_long(F.col("_j.amountCents")))
+    account, amount = F.when(F.col("_account") != F.lit(""), F.col("_account")), F.col("_amount")
     reason = (
-        F.when(~obj, F.lit(REJECT_MALFORMED))
+        F.when(~F.col("_whole"), F.lit(REJECT_MALFORMED))
         .when(account.isNull(), F.lit(REJECT_MISSING_ACCOUNT))
         .when(amount.isNull(), F.lit(REJECT_BAD_AMOUNT))
     )
-    return parsed.select(
+    return fields.select(
         "request_id",
         "received_at",
         account.alias("account_id"),

@@ -48,6 +48,7 @@ def test_number_and_text_fields_follow_the_rules(spark, values):
 # Made-up texts: the first list holds one complete object each, the second doesn't.
 WHOLE = ['{}', ' {"a": 1}\n', '{"a": {"b": [1, {}]}}', '{"a": "}"}', '{"end": false, "items": []}', '{"_none": 5}']
 BROKEN = ['{} {}', '{}}', '{},{}', '{} x}', '{"a": 1', '[{}]', '5', '"{}"', '{},"z":{}', '{}],"end":true', '', '{}\x00}']
+BROKEN += ['{"a":1}],"x":[1', '{"a":1}]} {}', '{"a":1},{"b":1}]}', '{"a":[1', '{"a":{"b":[{}', 'null', '{}],"x":{"y":[{}']
 
 
 def test_only_single_complete_objects_are_readable(spark):

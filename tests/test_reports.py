@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from tallystream.operators import envelope as env
 from tallystream.operators.facts import top_accounts_approx
-from tallystream.plans import decode_jobs, fact_jobs, ledger_jobs
+from tallystream.plans import decode_jobs, fact_jobs, ledger_jobs, posting_jobs
 from tallystream.plans.inputs import decoded_records
 
 
@@ -70,13 +70,17 @@ def _plan(df):
 def test_decoding_parses_each_value_once_without_python(spark, tables):
     kept = env.require_after(env.filter_inserts(decoded_records(spark, tables)))
     plan = _plan(env.extract_facts(kept))
-    # One typed parse per record and one that looks for text after the object, plus a
-    # general parse guarded to run only for records the typed parse rejects.
-    assert plan.count("from_json") == 3
+    # One typed parse per record, plus a general parse guarded to run only for records the typed parse rejects.
+    assert plan.count("from_json") == 2
     assert "THEN from_json" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("name", ["parse_post_requests", "update_running", "open_accounts"])
+def test_requests_are_parsed_once(spark, tables, name):
+    assert _plan(getattr(posting_jobs, name)(spark, tables)).count("from_json") == 1
+
+
 def test_scans_prune_columns_and_push_filters(spark, tables):
     stmt = ledger_jobs.account_statement(spark, tables)
     plan = _plan(stmt)
