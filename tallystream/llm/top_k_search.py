@@ -10,14 +10,16 @@ with either side.
 
 Defined cases: vectors that are null or hold null or non-finite components take no part,
 nor do rows without an id.  Rows that share an id count once, with their smallest vector.
-Vectors of different lengths are compared on the components that both have.  A component too large for
-a 64-bit integer after scaling fails the job.
+Vectors of different lengths are compared on the components that both have.  Scores are exact: sums that may
+leave 64 bits are added up as Python integers.  A component outside 64 bits after scaling fails the job, and
+so does such a score among the best of a block, as neither can be returned.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +28,25 @@ from tallystream.llm.staging import corpus_table, staged
 SCALE = 1024
 TOP = 10
 CANDIDATE_BLOCK = 8192
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 8192
+LONG_LIMIT = 2.0**63
 
 
 def whole_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """(id, vector) with every component x as floor(1024 x); unusable rows are left out."""
     usable = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = F.transform(vector_column, lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
+
+    def scaled(x):
+        """``floor`` would turn a larger number into the largest 64-bit integer."""
+        product = x.cast("double") * SCALE
+        fits = (product >= -LONG_LIMIT) & (product < LONG_LIMIT)
+        return F.when(fits, F.floor(product).cast("long")).otherwise(
+            F.raise_error(F.concat(F.lit("vector component outside 64 bits after scaling: "), x.cast("string"))).cast("long")
+        )
+
     return (
         vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & usable)
-        .select(F.col(id_column).cast("long").alias("id"), scaled.alias("vector"))
+        .select(F.col(id_column).cast("long").alias("id"), F.transform(vector_column, scaled).alias("vector"))
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
     )
@@ -50,19 +61,26 @@ def as_matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def largest(matrix: np.ndarray) -> float:
+    return float(np.abs(matrix.astype(np.float64)).max(initial=0))
+
+
 def best_of_block(queries: pa.Table, candidates: pa.Table, top: int) -> pa.Table:
     """Each query's ``top`` best candidates of one block; ties go to the smaller id."""
     out: dict[str, list] = {"query_id": [], "id": [], "score": []}
     if queries.num_rows and candidates.num_rows:
         candidates = candidates.sort_by("id")
-        width = max(max(len(v) for v in t["vector"].to_pylist()) for t in (queries, candidates))
+        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, candidates))
         ids = candidates["id"].to_numpy()
+        asked, offered = (as_matrix(t["vector"], width) for t in (queries, candidates))
+        if width * largest(asked) * largest(offered) >= LONG_LIMIT / 2:
+            asked, offered = asked.astype(object), offered.astype(object)
         postings = []
-        for column in as_matrix(candidates["vector"], width).T:
+        for column in offered.T:
             rows = np.flatnonzero(column)
             postings.append((slice(None), column.copy()) if len(rows) == len(ids) else (rows, column[rows]))
-        for query, vector in zip(queries["id"].to_numpy(), as_matrix(queries["vector"], width)):
-            scores = np.zeros(len(ids), np.int64)
+        for query, vector in zip(queries["id"].to_numpy(), asked):
+            scores = np.zeros(len(ids), asked.dtype)
             for term in np.flatnonzero(vector):
                 rows, weights = postings[term]
                 scores[rows] += vector[term] * weights

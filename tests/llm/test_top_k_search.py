@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallystream.llm import top_k_search
@@ -34,3 +35,15 @@ def test_few_or_no_candidates(spark):
     assert [(r.id, r.score) for r in nearest(df, F.col("id") == 0).orderBy("rank").collect()] == [(1, 1024 * 2048), (2, -1024)]
     assert nearest(df.limit(0), F.col("id") == 0).count() == 0
     assert nearest(df.where("vec_id = 0"), F.col("id") == 0).count() == 0
+
+
+def test_very_large_components(spark):
+    rows = [(0, [3e6, 3e6, 1.0]), (1, [3e6, -3e6, 2.0]), (2, [9e5, 9e5, 0.0]), (3, [-1e9, 1e9, -1.0]), (4, [0.5, 0.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    scores = {i: sum(a * b for a, b in zip(whole[0], v)) for i, v in whole.items() if i}
+    found = nearest(df, F.col("id") == 0).orderBy("rank").collect()
+    assert [(r.id, r.score) for r in found] == sorted(scores.items(), key=lambda s: (-s[1], s[0]))
+    for large in ([(5, [1e30])], [(5, [3e12])]):  # a component, or only the score, leaves 64 bits
+        with pytest.raises(Exception, match="outside 64 bits|too large|out of bounds|overflow"):
+            nearest(df.union(spark.createDataFrame(large, df.schema)), F.col("id") == 0).collect()
