@@ -15,6 +15,8 @@ Defined cases: rows that are alike are dealt like any others.  Columns named ``s
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,36 @@ SHARDS = 16
 CHUNK_ROWS = 100_000
 
 
+def log_factorial_ratio(a: int, b: int) -> float:
+    """log(a! / b!), without the loss of digits that the difference of two large logarithms has."""
+    if min(a, b) < 100_000:
+        return math.lgamma(a + 1) - math.lgamma(b + 1)
+    return (b + 0.5) * math.log1p((a - b) / b) + (a - b) * (math.log(a) - 1) + (1 / a - 1 / b) / 12
+
+
+def good_drawn(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` items drawn from ``good + bad`` are good: the hypergeometric law at any size.
+
+    If each item were taken on its own with the same chance, and the total happened to be ``taken``,
+    this would be the law, too.  So the count of the smaller kind is drawn from the binomial law and
+    accepted as often as the other kind would make up the rest, relative to its likeliest count.
+    """
+    if good > bad:
+        return taken - good_drawn(draw, bad, good, taken)
+    if not good or not taken or taken == good + bad:
+        return min(good, taken)
+    chance = taken / (good + bad)
+    likeliest = min(bad, int((bad + 1) * chance))
+    while True:
+        count = int(draw.binomial(good, chance))
+        rest = taken - count
+        if 0 <= rest <= bad:
+            odds = (rest - likeliest) * (math.log(chance) - math.log1p(-chance))
+            odds -= log_factorial_ratio(rest, likeliest) + log_factorial_ratio(bad - rest, bad - likeliest)
+            if math.log1p(-draw.random()) <= odds:
+                return count
+
+
 def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> np.ndarray:
     """How many rows each partition (row) sends to each shard (column)."""
     total = sum(partition_rows)
@@ -35,11 +67,7 @@ def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> n
         rest = int(room.sum())
         for shard in range(shards):
             others = rest - int(room[shard])
-            # NumPy draws from up to a billion rows; beyond, the binomial law differs by far less than one row.
-            if rest < 10**9:
-                count = int(draw.hypergeometric(room[shard], others, rows)) if rows and room[shard] else 0
-            else:
-                count = int(np.clip(draw.binomial(rows, room[shard] / rest), rows - others, room[shard]))
+            count = good_drawn(draw, int(room[shard]), others, rows)
             matrix[i, shard] = count
             rows, rest = rows - count, others
         room -= matrix[i]

@@ -1,8 +1,10 @@
 """Sharding: exact shard sizes, gapless slots, and counts that follow the right law."""
 
+import math
+
 import numpy as np
 
-from tallystream.llm.sharding import communication_matrix, shuffled_shards
+from tallystream.llm.sharding import communication_matrix, good_drawn, shuffled_shards
 
 
 def test_every_row_lands_once(spark):
@@ -31,3 +33,20 @@ def test_counts_have_exact_margins_and_the_hypergeometric_mean():
     assert np.allclose(drawn.mean(axis=0)[3], 87.5, atol=1.5)
     variance = 350 * (115 / 457) * (342 / 457) * (107 / 456)
     assert 0.7 < drawn[:, 3, 0].var() / variance < 1.4
+
+
+def test_counts_follow_the_hypergeometric_law():
+    draw = np.random.default_rng(3)
+    for good, bad, taken in ((5, 9, 6), (9, 5, 6), (4, 4, 7), (1, 30, 2), (12, 3, 13)):
+        found = np.bincount([good_drawn(draw, good, bad, taken) for _ in range(20_000)], minlength=good + 1) / 20_000
+        law = [math.comb(good, k) * math.comb(bad, taken - k) / math.comb(good + bad, taken) if k <= taken else 0 for k in range(good + 1)]
+        assert np.abs(found - law).max() < 0.015, (good, bad, taken)
+
+
+def test_spread_beyond_a_billion_rows():
+    rows = 600_000_000
+    drawn = np.array([communication_matrix([rows] * 4, 2, seed)[:, 0] for seed in range(1500)])
+    assert (drawn.sum(axis=1) == 2 * rows).all()
+    spread = math.sqrt(rows * 0.25 * 3 * rows / (4 * rows - 1))
+    assert np.allclose(drawn.std(axis=0) / spread, 1, atol=0.08)
+    assert np.abs(drawn.mean(axis=0) - rows / 2).max() < 4 * spread / math.sqrt(1500)
