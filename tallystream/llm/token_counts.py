@@ -7,6 +7,9 @@ span.  Token spans are then joined with section spans by position.
 A token that crosses a border counts for the section that holds most of its characters, and for the
 earlier one if they hold as many.
 
+Very long runs of white space are split off before the tokenizer's pattern sees them, as it would run out of
+memory on them.  The tokens are the same.
+
 Defined cases: a null or empty text has one empty section with no tokens.  A character that is split between tokens
 belongs to the token that begins it.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -28,23 +32,50 @@ from tallystream.llm.staging import corpus_table
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as ``\s`` in that pattern has it, in runs too long for it.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+@cache
+def token_ranks(ranks_path: str) -> dict[bytes, int]:
+    with open(ranks_path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
 
 @cache
 def encoder(ranks_path: str):
     """The encoding of a rank file, and the byte length of each token."""
     import tiktoken
 
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = token_ranks(ranks_path)
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     lengths[list(ranks.values())] = [len(token) for token in ranks]
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+@cache
+def unsplit_encoder(ranks_path: str):
+    """The encoding of a rank file for a text that is merged as one piece."""
+    import tiktoken
+
+    return tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=token_ranks(ranks_path), special_tokens={})
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    """The text's token ids.  A run of white space is one piece, but for its last character if a word follows."""
+    encoding, _ = encoder(ranks_path)
+    ids, start = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start : run.start()])
+        ids += unsplit_encoder(ranks_path).encode_ordinary(text[run.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def token_ends(text: str, ranks_path: str) -> np.ndarray:
     """Where each token of a text ends, in characters."""
-    encoding, lengths = encoder(ranks_path)
-    ends = np.cumsum(lengths[encoding.encode_ordinary(text)])
+    ends = np.cumsum(encoder(ranks_path)[1][token_ids(text, ranks_path)])
     if text.isascii():
         return ends
     begins = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallystream.llm.token_counts import encoder, line_ends, section_tokens, token_ends, tokens_by_section
+from tallystream.llm.token_counts import encoder, line_ends, section_tokens, token_ends, token_ids, tokens_by_section
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -44,3 +44,13 @@ def test_counts_add_up_and_odd_rows(spark):
         assert sum(r.tokens for r in own) == len(encoding.encode_ordinary(text or ""))
     assert section_tokens(docs.limit(0), RANKS).count() == 0
     assert line_ends("").tolist() == [0]
+
+
+def test_long_runs_of_blanks():
+    encoding, _ = encoder(RANKS)
+    for blank in (" ", "\n", "\r\n", " \n", "\u3000"):
+        for after in ("", "x", " 1", "'s", "\x1c"):
+            text = f"ab{blank * 60_000}{after}{blank * 50_000}c"
+            assert token_ids(text, RANKS) == encoding.encode_ordinary(text), (blank, after)
+    ends = token_ends(f"a{' ' * 3_000_000}b", RANKS)
+    assert ends[-1] == 3_000_002 and tokens_by_section(ends, ends[-1:]).tolist() == [len(ends)]
