@@ -8,11 +8,13 @@ A page's own markup narrows both passes.  Menus, page headers and footers, sideb
 adverts, forms and reader comments are boilerplate wherever their tags, classes or roles say so.
 An article inside a region that only a class or id sets aside still counts if it is the page's own.
 Neighbours are looked for within the same region (an article, or what surrounds it).  In an
-article, undecided blocks are text unless they are a few words between boilerplate.  Elsewhere long
-blocks are text, too, where stop words say nothing because the language has none listed.
+article, undecided blocks are text unless they are a few words between boilerplate.  Its headings are text, and
+of its links only lists of links and short lines that are nothing but a link, such as "Read more", are not.
+Elsewhere long blocks are text, too, where stop words say nothing because the language has none listed.
 
 Defined cases: a null or empty page gives an empty text.  Broken or unclosed tags are read as a
-browser would read them.  Rows are handled alone, so repeated rows give repeated results.
+browser would read them, in time that grows with the page's length.  Rows are handled alone, so repeated rows
+give repeated results.  A column of the pages that has the name of the new text column is replaced.
 """
 
 from __future__ import annotations
@@ -47,7 +49,8 @@ BLOCK_TAGS = frozenset(
     """.split()
 )
 #: Tags whose content is never shown as text of the page.
-HIDDEN_TAGS = frozenset("audio canvas embed head iframe math noscript object script select style svg template textarea title video".split())
+HIDDEN_TAGS = frozenset("annotation annotation-xml audio canvas embed head iframe noscript object script select style svg template textarea title video".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Tags and roles of regions that are not part of an article.
 SIDE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 SIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -58,6 +61,8 @@ SIDE_WORD = re.compile(
 )
 #: Words after them that only say which box it is.
 BOX_WORD = re.compile(r"\d+(?:x\d+)?|area|bar|block|bottom|box|buttons?|container|dialog|inner|left|links?|list|outer|panel|right|section|slot|top|wrap|wrapper")
+#: Words that inside an article, too, may follow the first word of such a name, as in ``related-posts``.
+PART_WORD = re.compile("articles|content|form|header|icons|items|message|posts|sign|signup|stories|text|title|unit|up|widget")
 #: Words of names that tell how the page around such a region looks, as in ``has-sidebar``, ``layout-sidebar-left`` and ``menu-open``.
 LAYOUT_WORDS = frozenset("has hide layout no not show with without".split())
 LAYOUT_ENDS = frozenset("active app closed collapsed disabled enabled expanded off on open opened page policy site template visible".split())
@@ -88,6 +93,7 @@ IMPLIED_ENDS = dict.fromkeys(
 }
 
 LINK_DENSITY = 0.5
+LINK_ONLY = 0.9
 SHORT_CHARS = 70
 STOP_WORD_DENSITY = 0.2
 
@@ -95,20 +101,28 @@ TEXT, BOILERPLATE, UNDECIDED = 1, -1, 0
 
 
 @lru_cache(4096)
-def names_side(names: str) -> bool:
-    """Whether a class or id attribute marks a region that is not part of an article."""
+def names_side(names: str, in_article: bool) -> bool:
+    """Whether a class or id attribute marks a region that is not part of an article.
+
+    In an article the whole name must say so: ``share-price`` and ``notice-of-appeal`` are its own subjects.
+    """
     for name in names.lower().split():
         words = [word for word in re.split("[_-]+", name) if word]
         while len(words) > 1 and BOX_WORD.fullmatch(words[-1]):
             words.pop()
         around = not LAYOUT_WORDS.isdisjoint(re.split("[_-]+", name.split("__")[-1])) or "content-sidebar" in name
-        if words and not around and words[-1] not in LAYOUT_ENDS and any(SIDE_WORD.fullmatch(words[at]) for at in (0, -1)):
+        if not words or around or words[-1] in LAYOUT_ENDS:
+            continue
+        first = SIDE_WORD.fullmatch(words[0]) and (not in_article or all(map(PART_WORD.fullmatch, words[1:])))
+        if first or SIDE_WORD.fullmatch(words[-1]):
             return True
     return False
 
 
 class Blocks(HTMLParser):
-    """Collects (text, characters in links, region) for each block of a page.
+    """Collects (text, characters in links, region, place) for each block of a page.
+
+    The place is heading, item (of a list) or empty.
 
     Regions are of the kinds page, article, side (by tag or role), named (a side region by class
     or id alone) and enclosed (an article in a named region).
@@ -116,9 +130,9 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, tuple[str, int]]] = []
+        self.found: list[tuple[str, int, tuple[str, int], str]] = []
         self.open: list[tuple[str, tuple[str, int]]] = []
-        self.counts: defaultdict[str, int] = defaultdict(int)
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.region = ("page", 0)
         self.regions = 0
         self.parts: list[str] = []
@@ -127,7 +141,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((text, self.link_chars, self.region))
+            place = "heading" if any(map(self.places.get, HEADINGS)) else "item" if self.places.get("li") else ""
+            self.found.append((text, self.link_chars, self.region, place))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -143,8 +158,8 @@ class Blocks(HTMLParser):
             self.close_to("head")
         if tag in VOID_TAGS:
             return
+        self.places[tag].append(len(self.open))
         self.open.append((tag, self.region))
-        self.counts[tag] += 1
         self.hidden += tag in HIDDEN_TAGS
         self.links += tag == "a"
         kind = self.region_kind(tag, dict(attrs))
@@ -160,7 +175,9 @@ class Blocks(HTMLParser):
         role = (attrs.get("role") or "").lower()
         if tag in SIDE_TAGS or role in SIDE_ROLES or (tag == "header" and within == "page"):
             return "side"
-        named = bool(attrs) and tag in BLOCK_TAGS and any(names_side(attrs.get(key) or "") for key in ("class", "id"))
+        named = bool(attrs) and tag in BLOCK_TAGS and any(
+            names_side(attrs.get(key) or "", within in ("article", "enclosed")) for key in ("class", "id")
+        )
         if tag == "main" or role == "main":
             return "article"
         if tag == "article" or role == "article":
@@ -174,30 +191,25 @@ class Blocks(HTMLParser):
             self.end_block()
         self.close_to(tag)
 
+    def last_open(self, tags) -> int:
+        """Where the innermost open element of any of the tags stands, or -1."""
+        return max((places[-1] for places in map(self.places.get, tags) if places), default=-1)
+
     def close_to(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all within it; an end tag without a start is ignored."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.close_from(at)
-                return
-            if self.open[at][0] in ("article", "main", "body") and tag not in BLOCK_TAGS:
-                return
+        at = self.last_open([tag])
+        if at >= 0 and (tag in BLOCK_TAGS or self.last_open(("article", "main", "body")) < at):
+            self.close_from(at)
 
     def close_implied(self, ended: frozenset[str], limits: frozenset[str]) -> None:
         """Close the innermost open element of ``ended``, whose end tag was left out, if no limit stands between."""
-        if not any(map(self.counts.__getitem__, ended)):
-            return
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
-            if name in ended:
-                self.close_from(at)
-                return
-            if name in limits:
-                return
+        at = self.last_open(ended)
+        if at >= 0 and self.last_open(limits) <= at:
+            self.close_from(at)
 
     def close_from(self, at: int) -> None:
         for name, region in reversed(self.open[at:]):
-            self.counts[name] -= 1
+            self.places[name].pop()
             self.hidden -= name in HIDDEN_TAGS
             self.links -= name == "a"
             self.region = region
@@ -210,23 +222,28 @@ class Blocks(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
-def settled_regions(found: list[tuple[str, int, tuple[str, int]]]) -> list[tuple[str, int]]:
+def settled_regions(found: list[tuple[str, int, tuple[str, int], str]]) -> list[tuple[str, int]]:
     """The region of each block as page, article or side.
 
     Articles in a named region are teasers or comments if a paragraph stands in an article elsewhere.
     Otherwise the name was that of a wrapper, and they are the page's articles.
     """
     elsewhere = any(
-        kind == "article" and len(text) >= SHORT_CHARS and links <= LINK_DENSITY * len(text) for text, links, (kind, _) in found
+        kind == "article" and len(text) >= SHORT_CHARS and links <= LINK_DENSITY * len(text) for text, links, (kind, _), _ in found
     )
     kinds = {"named": "side", "enclosed": "side" if elsewhere else "article"}
-    return [(kinds.get(kind, kind), number) for _, _, (kind, number) in found]
+    return [(kinds.get(kind, kind), number) for _, _, (kind, number), _ in found]
 
 
-def first_label(text: str, link_chars: int, region: str) -> int:
+def first_label(text: str, link_chars: int, region: str, place: str) -> int:
     """What a block is by itself."""
-    if region == "side" or link_chars > LINK_DENSITY * len(text):
+    if region == "side":
         return BOILERPLATE
+    if region == "article" and place == "heading":
+        return TEXT
+    if link_chars > LINK_DENSITY * len(text):
+        only_link = link_chars >= LINK_ONLY * len(text)
+        return BOILERPLATE if region != "article" or (only_link and (place == "item" or len(text) < SHORT_CHARS)) else TEXT
     if len(text) < SHORT_CHARS:
         return UNDECIDED
     if "©" in text and region != "article":
@@ -284,14 +301,17 @@ def settled_labels(labels: list[int], sizes: list[int], regions: list[tuple[str,
 
 def main_text(html: str | None) -> str:
     """The text blocks of a page in page order, one a line."""
+    html = html or ""
+    last = html.rfind(">") + 1
     parser = Blocks()
-    parser.feed(html or "")
+    # No tag ends after the last ">", so the page's text ends where one begins there.
+    parser.feed(html[:last] + re.split("<(?=[A-Za-z/!?])", html[last:], maxsplit=1)[0])
     parser.close()
     parser.end_block()
     regions = settled_regions(parser.found)
-    labels = [first_label(text, links, kind) for (text, links, _), (kind, _) in zip(parser.found, regions)]
-    labels = settled_labels(labels, [len(text) for text, _, _ in parser.found], regions)
-    return "\n".join(text for (text, _, _), label in zip(parser.found, labels) if label == TEXT)
+    labels = [first_label(text, links, kind, place) for (text, links, _, place), (kind, _) in zip(parser.found, regions)]
+    labels = settled_labels(labels, [len(text) for text, *_ in parser.found], regions)
+    return "\n".join(text for (text, *_), label in zip(parser.found, labels) if label == TEXT)
 
 
 @F.arrow_udf(T.StringType())

@@ -1,5 +1,7 @@
 """Main-text extraction on small made-up pages."""
 
+import time
+
 from tallystream.llm.main_text import main_text, with_main_text
 
 LONG = "The story of the town is one that was told by all of them, and it is the one we know from this book."
@@ -79,6 +81,33 @@ def test_elements_inside_an_open_one_do_not_end_it():
     assert main_text(f"{'<div>' * 50000}<p>{LONG}") == LONG
 
 
+def test_links_that_are_part_of_an_article():
+    head = "<p><a href=/n>News</a></p><h1><a href=/1>Bridge opens</a></h1><p><a href=/ann>By Ann</a></p>"
+    linked = f"<p><a href=/2>{LONG}</a></p><p>See <a href=/3>the whole report</a>.</p>"
+    links = f"<ul><li><a href=/4>{LONG}</a></li><li><a href=/5>Other news</a></li></ul>"
+    assert main_text(f"<article>{head}{linked}{links}</article>") == f"Bridge opens\n{LONG}\nSee the whole report."
+    assert main_text(f"<article><p>{LONG}</p><nav>{linked}</nav></article>") == LONG
+
+
+def test_names_of_subjects_inside_an_article():
+    for name in ("share-price", "notice-of-appeal", "social-history", "menu-of-the-day"):
+        assert main_text(f'<article><p>{LONG}</p><p class="{name}">Up by 3%.</p></article>') == f"{LONG}\nUp by 3%.", name
+    for name in ("related-posts", "share-buttons", "newsletter-signup", "post-comments", "ad"):
+        assert main_text(f'<article><p>{LONG}</p><div class="{name}"><p>{LONG}</p></div></article>') == LONG, name
+
+
+def test_formulas_stay():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert main_text(f"<article><p>So {formula} holds.</p></article>") == "So x=2 holds."
+
+
+def test_broken_pages_take_linear_time():
+    for page in ("<b>" * 150_000 + "</i>" * 150_000, "<p " * 300_000, "<i><article>" + "<b>" * 150_000 + "</i>" * 150_000):
+        began = time.process_time()
+        assert main_text(f"<p>{LONG}</p>{page}") == LONG
+        assert time.process_time() - began < 15, page[:12]
+
+
 def test_rows_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (2, None)], "page_id long, html string")
     rows = with_main_text(pages).collect()
