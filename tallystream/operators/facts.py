@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions import commit_time, non_empty, utc_date
+from tallystream.functions import checked_long, commit_time, non_empty, utc_date
 
 FACT_COLUMNS = ["source", "tx_id", "account_id", "amount_cents", "event_seq", "balance_after"]
 VALUES = ["account_id", "amount_cents", "event_seq", "balance_after"]
@@ -268,6 +268,28 @@ def missing_facts(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return first.join(known, "tx_id", "left_anti").select("tx_id", "fact.*").select(*FACT_COLUMNS)
 
 
+def correcting_facts(facts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each (tx_id, account_id) whose amounts add up differently in the two tables, a fact with the difference.
+
+    Ids compare exactly, and NULL is an id like any other.  Both tables go through one group-by, combined before its shuffle.
+    """
+    pair = ["tx_id", "account_id"]
+    line = F.struct("event_seq", "balance_after")
+    posted = ledger.select(*pair, F.col("amount_cents").alias("target"), F.lit(None).cast("long").alias("actual"), "id", line.alias("line"))
+    stored = facts.select(
+        *pair, F.lit(None).cast("long").alias("target"), F.col("amount_cents").alias("actual"), F.lit(None).cast("long").alias("id"), line.alias("line")
+    )
+    wide = "decimal(38,0)"
+    gap = F.coalesce(F.sum(F.col("target").cast(wide)), F.lit(0)) - F.coalesce(F.sum(F.col("actual").cast(wide)), F.lit(0))
+    return (
+        posted.unionAll(stored)
+        .groupBy(*pair)
+        .agg(gap.alias("gap"), F.max_by("line", "id").alias("line"))
+        .where("gap != 0")
+        .select(F.lit("correction").alias("source"), *pair, checked_long(F.col("gap"), "correction").alias("amount_cents"), "line.*")
+    )
+
+
 def stamp_ingest_time(facts: DataFrame, at=None) -> DataFrame:
     """Default a missing ``ingested_at`` to the write time (ms)."""
     return facts.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), commit_time(at)))

@@ -5,11 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystream.functions import commit_time
+from tallystream.operators import active_accounts as active
 from tallystream.operators import facts as fx
+from tallystream.operators import trace
+from tallystream.operators.active_accounts import summarize_days
+from tallystream.operators.envelope import filter_inserts, require_after
 from tallystream.plans.decode_jobs import extract_facts_nullable
-from tallystream.plans.inputs import table
+from tallystream.plans.inputs import decoded_records, table
+from tallystream.sources.fact_files import FactFiles
 from tallystream.sources.facts_store import append_facts as append
 from tallystream.sources.store import VersionedStore, new_run_dir
 from tallystream.sources.tables import table_path
@@ -99,11 +105,72 @@ def backfill_facts(
     The stored table is read in place and what is added goes beside it under ``store_root``, so
     a second run there finds nothing to add.
     """
-    store = VersionedStore(spark, store_root or new_run_dir(spark, "backfill_facts"))
+    store, last = _facts_in_place(spark, tables_dir, store_root or new_run_dir(spark, "backfill_facts"))
+    missing = fx.missing_facts(extract_facts_nullable(spark, tables_dir), store.appends("facts", last))
+    store.write(last + 1, appends={"facts": missing.withColumn("ingested_at", commit_time(at))})
+    return store.appends("facts", last + 1, since=last)
+
+
+def _facts_in_place(spark: SparkSession, tables_dir: str, root: str) -> tuple[VersionedStore, int]:
+    """A store that starts from tx_facts where it is, and its last version."""
+    store = VersionedStore(spark, root)
     if not store.is_committed(0):
         store.adopt({"facts": table_path(tables_dir, "tx_facts")})
         store.write(0)
-    last = store.last_committed()
-    missing = fx.missing_facts(extract_facts_nullable(spark, tables_dir), store.appends("facts", last))
-    store.write(last + 1, appends={"facts": missing.withColumn("ingested_at", commit_time(at))})
+    return store, store.last_committed()
+
+
+def correct_fact_totals(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, at: datetime | None = None
+) -> DataFrame:
+    """Append facts that make the summed amounts agree with the ledger again; return the rows added.
+
+    Double writes, missed transactions and later edits all show as a difference.  Existing facts stay, and a second
+    run on the same store finds nothing to add.
+    """
+    store, last = _facts_in_place(spark, tables_dir, store_root or new_run_dir(spark, "correct_fact_totals"))
+    rows = fx.correcting_facts(store.appends("facts", last), table(spark, tables_dir, "ledger_lines"))
+    store.write(last + 1, appends={"facts": rows.withColumn("ingested_at", commit_time(at))})
     return store.appends("facts", last + 1, since=last)
+
+
+def merge_fact_files(facts: FactFiles) -> DataFrame:
+    """Merge the small files that streaming ingest left, while others read and append; return the table."""
+    facts.merge()
+    return facts.read()
+
+
+def take_in_days(store: VersionedStore, facts: DataFrame) -> int:
+    """Store the daily account summaries of facts that no version has yet; returns the new version."""
+    last = store.last_committed()
+    version = 0 if last is None else last + 1
+    store.write(version, appends={"days": summarize_days(facts)})
+    return version
+
+
+def rolling_active_accounts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Active accounts of the last 1, 7 and 30 days, for each day, by source and in all.
+
+    Summaries are stored by source and day.  The newest day is taken in on its own, as a daily run does, and
+    older facts are not read for it.
+    """
+    store = VersionedStore(spark, store_root or new_run_dir(spark, "rolling_active_accounts"))
+    facts = _facts(spark, tables_dir)
+    newest = facts.agg(F.date_trunc("day", F.max("ingested_at"))).first()[0]
+    if newest is not None:
+        take_in_days(store, facts.where(F.col("ingested_at") < F.lit(newest)))
+    version = take_in_days(store, facts if newest is None else facts.where(F.col("ingested_at") >= F.lit(newest)))
+    return active.rolling_active_accounts(store.appends("days", version))
+
+
+def trace_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each transaction passed the ledger, the topic, the facts and the projection, and where it got lost."""
+    captured = require_after(filter_inserts(decoded_records(spark, tables_dir)))
+    return trace.trace_transactions(
+        {
+            "ledger": table(spark, tables_dir, "ledger_lines").select("tx_id", F.col("created_at").alias("at")),
+            "topic": captured.select("tx_id", F.col("timestamp").alias("at")),
+            "facts": _facts(spark, tables_dir).select("tx_id", F.col("ingested_at").alias("at")),
+            "projection": table(spark, tables_dir, "processed_ids").select("tx_id", F.col("applied_at").alias("at")),
+        }
+    )
