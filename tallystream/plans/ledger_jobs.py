@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import ledger as lg
+from tallystream.operators import month_close
 from tallystream.plans.inputs import table
 
 # Defaults for the parameterised reports: the clearing account, the whole
@@ -55,3 +56,8 @@ def overdraft_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day: lines, credits, debits and closing balance."""
     return lg.ledger_daily_rollup(table(spark, tables_dir, "ledger_lines"))
+
+
+def close_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's month: opening and closing balance, movements, average balance and share of time overdrawn."""
+    return month_close.close_months(table(spark, tables_dir, "ledger_lines"))
