@@ -30,6 +30,10 @@ from tallystream.sources.store import _fs, list_names, path_exists, read_text, w
 from tallystream.sources.tables import FACTS, empty
 
 FILE_BYTES = 512 << 20
+#: Row data that goes into one file at most.  Facts take up far less room in a file than on the way to the task that writes it.
+TASK_BYTES = 512 << 20
+#: What a row takes up besides its texts.
+FIXED_ROW_BYTES = 96
 #: Parts of at least this many files' size are left as they are, so a row is rewritten a few times at most.
 SETTLED_FILES = 64
 
@@ -90,9 +94,10 @@ class FactFiles:
         """Every fact as often as it was appended, as of now."""
         return self._read(list(self.paths().values()))
 
-    def merge(self, file_bytes: int = FILE_BYTES) -> int:
+    def merge(self, file_bytes: int = FILE_BYTES, task_bytes: int = TASK_BYTES) -> int:
         """Rewrite small parts as files of about ``file_bytes``; returns how many parts were merged.
 
+        Each file is written by one task.  Where its rows would be more than ``task_bytes``, files are made smaller.
         Rows are spread by the cluster key and then by row, so that equal rows, however many, fill several files.
         """
         paths = self.paths()
@@ -103,13 +108,15 @@ class FactFiles:
         small = sorted(name for name, size in sizes.items() if size < SETTLED_FILES * file_bytes)
         if len(small) < 2:
             return 0
-        files = -(-sum(sizes[name] for name in small) // file_bytes)
+        facts = self._read([paths[part] for part in small])
+        texts = F.octet_length(F.concat_ws("", "source", "tx_id", "account_id"))
+        row_bytes = facts.agg(F.sum(texts + FIXED_ROW_BYTES)).first()[0] or 0
+        files = max(1, -(-sum(sizes[name] for name in small) // file_bytes), -(-row_bytes // task_bytes))
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         path = f"{self.root}/data/{name}"
         (
-            self._read([paths[part] for part in small])
-            .withColumn("_row", F.monotonically_increasing_id())
-            .repartitionByRange(max(1, files), *CLUSTER_BY, "_row")
+            facts.withColumn("_row", F.monotonically_increasing_id())
+            .repartitionByRange(files, *CLUSTER_BY, "_row")
             .sortWithinPartitions(*CLUSTER_BY)
             .drop("_row")
             .write.parquet(path)

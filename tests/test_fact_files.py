@@ -79,6 +79,15 @@ def test_equal_rows_fill_several_files_and_large_parts_stay(spark, table):
     assert table.merge(file_bytes=10) == 0 and sum(rows_of(table).values()) == 40_036
 
 
+def test_rows_that_take_little_room_in_files_are_still_spread(spark, table):
+    table.append(spark.range(40_000).selectExpr("'flink' source", "'t' tx_id", "'a' account_id", "0L amount_cents", "id event_seq", "0L balance_after", "TIMESTAMP'2026-01-01' ingested_at"))
+    before = rows_of(table)
+    assert table.merge(task_bytes=1_000_000) == 6
+    sizes = [r["count"] for r in table.read().groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 12_000
+    assert rows_of(table) == before
+
+
 def test_empty_table(spark):
     table = FactFiles(spark, new_run_dir(spark, "fact_files_test"))
     assert table.merge() == 0 and table.read().count() == 0
