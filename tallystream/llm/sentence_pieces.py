@@ -38,8 +38,10 @@ BLANK = "▁"
 MARKS = frozenset(chr(c) for c in range(128) if not chr(c).isalpha())
 #: Words whose ids a task keeps at most, and characters that one suffix array indexes at most (but for a longer word).
 KNOWN_WORDS = 500_000
-#: Neighbouring pieces whose verdicts a task keeps at most (but for those of one suffix array).
+#: Neighbouring pieces whose verdicts a task keeps at most.
 KNOWN_PAIRS = 2_000_000
+#: Places of the table in which NumPy looks up verdicts first: a prime number, so that pairs spread.
+PAIR_PLACES = 2_097_143
 INDEXED_CHARS = 500_000
 UNKNOWN = -1
 NEVER = float("-inf")
@@ -76,8 +78,9 @@ class Pieces:
         usual = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.text = {i: model.id_to_piece(i) for i in usual}
         self.score = {text: model.get_score(i) for i, text in self.text.items()}
-        self.octets = {i: text.replace(BLANK, " ").encode() for i, text in self.text.items()}
-        self.octets |= {i: bytes([octet]) for octet, i in self.bytes.items()}
+        octets = {i: text.replace(BLANK, " ").encode() for i, text in self.text.items()}
+        octets |= {i: bytes([octet]) for octet, i in self.bytes.items()}
+        self.octets = pa.array([octets.get(i) for i in ids], pa.large_binary())
         self.word = word_pattern(self.score)
         self.longest = max(map(len, self.score))
         self.ids = np.array(usual, np.int64)
@@ -86,6 +89,7 @@ class Pieces:
         self.high = np.array([self.text[i].ljust(self.longest, "\U0010ffff") for i in usual], kind)
         self.lengths = np.array([len(self.text[i]) for i in usual])
         self.adjacent: dict[int, bool] = {}
+        self.recent = np.full(PAIR_PLACES, -1)  # twice the pair met last at each place, plus its verdict
         self.history: dict[str, list[tuple[float, str, str]]] = {}
         self.words: dict[str, bytes] = {}
 
@@ -127,18 +131,26 @@ class Pieces:
 
     def may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether merging two pieces as one text gives these two pieces again."""
-        pairs, where = np.unique((before + 1 << 32) + after + 1, return_inverse=True)
-        found = np.empty(len(pairs), bool)
-        if len(self.adjacent) > KNOWN_PAIRS:
-            self.adjacent.clear()
-        for i, pair in enumerate(pairs.tolist()):
-            known = self.adjacent.get(pair)
-            if known is None:
-                a, b = (pair >> 32) - 1, (pair & 0xFFFFFFFF) - 1
-                known = UNKNOWN in (a, b) or self.stay_apart(self.text[a], self.text[b])
-                self.adjacent[pair] = known
-            found[i] = known
-        return found[where]
+        pairs = (before + 1 << 32) + after + 1
+        place = pairs % PAIR_PLACES
+        recent = self.recent[place]
+        found = (recent & 1).astype(bool)
+        missed = np.flatnonzero(recent >> 1 != pairs)
+        if len(missed):
+            new, where = np.unique(pairs[missed], return_inverse=True)
+            verdicts = np.array([self.verdict(pair) for pair in new.tolist()])
+            self.recent[new % PAIR_PLACES] = 2 * new + verdicts
+            found[missed] = verdicts[where]
+        return found
+
+    def verdict(self, pair: int) -> bool:
+        known = self.adjacent.get(pair)
+        if known is None:
+            if len(self.adjacent) >= KNOWN_PAIRS:
+                self.adjacent.clear()
+            a, b = (pair >> 32) - 1, (pair & 0xFFFFFFFF) - 1
+            known = self.adjacent[pair] = UNKNOWN in (a, b) or self.stay_apart(self.text[a], self.text[b])
+        return known
 
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every occurrence of every piece."""
@@ -156,34 +168,37 @@ class Pieces:
     def learn(self, words: list[str]) -> None:
         """Encode new words together."""
         text = "".join(words)
-        ends = np.cumsum([len(w) for w in words])
-        begins = ends - [len(w) for w in words]
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        word_at = np.repeat(np.arange(len(words)), sizes)
         start, length, piece = self.edges(text)
-        word = np.searchsorted(ends, start, "right")
+        word = word_at[start]
         inside = start + length <= ends[word]
-        start, length, piece, word = start[inside], length[inside], piece[inside], word[inside]
+        start, length, piece = start[inside], length[inside], piece[inside]
         outside = np.ones(len(text), bool)
         outside[start[length == 1]] = False
         bare = np.flatnonzero(outside)  # characters outside the vocabulary
         start, length = np.concatenate((start, bare)), np.concatenate((length, np.ones(len(bare), np.int64)))
         piece = np.concatenate((piece, np.full(len(bare), UNKNOWN)))
-        word = np.concatenate((word, np.searchsorted(ends, bare, "right")))
         # Sorted and relaxed by position in the word, all words at once.
-        depth = start - begins[word]
+        depth = (np.arange(len(text)) - np.repeat(begins, sizes))[start]
         if depth.max() < 1 << 16:
             depth = depth.astype(np.uint16)  # sorts several times faster
         order = np.argsort(depth, kind="stable")
-        cuts = np.searchsorted(depth[order], np.arange(int(depth.max()) + 2))
+        start, length, piece = start[order], length[order], piece[order]
+        cuts = np.concatenate(([0], np.cumsum(np.bincount(depth))))
         reached = np.full(len(text) + 1, -2)  # the last piece of the path to each position of a word
         step = np.zeros(len(text) + 1, np.int64)
         for at in range(len(cuts) - 1):
-            some = order[cuts[at] : cuts[at + 1]]
+            begin, long, last = (edges[cuts[at] : cuts[at + 1]] for edges in (start, length, piece))
             if at:
-                some = some[reached[start[some]] != -2]
-                some = some[self.may_follow(reached[start[some]], piece[some])]
-            end = start[some] + length[some]
+                before = reached[begin]
+                some = np.flatnonzero(before != -2)
+                some = some[self.may_follow(before[some], last[some])]
+                begin, long, last = begin[some], long[some], last[some]
             # A word's last position is the next word's first, which no edge of the next word reads.
-            reached[end], step[end] = piece[some], length[some]
+            reached[begin + long], step[begin + long] = last, long
         # Back from each word's end, all words at once.
         on_path = np.zeros(len(text) + 1, bool)
         at, start_of = ends, begins
@@ -211,10 +226,10 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.word.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
-        new = list(set().union(*split).difference(self.words))
+        met = set().union(*split)
+        new = met.difference(self.words)
         if len(self.words) + len(new) > KNOWN_WORDS:
-            self.words.clear()
-            new = list(set().union(*split))
+            self.words = {word: self.words[word] for word in met - new}  # frequent words are among these
         chars, some = 0, []
         for word in new:
             some.append(word)
@@ -227,7 +242,18 @@ class Pieces:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.octets.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0]
+
+    def decode_all(self, rows: pa.ListArray) -> list[str]:
+        """The text of each row's ids.  The bytes of all rows' pieces are put together at once, then cut."""
+        octets = self.octets.take(rows.flatten())
+        if octets.null_count:
+            raise ValueError("ids that stand for no text")
+        ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        _, offsets, data = octets.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[np.concatenate(([0], ends)).astype(np.int64)].tolist()
+        view = memoryview(data or b"")
+        return [str(view[a:b], "utf-8", "replace")[1:] for a, b in zip(cuts, cuts[1:])]
 
 
 @cache
@@ -256,8 +282,8 @@ def with_decoded_text(encoded: DataFrame, model_path: str, ids_column: str = "id
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         known, found = pieces(model_path), []
-        for at in range(0, len(rows), 200):  # few rows at a time, as ids take far more room in Python
-            found += [known.decode(ids or []) for ids in rows.slice(at, 200).to_pylist()]
+        for at in range(0, len(rows), 200):  # few rows at a time, as their bytes are held twice
+            found += known.decode_all(rows.slice(at, 200))
         return pa.array(found, pa.string())
 
     return encoded.withColumn(text_column, decode(ids_column))
